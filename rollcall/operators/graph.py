@@ -120,7 +120,7 @@ def namesake_groups(groups: DataFrame, group_id) -> DataFrame:
     """
     gid = group_id if isinstance(group_id, Column) else F.lit(group_id)
     target = groups.filter(F.col("group_id") == gid).select("name")
-    return groups.join(target, "name", "left_semi")
+    return groups.join(target, "name", "left_semi").select(*groups.columns)
 
 
 def group_roster(groups: DataFrame, students: DataFrame, group_id) -> DataFrame:

@@ -158,7 +158,7 @@ def attendance_sessions(attendances: DataFrame, schedule: DataFrame) -> DataFram
 
 def sessions_for_classes(schedule: DataFrame, class_ids: DataFrame) -> DataFrame:
     """Sessions whose class_id is in a computed id set (a semi-join)."""
-    return schedule.join(class_ids.select("class_id"), "class_id", "left_semi")
+    return schedule.join(class_ids.select("class_id"), "class_id", "left_semi").select(*schedule.columns)
 
 
 def unrecorded_pairs(planned: DataFrame, attendances: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def matching_sessions_in_period(
 ) -> DataFrame:
     """Sessions starting in [start, end] whose class has one of the capped term hits."""
     classes = search.matching_classes(t.materials, term, max_hits)
-    return filter_period(t.schedule, start, end).join(classes, "class_id", "left_semi")
+    schedule = t.schedule
+    return filter_period(schedule, start, end).join(classes, "class_id", "left_semi").select(*schedule.columns)
 
 
 def sessions_in_period(t, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
