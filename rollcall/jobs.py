@@ -447,21 +447,18 @@ def _as_glob(path: str) -> str:
 
 
 def attendance_marks_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the marks stream over the stored marks to completion; return the maintained table."""
+    """Run the marks stream over the stored marks to completion; return the maintained table.
+
+    Marks with an unknown student or session land in the run's quarantine folder.
+    """
     from rollcall.sources import storage
     from rollcall.sources.tables import table_path
     from rollcall.streaming import marks as stream
 
     t = _t(spark, root)
     folder = storage.job_folder(spark, "marks-stream")
-    q = stream.start_marks_stream(
-        stream.read_marks_stream(spark, _as_glob(table_path(root, "attendances")), files_per_trigger=1),
-        t.students,
-        t.schedule,
-        f"{folder}/table",
-        f"{folder}/checkpoint",
-    )
-    q.awaitTermination()
+    source = _as_glob(table_path(root, "attendances"))
+    stream.run_marks_stream(spark, source, t.students, t.schedule, folder, files_per_trigger=1)
     return stream.read_mark_table(spark, f"{folder}/table")
 
 

@@ -26,8 +26,8 @@ MATERIAL_TEMPLATE = (
     "». Содержит примеры, задачи и пояснения.",
 )
 
-# Buckets used to number rows densely without a single-task sort.
-POSITION_BUCKETS = 1024
+# monotonically_increasing_id puts the partition index above this many low bits.
+_ROW_BITS = 33
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -69,33 +69,41 @@ def upsert_marks(target: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert_by_key(target.select(*PAIR, "presence", "date"), batch, PAIR, latest_first())
 
 
-def dense_positions(rows: DataFrame, order: str, name: str = "position") -> DataFrame:
-    """Add ``name`` = 1..n in ascending ``order`` (a unique, non-null numeric column).
+def dense_positions(rows: DataFrame, order: str, name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..n in ascending ``order`` (a unique, non-null column).
 
-    Rows are cut into POSITION_BUCKETS equal-width ranges of ``order``; each
-    range's size is counted, a running sum over the (at most
-    POSITION_BUCKETS) range sizes gives each range's offset, and rows are
-    numbered inside their range. No step sorts all rows in one task.
+    Rows are range-partitioned on ``order`` (Spark samples the column, so the
+    ranges hold about equally many rows whatever the spread of the values)
+    and sorted inside each range. Each row's index inside its range comes
+    from ``monotonically_increasing_id``; a running sum over the per-range
+    row counts (one row per range) gives each range's offset. No step sorts
+    all rows in one task.
+
+    The ranged rows are written once to the checkpoint folder and both the
+    counts and the numbering read that copy: two separate range shuffles
+    could sample different bounds when the input's row order is not fixed
+    (as after a shuffle). Since ``order`` is unique, the numbering is the
+    same on every run and retry.
     """
-    span = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
-    lo = span.select("lo").scalar()
-    hi = span.select("hi").scalar()
-    width = (hi.cast("double") - lo.cast("double") + F.lit(1.0)) / F.lit(float(POSITION_BUCKETS))
-    bucketed = rows.withColumn(
-        "_bucket", F.floor((F.col(order).cast("double") - lo.cast("double")) / width).cast("int")
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        rows.repartitionByRange(n, F.col(order))
+        .sortWithinPartitions(order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
+        .checkpoint()
     )
-    sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    # At most POSITION_BUCKETS rows: the running sum runs on a bounded frame.
+    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    # One row per range: the running sum and the broadcast are bounded by n.
     offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+        "_part",
+        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"),
     )
-    inner = Window.partitionBy("_bucket").orderBy(F.col(order))
+    index = F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS)
     return (
-        bucketed.withColumn("_rn", F.row_number().over(inner))
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("bigint"))
-        .drop("_bucket", "_rn", "_off")
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + index + F.lit(1)).cast("bigint"))
+        .drop("_part", "_mid", "_off")
     )
 
 
@@ -107,11 +115,10 @@ def assign_keys(stored: DataFrame, batch: DataFrame, key: str, order: str) -> Da
     ).drop("_pos")
 
 
-def derive_schedule(new_classes: DataFrame, stored_schedule: DataFrame) -> DataFrame:
-    """One session per new class in class_id order: next schedule_id, class title, class date."""
-    keyed = assign_keys(stored_schedule, new_classes, "schedule_id", "class_id")
-    return keyed.select(
-        F.col("new_id").alias("schedule_id"),
+def schedule_rows(classes: DataFrame) -> DataFrame:
+    """The derived session of each class row carrying its new ``schedule_id``: title and date copied."""
+    return classes.select(
+        "schedule_id",
         "title",
         F.col("date").alias("start_time"),
         F.col("date").alias("end_time"),
@@ -119,6 +126,12 @@ def derive_schedule(new_classes: DataFrame, stored_schedule: DataFrame) -> DataF
     )
 
 
+def derive_schedule(new_classes: DataFrame, stored_schedule: DataFrame) -> DataFrame:
+    """One session per new class in class_id order: next schedule_id, class title, class date."""
+    keyed = assign_keys(stored_schedule, new_classes, "schedule_id", "class_id")
+    return schedule_rows(keyed.withColumnRenamed("new_id", "schedule_id"))
+
+
 def material_content(title: Column, k1: Column, k2: Column) -> Column:
     """The generated text of a material; null when the title is null."""
     a, b, c = MATERIAL_TEMPLATE
@@ -131,14 +144,23 @@ def draw_keyword(seed: int, purpose: str, key: Column) -> Column:
     return F.element_at(words, i)
 
 
-def derive_materials(new_classes: DataFrame, stored_materials: DataFrame, seed: int) -> DataFrame:
-    """One generated material per new class in class_id order, keywords drawn from the seed."""
-    keyed = assign_keys(stored_materials, new_classes, "material_id", "class_id")
+def material_rows(classes: DataFrame, seed: int) -> DataFrame:
+    """The generated material of each class row carrying its new ``material_id``.
+
+    The two keywords are drawn from the seed and the class_id, so a rerun
+    writes the same text.
+    """
     k1 = draw_keyword(seed, "material-k1", F.col("class_id"))
     k2 = draw_keyword(seed, "material-k2", F.col("class_id"))
-    return keyed.select(
-        F.col("new_id").alias("material_id"),
+    return classes.select(
+        "material_id",
         "title",
         material_content(F.col("title"), k1, k2).alias("content"),
         "class_id",
     )
+
+
+def derive_materials(new_classes: DataFrame, stored_materials: DataFrame, seed: int) -> DataFrame:
+    """One generated material per new class in class_id order, keywords drawn from the seed."""
+    keyed = assign_keys(stored_materials, new_classes, "material_id", "class_id")
+    return material_rows(keyed.withColumnRenamed("new_id", "material_id"), seed)

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast, partition
-# coalescing, skew-join splitting), UTC session time, no web UI.
+# coalescing, skew-join splitting), UTC session time, no web UI, and streaming
+# state kept in RocksDB on local disk (checkpointed) instead of the JVM heap.
 DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -7,15 +7,21 @@ whose key changed to a folder named after the batch id. A replayed batch
 rewrites the same folder, so a restart neither loses nor double counts. The
 table is the per-pair minimum over all batch folders, which equals the batch
 load over every mark seen so far.
+
+No mark is dropped for lateness: a re-mark months later must still lose to
+the pair's first mark, so the state holds every pair ever seen and has no
+watermark. Marks naming an unknown student or session go to a quarantine
+folder, written the same way by a second, stateless query over the source.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.operators.marks import PAIR, mark_order
+from rollcall.operators.marks import PAIR, mark_order, unknown_marks
 from rollcall.schemas import TABLES
 
 _NO_DATE = 2**31 - 1
@@ -70,6 +76,58 @@ def start_marks_stream(
     return w.start()
 
 
+def start_quarantine_stream(
+    marks: DataFrame,
+    students: DataFrame,
+    schedule: DataFrame,
+    quarantine_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start writing marks with an unknown student or session, and the reason, to quarantine_path."""
+    bad = unknown_marks(marks, students, schedule)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+
+    w = bad.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
+
+
+def run_marks_stream(
+    spark: SparkSession,
+    source: str,
+    students: DataFrame,
+    schedule: DataFrame,
+    folder: str,
+    files_per_trigger: int | None = None,
+) -> None:
+    """Process every mark file now at ``source`` into folder/table and folder/quarantine, then return.
+
+    Each query keeps its progress under folder/checkpoint; calling again
+    later processes only files that arrived since.
+    """
+    queries = [
+        start_marks_stream(
+            read_marks_stream(spark, source, files_per_trigger), students, schedule,
+            f"{folder}/table", f"{folder}/checkpoint/table",
+        ),
+        start_quarantine_stream(
+            read_marks_stream(spark, source, files_per_trigger), students, schedule,
+            f"{folder}/quarantine", f"{folder}/checkpoint/quarantine",
+        ),
+    ]
+    for q in queries:
+        q.awaitTermination()
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Quarantined marks: the attendance columns and the reason."""
+    schema = T.StructType([*TABLES["attendances"].fields, T.StructField("reason", T.StringType(), True)])
+    return spark.read.schema(schema).parquet(quarantine_path).select(*schema.names)
+
+
 def read_mark_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed attendance table from the batch folders: student_id, schedule_id, presence, date."""
     raw = spark.read.schema("student_id bigint, schedule_id bigint, k decimal(38,0)").parquet(table_path)

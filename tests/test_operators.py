@@ -196,6 +196,14 @@ def test_dense_positions_by_brute_force(spark):
     assert sorted(r.new_id for r in keyed.collect()) == list(range(51, 61))
 
 
+def test_dense_positions_with_clustered_and_outlying_ids(spark):
+    # A dense cluster, a far outlier and negative ids: positions stay 1..n in order.
+    ids = list(range(1, 3001)) + [10**15, -5, -10**12] + list(range(10**9, 10**9 + 500))
+    df = spark.createDataFrame([(i,) for i in ids], "k long").repartition(7)
+    got = {r.k: r.position for r in loads.dense_positions(df, "k", partitions=5).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(ids))}
+
+
 def test_derived_materials(spark):
     classes = spark.createDataFrame(
         [(5, "Лекция", "Тема, часть 1", None, d("2023-09-01"), 90, "общая", 1),
@@ -260,3 +268,53 @@ def test_replace_and_append_commit_whole_versions(spark):
     assert sorted(r.x for r in storage.read_current(spark, folder).collect()) == [1, 2, 3]
     storage.replace_table(spark.createDataFrame([(9,)], "x long"), folder)
     assert [r.x for r in storage.read_current(spark, folder).collect()] == [9]
+
+
+def _class_rows(spark, rows):
+    return spark.createDataFrame(rows, TABLES["classes"])
+
+
+def test_class_batch_load_finishes_a_stopped_run(spark):
+    from rollcall.plans import class_load
+
+    stored = _class_rows(
+        spark,
+        [
+            (1, "Лекция", "Основы, часть 1", None, d("2023-09-04"), 90, "общая", 1),
+            (5, "Семинар", "Основы, часть 2", "", d("2023-09-11"), 90, "общая", 1),
+        ],
+    )
+    schedule = spark.createDataFrame([(7, "Основы, часть 1", d("2023-09-04"), None, 1)], TABLES["schedule"])
+    mats = materials(spark, [(4, "Основы, часть 1", "введение в основы", 1)])
+    batch = spark.createDataFrame(
+        [
+            (30, "Лекция", "Теория, часть 1", None, d("2023-10-02"), 120, "специальная", 2),
+            (20, "Лабораторная", "Практика", "ноутбук", None, None, "специальная", 2),
+            (40, "Семинар", None, None, d("2023-10-09"), 60, None, 2),
+        ],
+        "source_id long, type string, title string, requirements string, date date, "
+        "duration int, tag string, course_id long",
+    )
+    folder = storage.job_folder(spark, "test-class-load")
+    class_load.store_tables(folder, classes=stored, schedule=schedule, materials=mats)
+
+    # A run that stopped right after committing its key map and its classes.
+    storage.append_table(class_load.new_keys(spark, folder, batch), f"{folder}/{class_load.KEY_MAP}")
+    keyed = storage.read_current(spark, f"{folder}/{class_load.KEY_MAP}").join(batch, "source_id")
+    storage.append_table(keyed.select(*TABLES["classes"].names), f"{folder}/classes")
+
+    for _ in range(2):
+        keys = {r.source_id: r for r in class_load.load_class_batch(spark, folder, batch, 7).collect()}
+    assert {s: (k.class_id, k.schedule_id, k.material_id) for s, k in keys.items()} == {
+        20: (6, 8, 5),
+        30: (7, 9, 6),
+        40: (8, 10, 7),
+    }
+    for name, key, n in [("classes", "class_id", 5), ("schedule", "schedule_id", 4), ("materials", "material_id", 4)]:
+        ids = [getattr(r, key) for r in storage.read_current(spark, f"{folder}/{name}").collect()]
+        assert len(ids) == n and len(set(ids)) == n
+    postings, docs = class_load.read_text_index(spark, folder)
+    # Material 7 comes from a class without a title: no content, so no index document.
+    assert sorted(r.material_id for r in docs.collect()) == [4, 5, 6]
+    rebuilt = search.text_index(storage.read_current(spark, f"{folder}/materials", TABLES["materials"]))
+    assert sorted(postings.collect()) == sorted(rebuilt.collect())

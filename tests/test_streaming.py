@@ -20,13 +20,10 @@ def test_restart_gives_the_batch_result(spark):
         [(1, 1, False, d("2023-09-01"), ts("2023-09-01T10:00:00")), (6, 3, False, d("2023-09-10"), ts("2023-09-10T08:00:00"))],
     ]
     folder = storage.job_folder(spark, "test-stream")
-    src, table, ckpt = f"{folder}/in", f"{folder}/table", f"{folder}/checkpoint"
+    src, table = f"{folder}/in", f"{folder}/out/table"
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, TABLES["attendances"]).coalesce(1).write.parquet(f"{src}/part={i}")
-        q = stream.start_marks_stream(
-            stream.read_marks_stream(spark, f"{src}/*", files_per_trigger=1), t.students, t.schedule, table, ckpt
-        )
-        q.awaitTermination()
+        stream.run_marks_stream(spark, f"{src}/*", t.students, t.schedule, f"{folder}/out", files_per_trigger=1)
     got = {(r.student_id, r.schedule_id): (r.presence, r.date) for r in stream.read_mark_table(spark, table).collect()}
     allrows = spark.createDataFrame([r for f in files for r in f], TABLES["attendances"])
     want = {
@@ -35,5 +32,7 @@ def test_restart_gives_the_batch_result(spark):
     }
     assert got == want
     assert got[(6, 3)] == (False, d("2023-09-10"))
+    quarantined = stream.read_quarantine(spark, f"{folder}/out/quarantine").collect()
+    assert [(r.student_id, r.schedule_id, r.reason) for r in quarantined] == [(77, 3, "unknown_student")]
     heads = {r.schedule_id: r.n for r in stream.present_headcount(stream.read_mark_table(spark, table), t.students, t.study_groups).collect()}
     assert heads == {1: 1}
