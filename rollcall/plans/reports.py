@@ -82,13 +82,16 @@ def sessions_in_period(t, start: str = DEFAULT_START, end: str = DEFAULT_END) ->
 # -- ranking ----------------------------------------------------------------
 
 
-def _profiles(t) -> DataFrame:
+def _profiles(t, ids: DataFrame | None = None) -> DataFrame:
     """student_id, code, full_name, group, specialty, department of profiled students.
 
     A student is profiled when the group and its specialty exist; department
     is looked up in the organisation documents by the specialty's dept_id.
+    ``ids``, when given, is a small student_id frame the students are cut to
+    first, with a broadcast semi-join.
     """
-    prof = joins.student_profiles(t.students, t.study_groups, t.specialties)
+    students = t.students if ids is None else t.students.join(F.broadcast(ids), "student_id", "left_semi")
+    prof = joins.student_profiles(students, t.study_groups, t.specialties)
     prof = nested.department_lookup(prof, t.org_documents, "dept_id")
     return prof.select(
         "student_id", "code", "full_name", F.col("group_name").alias("group"), "specialty", "department"
@@ -99,8 +102,9 @@ def _rank_bottom_k(counts: DataFrame, t, k: int) -> DataFrame:
     """The k lowest unrounded shares (ties by student_id) with rank and profile.
 
     The sort keeps k rows per task and merges them (a top-k, not a full sort);
-    profiles are joined to those k rows only. Students without a profile get
-    "" in every text column.
+    profiles are looked up for those k rows only: the k ids are broadcast to
+    cut the students table where it is scanned, so no profile table is
+    shuffled. Students without a profile get "" in every text column.
     """
     scored = counts.select(
         "student_id",
@@ -112,7 +116,8 @@ def _rank_bottom_k(counts: DataFrame, t, k: int) -> DataFrame:
     ranked = bottom.withColumn(
         "rank", F.row_number().over(Window.orderBy("_share", "student_id"))
     )
-    prof = _profiles(t).withColumn("_found", F.lit(True))
+    # At most k ids: a broadcast bounded by the ranking size.
+    prof = _profiles(t, ranked.select("student_id")).withColumn("_found", F.lit(True))
     out = ranked.join(prof, "student_id", "left")
     text = ["code", "full_name", "group", "specialty", "department"]
     return out.select(
