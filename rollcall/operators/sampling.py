@@ -39,11 +39,18 @@ def sample_per_key(pairs: DataFrame, lo: int, hi: int, seed: int) -> DataFrame:
     """Per student, min(k, candidates) distinct candidate sessions, k drawn in [lo, hi].
 
     Candidates are ranked by a hash of the seed and the pair; each student's
-    candidates are ranked within the student's own window partition.
+    candidates are ranked within the student's own window partition. The
+    literal bound ``hi`` next to the drawn k lets Spark keep only the first
+    ``hi`` candidates per student in each task before the shuffle, so the
+    shuffle carries at most ``hi`` rows per student and task, not every pair.
     """
     k = draw_int(seed, "per-key", lo, hi, "student_id")
     w = Window.partitionBy("student_id").orderBy(uniform(seed, "pick", *PAIR), "schedule_id")
-    picked = pairs.select(*PAIR).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
+    picked = (
+        pairs.select(*PAIR)
+        .withColumn("_rn", F.row_number().over(w))
+        .filter((F.col("_rn") <= F.lit(int(hi))) & (F.col("_rn") <= k))
+    )
     return picked.select(*PAIR, draw_presence(seed).alias("presence"))
 
 
