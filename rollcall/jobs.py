@@ -377,6 +377,10 @@ def off_timetable_attendance(spark: SparkSession, root: str) -> DataFrame:
     return insights.off_timetable_attendance(_t(spark, root))
 
 
+def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return insights.absence_streaks(_t(spark, root))
+
+
 def group_namesakes(spark: SparkSession, root: str) -> DataFrame:
     return insights.group_namesakes(_t(spark, root))
 

@@ -2,13 +2,13 @@
 
 A side is broadcast only after its row count has been checked against a
 limit; beyond the limit the planner's shuffle join is kept. The checked frame
-is persisted (memory, then disk) so the count and the later join share one
-computation; a lost block is recomputed from lineage.
+is first written once to the checkpoint folder, so the count and the later
+join read the same rows without computing them twice, and a lost executor
+costs a re-read, not a recomputation.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ BROADCAST_ROWS = 2_000_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Return (frame, broadcast?) with a broadcast hint when df has at most max_rows rows."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.checkpoint()
     n = kept.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(kept), True

@@ -1,13 +1,14 @@
 """Attendance insights built from the same operators as the reports.
 
 Rates per course and department, percentile summaries, per-session audience
-gaps, off-timetable attendance, data-quality counts of raw marks, group
-namesakes and the check of organisation documents against the tables.
+gaps, off-timetable attendance, runs of consecutive absences, data-quality
+counts of raw marks, group namesakes and the check of organisation
+documents against the tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import attendance_percent
@@ -236,3 +237,52 @@ def org_document_reconcile(t) -> DataFrame:
         .when(~F.col("_name").eqNullSafe(F.col("_tname")), F.lit("renamed"))
     )
     return both.select("dept_id", status.alias("status")).filter(F.col("status").isNotNull())
+
+
+def absence_streaks(t) -> DataFrame:
+    """student_id, expected, attended, longest_absence_run, trailing_absence_run.
+
+    For every student with an expected session, the expected sessions are put
+    in timetable order (start_time, nulls last, then schedule_id); a session
+    is attended when the pair's earliest mark is present. longest_absence_run
+    is the longest run of consecutive expected sessions without attendance,
+    trailing_absence_run the run at the end of the timetable (0 when the last
+    session was attended). A long trailing run marks a student who stopped
+    coming, where scattered absences do not.
+
+    Runs are islands: the running count of attended sessions is constant
+    along a run of absences, so each run is one (student, count) group. The
+    window is partitioned by student, whose rows are bounded by the sessions
+    of one specialty.
+    """
+    timetable = joins.session_courses(t.schedule, t.classes, t.courses).select(
+        "schedule_id", "start_time", "spec_id"
+    )
+    pairs = joins.student_groups(t.students, t.study_groups).join(timetable, "spec_id")
+    present = present_pairs(t.attendances).withColumn("_p", F.lit(1))
+    flagged = pairs.join(present, PAIR, "left").select(
+        "student_id", "schedule_id", "start_time", F.coalesce("_p", F.lit(0)).alias("_p")
+    )
+    order = Window.partitionBy("student_id").orderBy(F.col("start_time").asc_nulls_last(), "schedule_id")
+    islands = flagged.withColumn(
+        "_island", F.sum("_p").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    runs = (
+        islands.filter(F.col("_p") == 0)
+        .groupBy("student_id", "_island")
+        .agg(F.count("*").alias("_run"))
+    )
+    totals = flagged.groupBy("student_id").agg(
+        F.count("*").alias("expected"), F.sum("_p").alias("attended")
+    )
+    per_student = runs.join(totals.select("student_id", "attended"), "student_id").groupBy("student_id").agg(
+        F.max("_run").alias("_longest"),
+        F.max(F.when(F.col("_island") == F.col("attended"), F.col("_run"))).alias("_trailing"),
+    )
+    return totals.join(per_student, "student_id", "left").select(
+        "student_id",
+        F.col("expected").cast("bigint"),
+        F.col("attended").cast("bigint"),
+        F.coalesce("_longest", F.lit(0)).cast("bigint").alias("longest_absence_run"),
+        F.coalesce("_trailing", F.lit(0)).cast("bigint").alias("trailing_absence_run"),
+    )

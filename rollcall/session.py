@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast, partition
 # coalescing, skew-join splitting), UTC session time, no web UI, and streaming
-# state kept in RocksDB on local disk (checkpointed) instead of the JVM heap.
+# state kept in RocksDB on local disk (checkpointed) instead of the JVM heap,
+# and checkpoint files removed once nothing refers to them.
 DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -171,3 +171,28 @@ def test_schema_of_report_columns(spark):
     assert types["attendance_percent"] == "double" and types["total_lectures"] == "bigint"
     assert TABLES["students"]["student_id"].dataType.simpleString() == "bigint"
     assert r.filter(F.col("attendance_percent") > 100).count() == 0
+
+
+def test_absence_streaks(spark):
+    from rollcall.plans import insights
+    from tests.fixture import seed_rows
+
+    base = seed_rows()
+    # Class 1 gets four more sessions, one without a date (it sorts last).
+    extra = [(11, "Topic 1, part 1", d("2023-09-08"), None, 1), (12, "Topic 1, part 1", d("2023-09-15"), None, 1),
+             (13, "Topic 1, part 1", d("2023-09-22"), None, 1), (14, "Topic 1, part 1", None, None, 1)]
+    marks = base["attendances"] + [
+        (1, 11, False, d("2023-09-08"), ts("2023-09-08T10:00:00")),
+        (1, 13, True, d("2023-09-22"), ts("2023-09-22T10:00:00")),
+        (1, 13, False, d("2023-09-22"), ts("2023-09-23T10:00:00")),  # a later re-mark does not count
+        (2, 12, False, d("2023-09-15"), ts("2023-09-15T09:00:00")),
+        (2, 12, True, d("2023-09-15"), ts("2023-09-15T09:00:00")),  # same instant: present wins
+    ]
+    t = table_set(spark, schedule=base["schedule"] + extra, attendances=marks)
+    rows = by_id(insights.absence_streaks(t).collect())
+    # Timetable order of group 1: sessions 1, 11, 12, 13, 14.
+    assert tuple(rows[1])[1:] == (5, 2, 2, 1)  # P A A P A
+    assert tuple(rows[2])[1:] == (5, 2, 2, 2)  # P A P A A
+    assert tuple(rows[3])[1:] == (5, 0, 5, 5)  # A A A A A
+    assert tuple(rows[4])[1:] == (1, 0, 1, 1)
+    assert set(rows) == set(range(1, 11))
