@@ -122,10 +122,19 @@ def text_index_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_text_index(materials: DataFrame, folder: str) -> None:
-    """Store postings sorted by token (so token filters skip row groups) and the document table."""
+    """Store postings sorted by token (so token filters skip row groups) and the document table.
+
+    Ranges are cut on (token, material_id), not on token alone, so the
+    postings of a very common token spread over several files instead of
+    landing in one task.
+    """
     from rollcall.sources import storage
 
-    postings = search.text_index(materials).repartitionByRange("token").sortWithinPartitions("token", "material_id")
+    postings = (
+        search.text_index(materials)
+        .repartitionByRange("token", "material_id")
+        .sortWithinPartitions("token", "material_id")
+    )
     storage.replace_table(postings, f"{folder}/postings")
     storage.replace_table(search.index_documents(materials), f"{folder}/documents")
 
