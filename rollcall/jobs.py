@@ -390,6 +390,10 @@ def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
     return insights.absence_streaks(_t(spark, root))
 
 
+def mark_latency_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return insights.mark_latency_by_department(_t(spark, root))
+
+
 def group_namesakes(spark: SparkSession, root: str) -> DataFrame:
     return insights.group_namesakes(_t(spark, root))
 

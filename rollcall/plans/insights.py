@@ -1,9 +1,9 @@
 """Attendance insights built from the same operators as the reports.
 
 Rates per course and department, percentile summaries, per-session audience
-gaps, off-timetable attendance, runs of consecutive absences, data-quality
-counts of raw marks, group namesakes and the check of organisation
-documents against the tables.
+gaps, off-timetable attendance, runs of consecutive absences, how late marks
+are recorded, data-quality counts of raw marks, group namesakes and the
+check of organisation documents against the tables.
 """
 
 from __future__ import annotations
@@ -286,3 +286,50 @@ def absence_streaks(t) -> DataFrame:
         F.coalesce("_longest", F.lit(0)).cast("bigint").alias("longest_absence_run"),
         F.coalesce("_trailing", F.lit(0)).cast("bigint").alias("trailing_absence_run"),
     )
+
+
+def mark_latency_by_department(t) -> DataFrame:
+    """dept_id, department, marks, q25_days, median_days, q75_days, max_days.
+
+    Latency of a raw mark: days from its session's start_time to the UTC date
+    of recorded_at (repeated marks count each time; marks before the session
+    are negative). Over marks of existing sessions with a date, whose course's
+    specialty names a department. Quartiles are exact, interpolated between
+    neighbouring values; department is named from the organisation documents,
+    "" when they lack it. This says how long a stream must accept late marks.
+
+    Marks are first counted per (session, recording date): the counting is
+    partial per task, so a session holding a large share of all marks becomes
+    a few hundred rows before any shuffle. The quartiles then run over
+    (latency, count) pairs with ``percentile``'s frequency argument, whose
+    state is one entry per distinct latency.
+    """
+    per_day = t.attendances.groupBy("schedule_id", F.to_date("recorded_at").alias("_rec")).agg(
+        F.count("*").alias("_n")
+    )
+    sessions = (
+        joins.session_courses(t.schedule, t.classes, t.courses)
+        .filter(F.col("start_time").isNotNull())
+        .join(t.specialties.filter(F.col("dept_id").isNotNull()).select("spec_id", "dept_id"), "spec_id")
+        .select("schedule_id", "start_time", "dept_id")
+    )
+    per_dept_day = (
+        per_day.join(sessions, "schedule_id")
+        .groupBy("dept_id", F.datediff("_rec", "start_time").alias("days"))
+        .agg(F.sum("_n").alias("_n"))
+    )
+    q = per_dept_day.groupBy("dept_id").agg(
+        F.sum("_n").cast("bigint").alias("marks"),
+        F.percentile("days", [0.25, 0.5, 0.75], F.col("_n")).alias("_q"),
+        F.max("days").alias("max_days"),
+    )
+    rows = nested.department_lookup(q, t.org_documents, "dept_id")
+    return rows.select(
+        "dept_id",
+        "department",
+        "marks",
+        F.col("_q")[0].alias("q25_days"),
+        F.col("_q")[1].alias("median_days"),
+        F.col("_q")[2].alias("q75_days"),
+        F.col("max_days").cast("int").alias("max_days"),
+    )
