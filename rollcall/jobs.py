@@ -394,6 +394,14 @@ def mark_latency_by_department(spark: SparkSession, root: str) -> DataFrame:
     return insights.mark_latency_by_department(_t(spark, root))
 
 
+def weekly_attendance_trend(spark: SparkSession, root: str) -> DataFrame:
+    return insights.weekly_attendance_trend(_t(spark, root))
+
+
+def classes_without_materials(spark: SparkSession, root: str) -> DataFrame:
+    return insights.classes_without_materials(_t(spark, root))
+
+
 def group_namesakes(spark: SparkSession, root: str) -> DataFrame:
     return insights.group_namesakes(_t(spark, root))
 

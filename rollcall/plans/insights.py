@@ -1,6 +1,6 @@
 """Attendance insights built from the same operators as the reports.
 
-Rates per course and department, percentile summaries, per-session audience
+Rates per course, department and week, percentile summaries, per-session audience
 gaps, off-timetable attendance, runs of consecutive absences, how late marks
 are recorded, data-quality counts of raw marks, group namesakes and the
 check of organisation documents against the tables.
@@ -333,3 +333,54 @@ def mark_latency_by_department(t) -> DataFrame:
         F.col("_q")[2].alias("q75_days"),
         F.col("max_days").cast("int").alias("max_days"),
     )
+
+
+def weekly_attendance_trend(t) -> DataFrame:
+    """spec_id, week_start, planned, attended, attendance_percent per specialty and week.
+
+    week_start is the Monday of the session's start_time (sessions without a
+    date are left out). planned = sessions of the specialty's courses that
+    week times the specialty's students; attended = those expected pairs
+    whose earliest mark is present. Only weeks with planned > 0 appear.
+    Like the other rates, the planned side is a product of two counts; only
+    attended pairs are ever materialised.
+    """
+    week = F.date_trunc("week", F.col("start_time")).cast("date")
+    sess = (
+        joins.session_courses(t.schedule, t.classes, t.courses)
+        .filter(F.col("start_time").isNotNull())
+        .select("schedule_id", "spec_id", week.alias("week_start"))
+    )
+    per_week = sess.groupBy("spec_id", "week_start").agg(F.count("*").alias("_s"))
+    sg = joins.student_groups(t.students, t.study_groups)
+    per_spec = sg.groupBy("spec_id").agg(F.count("*").alias("_m"))
+    planned = per_week.join(per_spec, "spec_id").select(
+        "spec_id", "week_start", (F.col("_s") * F.col("_m")).cast("bigint").alias("planned")
+    )
+    att = (
+        aggregates._present_expected(t.attendances, sess, sg, ["week_start"])
+        .groupBy("spec_id", "week_start")
+        .agg(F.count("*").alias("attended"))
+    )
+    return planned.join(att, ["spec_id", "week_start"], "left").select(
+        "spec_id",
+        "week_start",
+        "planned",
+        F.coalesce("attended", F.lit(0)).cast("bigint").alias("attended"),
+        attendance_percent(F.coalesce("attended", F.lit(0)), "planned").alias("attendance_percent"),
+    )
+
+
+def classes_without_materials(t) -> DataFrame:
+    """class_id, course_id, course_title, title, type, date of classes no material points to.
+
+    Such classes can never be selected by a term search, so they drop out of
+    the low-attendance reports. One anti-join on class_id; a class of a
+    missing course keeps a null course_title.
+    """
+    bare = t.classes.join(
+        t.materials.filter(F.col("class_id").isNotNull()).select("class_id"), "class_id", "left_anti"
+    )
+    return bare.join(
+        t.courses.select("course_id", F.col("title").alias("course_title")), "course_id", "left"
+    ).select("class_id", "course_id", "course_title", "title", "type", "date")
