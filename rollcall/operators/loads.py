@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import topic, uniform
 from rollcall.operators.marks import PAIR, presence_rank
+from rollcall.operators.sizing import checkpointed
 
 # Words the generated material texts draw from (Russian): introduction,
 # fundamentals, practice, theory, example, lab.
@@ -86,12 +87,11 @@ def dense_positions(rows: DataFrame, order: str, name: str = "position", partiti
     same on every run and retry.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = checkpointed(
         rows.repartitionByRange(n, F.col(order))
         .sortWithinPartitions(order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
-        .checkpoint()
     )
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     # One row per range: the running sum and the broadcast are bounded by n.

@@ -1,14 +1,17 @@
-"""Size-checked broadcasts.
+"""Size-checked broadcasts and lineage cuts.
 
 A side is broadcast only after its row count has been checked against a
 limit; beyond the limit the planner's shuffle join is kept. The checked frame
-is first written once to the checkpoint folder, so the count and the later
-join read the same rows without computing them twice, and a lost executor
-costs a re-read, not a recomputation.
+is cached (memory, then disk) while it is counted. When it passed the check
+the cache is kept, so the count and the later broadcast share one
+computation, and what stays cached is bounded by the limit; a lost block is
+recomputed from lineage. A frame over the limit is released at once and
+returned lazy.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +19,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df written to the checkpoint folder and read back from there, computed once.
+
+    Writing a checkpoint runs the plan twice unless it is cached, so it is
+    cached for the duration of the write only and released right after.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Return (frame, broadcast?) with a broadcast hint when df has at most max_rows rows."""
-    kept = df.checkpoint()
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = kept.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(kept), True
-    return kept, False
+    kept.unpersist()
+    return df, False

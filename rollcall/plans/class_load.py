@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import loads, search
-from rollcall.operators.sizing import broadcast_if_small
+from rollcall.operators.sizing import broadcast_if_small, checkpointed
 from rollcall.schemas import TABLES
 from rollcall.sources import storage
 
@@ -91,7 +91,7 @@ def load_class_batch(spark: SparkSession, folder: str, batch: DataFrame, seed: i
         storage.append_table(new_keys(spark, folder, new), f"{folder}/{KEY_MAP}")
 
     # Read by every step below: computed once and written to the checkpoint folder.
-    keyed = _current(spark, folder, KEY_MAP, KEY_SCHEMA).join(batch, "source_id").checkpoint()
+    keyed = checkpointed(_current(spark, folder, KEY_MAP, KEY_SCHEMA).join(batch, "source_id"))
     classes = keyed.select(*TABLES["classes"].names)
     _append_if_any(
         _missing(spark, folder, "classes", TABLES["classes"], classes, "class_id"), f"{folder}/classes"

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,7 +105,9 @@ def _rank_bottom_k(counts: DataFrame, t, k: int) -> DataFrame:
     The sort keeps k rows per task and merges them (a top-k, not a full sort);
     profiles are looked up for those k rows only: the k ids are broadcast to
     cut the students table where it is scanned, so no profile table is
-    shuffled. Students without a profile get "" in every text column.
+    shuffled. The k ranked rows are cached (at most k rows stay in memory)
+    so the ranking runs once. Students without a profile get "" in every
+    text column.
     """
     scored = counts.select(
         "student_id",
@@ -112,10 +115,12 @@ def _rank_bottom_k(counts: DataFrame, t, k: int) -> DataFrame:
         attendance_percent("attended", "total").alias("attendance_percent"),
     )
     bottom = scored.orderBy("_share", "student_id").limit(int(k))
-    # k rows at most: the window below runs on the bounded top-k result.
+    # k rows at most: the window below runs on the bounded top-k result, and
+    # the result is cached so that the id broadcast and the join below share
+    # one computation of the ranking.
     ranked = bottom.withColumn(
         "rank", F.row_number().over(Window.orderBy("_share", "student_id"))
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     # At most k ids: a broadcast bounded by the ranking size.
     prof = _profiles(t, ranked.select("student_id")).withColumn("_found", F.lit(True))
     out = ranked.join(prof, "student_id", "left")
