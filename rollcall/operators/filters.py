@@ -59,9 +59,15 @@ def filter_optional(
     """AND only the filters given; an empty requirements text means no filter."""
     check_semester(semester)
     out = classes
-    if year is not None:
+    if year is not None and semester is not None:
+        # One half-year of one year: a single date range, which reaches the scan.
+        first, last = ((1, 1), (6, 30)) if semester == 1 else ((7, 1), (12, 31))
+        lo = _dt.date(int(year), *first).isoformat()
+        hi = _dt.date(int(year), *last).isoformat()
+        out = filter_period(out, lo, hi, "date")
+    elif year is not None:
         out = filter_year(out, year)
-    if semester is not None:
+    elif semester is not None:
         out = filter_semester(out, semester)
     if requirements:
         out = filter_contains_ci(out, "requirements", requirements)
