@@ -8,7 +8,7 @@ the timetable by joining on (student_id, spec_id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators import joins
@@ -223,3 +223,13 @@ def selected_session_count(selected: DataFrame) -> DataFrame:
 def max_key(rows: DataFrame, key: str) -> DataFrame:
     """One row: max_id = the largest key, 0 for an empty table."""
     return rows.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("max_id"))
+
+
+def bottom_k(rows: DataFrame, metric: str, key: str, k: int) -> DataFrame:
+    """The k rows with the smallest ``metric`` (ties by smaller ``key``), with ``rank`` 1..k.
+
+    The sort keeps k rows per task and merges them (a top-k, not a full
+    sort); the numbering window then runs on those k rows only.
+    """
+    bottom = rows.orderBy(metric, key).limit(int(k))
+    return bottom.withColumn("rank", F.row_number().over(Window.orderBy(metric, key)))

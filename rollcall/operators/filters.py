@@ -1,4 +1,5 @@
-"""Row filters: key lookups, lists, periods, text containment, calendar, tags, presence."""
+"""Row filters and projections: key lookups, lists, periods, text containment, calendar,
+tags, presence, and renaming projections."""
 
 from __future__ import annotations
 
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import ilike_contains
 
 
+def project_alias(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Only the given columns, renamed: ``{"name": "group_name"}`` keeps name as group_name."""
+    return rows.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
+
+
 def key_lookup(rows: DataFrame, key: str, value) -> DataFrame:
     """Rows whose ``key`` equals ``value``."""
     return rows.filter(F.col(key) == F.lit(value))

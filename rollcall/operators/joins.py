@@ -194,3 +194,16 @@ def merge_planned_attended(planned: DataFrame, attended: DataFrame, keys: list[s
     """Left join of attended counts onto planned counts; missing attended is 0."""
     out = planned.join(attended, keys, "left")
     return out.withColumn("attended_hours", F.coalesce("attended_hours", F.lit(0)).cast("bigint"))
+
+
+def join_on_title_date(classes: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    """Classes with ``name`` = the count of their (title, date), 0 when there is none.
+
+    ``counts`` holds title, date, n, aggregated once for all classes; classes
+    are matched on their title and date, not on class id, so every class
+    sharing a title and date gets the same count. A null title or date never
+    matches and gives 0.
+    """
+    c = counts.select(F.col("title").alias("_t"), F.col("date").alias("_d"), F.col("n").alias("_n"))
+    out = classes.join(c, (classes["title"] == c["_t"]) & (classes["date"] == c["_d"]), "left")
+    return out.withColumn(name, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")).drop("_t", "_d", "_n")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import attendance_percent, iso_date, share
@@ -114,13 +114,9 @@ def _rank_bottom_k(counts: DataFrame, t, k: int) -> DataFrame:
         share("attended", "total").alias("_share"),
         attendance_percent("attended", "total").alias("attendance_percent"),
     )
-    bottom = scored.orderBy("_share", "student_id").limit(int(k))
-    # k rows at most: the window below runs on the bounded top-k result, and
-    # the result is cached so that the id broadcast and the join below share
+    # At most k rows, cached so that the id broadcast and the join below share
     # one computation of the ranking.
-    ranked = bottom.withColumn(
-        "rank", F.row_number().over(Window.orderBy("_share", "student_id"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = aggregates.bottom_k(scored, "_share", "student_id", k).persist(StorageLevel.MEMORY_AND_DISK)
     # At most k ids: a broadcast bounded by the ranking size.
     prof = _profiles(t, ranked.select("student_id")).withColumn("_found", F.lit(True))
     out = ranked.join(prof, "student_id", "left")
@@ -213,12 +209,7 @@ def matching_course_classes(
 
 
 def _audience(classes: DataFrame, counts: DataFrame, name: str) -> DataFrame:
-    c = counts.select(
-        F.col("title").alias("_t"), F.col("date").alias("_d"), F.col("n").alias(name)
-    )
-    out = classes.join(
-        c, (classes["title"] == c["_t"]) & (classes["date"] == c["_d"]), "left"
-    )
+    out = joins.join_on_title_date(classes, counts, name)
     return out.select(
         "course_title",
         F.col("title").alias("class_title"),
@@ -227,7 +218,7 @@ def _audience(classes: DataFrame, counts: DataFrame, name: str) -> DataFrame:
         iso_date("date").alias("date"),
         "duration",
         "requirements",
-        F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name),
+        name,
     )
 
 

@@ -80,6 +80,21 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = True)
     return read_parquet_typed(spark, table_path(root, name), TABLES[name], validate)
 
 
+def document_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Organisation documents stored as JSON lines, one university per line, read with the nested schema.
+
+    Empty institute or department lists stay empty lists (a flattening then
+    gives no rows for them); a line that does not fit the schema fails the
+    read instead of turning into nulls.
+    """
+    return spark.read.schema(schema or TABLES["org_documents"]).option("mode", "FAILFAST").json(path)
+
+
+def write_documents(documents: DataFrame, path: str) -> None:
+    """Store nested documents as JSON lines in a new folder at path."""
+    documents.write.mode("errorifexists").json(path)
+
+
 class Tables:
     """Lazy access to the declared tables under one root: ``Tables(spark, root).students``."""
 

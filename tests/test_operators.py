@@ -318,3 +318,16 @@ def test_class_batch_load_finishes_a_stopped_run(spark):
     assert sorted(r.material_id for r in docs.collect()) == [4, 5, 6]
     rebuilt = search.text_index(storage.read_current(spark, f"{folder}/materials", TABLES["materials"]))
     assert sorted(postings.collect()) == sorted(rebuilt.collect())
+
+
+def test_documents_json_round_trip_keeps_empty_lists(spark):
+    from rollcall.sources.tables import document_scan, write_documents
+
+    docs = table_set(spark).org_documents
+    path = f"{storage.job_folder(spark, 'test-documents')}/documents"
+    write_documents(docs, path)
+    back = document_scan(spark, path)
+    assert sorted(back.collect()) == sorted(docs.collect())
+    empty = {r.university_id: r.institutes for r in back.collect() if r.university_id >= 5}
+    assert empty[5][0].departments == [] and empty[6] == []
+    assert nested.flatten_departments(back).filter(F.col("university_id") >= 5).count() == 0
