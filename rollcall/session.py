@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: adaptive execution (runtime broadcast, partition
-# coalescing, skew-join splitting), UTC session time, no web UI, and streaming
+# Settings the jobs rely on: adaptive execution (runtime broadcast, skew-join
+# splitting, and partition coalescing to the advisory size rather than to a
+# task count, so small shuffles do not fan out into many tiny tasks), UTC
+# session time, no web UI, and streaming
 # state kept in RocksDB on local disk (checkpointed) instead of the JVM heap,
 # and checkpoint files removed once nothing refers to them.
 DEFAULTS = {
@@ -15,6 +17,7 @@ DEFAULTS = {
     ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
