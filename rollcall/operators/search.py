@@ -162,19 +162,37 @@ def top_n(scores: DataFrame, n: int | None) -> DataFrame:
     return ordered if n is None else ordered.limit(int(n))
 
 
-def text_search_top_n(materials: DataFrame, term: str, n: int | None = 1000) -> DataFrame:
+def scores(materials: DataFrame, term: str, index: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """material_id, class_id, score of the materials matching a term.
+
+    With ``index`` = (postings, documents) as stored by the index build, only
+    the postings of the term's tokens are read; without it the texts are
+    tokenised. Both give the same scores.
+    """
+    if index is None:
+        return bm25_scores(materials, term)
+    postings, docs = index
+    return search_index(postings, docs, term)
+
+
+def text_search_top_n(
+    materials: DataFrame, term: str, n: int | None = 1000, index: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """material_id, class_id, score of the n best-scoring materials for a term."""
-    return top_n(bm25_scores(materials, term), n).select("material_id", "class_id", "score")
+    return top_n(scores(materials, term, index), n).select("material_id", "class_id", "score")
 
 
-def matching_classes(materials: DataFrame, term: str, max_hits: int | None = 1000) -> DataFrame:
+def matching_classes(
+    materials: DataFrame, term: str, max_hits: int | None = 1000,
+    index: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Distinct non-null class_id among the hits, under the hit cap (None lifts it).
 
     The cap applies before any later filter, so a capped-out hit is lost even
     when its class would pass that filter.
     """
     if max_hits is None:
-        hits = bm25_scores(materials, term)
+        hits = scores(materials, term, index)
     else:
-        hits = text_search_top_n(materials, term, max_hits)
+        hits = text_search_top_n(materials, term, max_hits, index)
     return hits.filter(F.col("class_id").isNotNull()).select("class_id").distinct()

@@ -70,8 +70,12 @@ def matching_sessions_in_period(
     t, term: str = DEFAULT_TERM, start: str = DEFAULT_START, end: str = DEFAULT_END,
     max_hits: int | None = REPORT_MAX_HITS,
 ) -> DataFrame:
-    """Sessions starting in [start, end] whose class has one of the capped term hits."""
-    classes = search.matching_classes(t.materials, term, max_hits)
+    """Sessions starting in [start, end] whose class has one of the capped term hits.
+
+    When the table set carries a stored text index (``text_index``), the hits
+    come from its postings instead of from tokenising every material.
+    """
+    classes = search.matching_classes(t.materials, term, max_hits, getattr(t, "text_index", None))
     schedule = t.schedule
     return filter_period(schedule, start, end).join(classes, "class_id", "left_semi").select(*schedule.columns)
 

@@ -96,11 +96,29 @@ def write_documents(documents: DataFrame, path: str) -> None:
 
 
 class Tables:
-    """Lazy access to the declared tables under one root: ``Tables(spark, root).students``."""
+    """Lazy access to the declared tables under one root: ``Tables(spark, root).students``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``index`` optionally names a folder holding a stored text index of the
+    materials (``postings`` and ``documents`` tables, as the index build
+    writes them); term searches then read its postings.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, index: str | None = None):
         self.spark = spark
         self.root = root
+        self.index = index
+
+    @property
+    def text_index(self) -> tuple[DataFrame, DataFrame] | None:
+        """(postings, documents) of the stored index, or None without one."""
+        if self.index is None:
+            return None
+        from rollcall.sources import storage
+
+        folder = self.index.rstrip("/")
+        return storage.read_current(self.spark, f"{folder}/postings"), storage.read_current(
+            self.spark, f"{folder}/documents"
+        )
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:

@@ -94,3 +94,19 @@ def test_marks_scan_reads_only_the_columns_it_needs(spark, root):
 def test_the_only_cross_product_is_the_requested_grid(spark, root):
     text = plan_text(jobs.student_session_grid(spark, root))
     assert "CartesianProduct" in text or "BroadcastNestedLoopJoin" in text
+
+
+def test_indexed_search_reads_only_the_term_postings(spark, root):
+    from rollcall.plans import reports
+    from rollcall.sources import storage
+    from rollcall.sources.tables import Tables
+
+    folder = storage.job_folder(spark, "test-plan-index")
+    jobs.write_text_index(Tables(spark, root).materials, folder)
+    t = Tables(spark, root, index=folder)
+    selected = reports.matching_sessions_in_period(t)
+    assert sorted(selected.collect()) == sorted(reports.matching_sessions_in_period(Tables(spark, root)).collect())
+    text = plan_text(selected)
+    postings = [s for s in scans(text) if "postings" in s]
+    assert postings and all("In(token" in s or "EqualTo(token" in s for s in postings)
+    assert not [s for s in scans(text) if "materials.parquet" in s]

@@ -196,3 +196,18 @@ def test_absence_streaks(spark):
     assert tuple(rows[3])[1:] == (5, 0, 5, 5)  # A A A A A
     assert tuple(rows[4])[1:] == (1, 0, 1, 1)
     assert set(rows) == set(range(1, 11))
+
+
+def test_reports_read_a_stored_text_index(spark):
+    from rollcall import jobs
+    from rollcall.sources import storage
+
+    t = table_set(spark)
+    folder = storage.job_folder(spark, "test-index")
+    jobs.write_text_index(t.materials, folder)
+    index = (storage.read_current(spark, f"{folder}/postings"), storage.read_current(spark, f"{folder}/documents"))
+    indexed = t.replace(text_index=index)
+    assert reports.low_attendance_report(indexed).collect() == reports.low_attendance_report(t).collect()
+    assert sorted(reports.matching_sessions_in_period(indexed, max_hits=2).collect()) == sorted(
+        reports.matching_sessions_in_period(t, max_hits=2).collect()
+    )
