@@ -150,8 +150,16 @@ def course_classes(classes: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def attendance_sessions(attendances: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Marks of existing sessions with the session's class_id; repeated marks kept."""
-    return attendances.join(schedule.select("schedule_id", "class_id"), "schedule_id").select(
+    """Marks of existing sessions with the session's class_id; repeated marks kept.
+
+    Every raw mark is an output row, so a crowded session cannot be reduced
+    first: the session-to-class map is broadcast when it passes the size
+    check, and the marks are then not shuffled at all.
+    """
+    from rollcall.operators.sizing import broadcast_if_small
+
+    sessions, _ = broadcast_if_small(schedule.select("schedule_id", "class_id"))
+    return attendances.join(sessions, "schedule_id").select(
         "student_id", "schedule_id", "presence", "date", "recorded_at", "class_id"
     )
 

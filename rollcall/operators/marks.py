@@ -86,16 +86,16 @@ def known_marks(attendances: DataFrame, students: DataFrame, schedule: DataFrame
     ).select(*attendances.columns)
 
 
-def unknown_marks(attendances: DataFrame, students: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Marks naming a student or a session that does not exist (the quarantine)."""
+def _flag_unknown(rows: DataFrame, students: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Rows naming a missing student or session, with ``reason``, by lookups of both ids."""
     s = students.select("student_id", F.lit(True).alias("_s"))
     c = schedule.select("schedule_id", F.lit(True).alias("_c"))
     return (
-        attendances.join(s, "student_id", "left")
+        rows.join(s, "student_id", "left")
         .join(c, "schedule_id", "left")
         .filter(F.col("_s").isNull() | F.col("_c").isNull())
         .select(
-            *attendances.columns,
+            *rows.columns,
             F.when(F.col("_s").isNull(), F.lit("unknown_student"))
             .otherwise(F.lit("unknown_session"))
             .alias("reason"),
@@ -103,6 +103,30 @@ def unknown_marks(attendances: DataFrame, students: DataFrame, schedule: DataFra
     )
 
 
+def unknown_marks(attendances: DataFrame, students: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Marks naming a student or a session that does not exist (the quarantine), with ``reason``.
+
+    Whether a mark is unknown depends on its pair only, so the ids are looked
+    up for the distinct pairs (spread by the pair hash, at most one row per
+    student for a crowded session), and the raw marks of the few unknown
+    pairs are then picked out by the pair key: no raw mark is shuffled by
+    session. The pick is a broadcast join when the unknown pairs passed the
+    size check. A stream is checked mark by mark, batch by batch.
+    """
+    if attendances.isStreaming:
+        return _flag_unknown(attendances, students, schedule)
+    from rollcall.operators.sizing import broadcast_if_small
+
+    bad, _ = broadcast_if_small(_flag_unknown(attendances.select(*PAIR).distinct(), students, schedule))
+    return attendances.join(bad, PAIR).select(*attendances.columns, "reason")
+
+
 def keyed_attendance(attendances: DataFrame, students: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The keyed attendance table: earliest mark per existing (student, session) pair."""
-    return earliest_marks_dated(known_marks(attendances, students, schedule))
+    """The keyed attendance table: earliest mark per existing (student, session) pair.
+
+    Marks are reduced per pair first and the much smaller result is checked
+    against students and sessions; since a pair is known or unknown as a
+    whole, this equals reducing the known marks, and no raw mark is shuffled
+    by session.
+    """
+    return known_marks(earliest_marks_dated(attendances), students, schedule)

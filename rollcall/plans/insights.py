@@ -178,16 +178,24 @@ def attendance_quality_summary(t, late_days: int = 8) -> DataFrame:
     start_time read as midnight UTC).
     """
     a = t.attendances
-    s = t.students.select("student_id", F.lit(True).alias("_ks"))
-    c = t.schedule.select("schedule_id", "start_time", F.lit(True).alias("_kc"))
-    flagged = a.join(s, "student_id", "left").join(c, "schedule_id", "left")
-    late_at = (F.unix_date(F.col("start_time")).cast("bigint") + late_days) * F.lit(86_400_000_000)
-    base = flagged.agg(
+    base = a.agg(
         F.count("*").alias("total_marks"),
-        F.count_if(F.col("_ks").isNull()).alias("unknown_student"),
-        F.count_if(F.col("_kc").isNull()).alias("unknown_session"),
         F.count_if(F.col("presence").isNull()).alias("null_presence"),
-        F.count_if(F.col("_kc").isNotNull() & (F.unix_micros("recorded_at") >= late_at)).alias("late_marks"),
+    )
+    # Ids are looked up after counting marks per student and per (session,
+    # recording day), so no raw mark is shuffled by a crowded session.
+    per_student = a.groupBy("student_id").agg(F.count("*").alias("_n")).join(
+        t.students.select("student_id", F.lit(True).alias("_ks")), "student_id", "left"
+    )
+    unknown_student = per_student.agg(F.sum(F.when(F.col("_ks").isNull(), F.col("_n"))).alias("x")).select("x")
+    day = F.floor(F.unix_micros("recorded_at") / F.lit(86_400_000_000)).cast("bigint")
+    per_session_day = a.groupBy("schedule_id", day.alias("_day")).agg(F.count("*").alias("_n")).join(
+        t.schedule.select("schedule_id", "start_time", F.lit(True).alias("_kc")), "schedule_id", "left"
+    )
+    late = F.col("_day") >= F.unix_date(F.col("start_time")).cast("bigint") + late_days
+    session_counts = per_session_day.agg(
+        F.sum(F.when(F.col("_kc").isNull(), F.col("_n"))).alias("unknown_session"),
+        F.sum(F.when(F.col("_kc").isNotNull() & late, F.col("_n"))).alias("late_marks"),
     )
     pairs = a.groupBy(*PAIR).agg(
         F.count("*").alias("_n"),
@@ -202,13 +210,13 @@ def attendance_quality_summary(t, late_days: int = 8) -> DataFrame:
     )
     return base.select(
         F.col("total_marks").cast("bigint"),
-        F.col("unknown_student").cast("bigint"),
-        F.col("unknown_session").cast("bigint"),
+        F.coalesce(unknown_student.scalar(), F.lit(0)).cast("bigint").alias("unknown_student"),
+        F.coalesce(session_counts.select("unknown_session").scalar(), F.lit(0)).cast("bigint").alias("unknown_session"),
         F.coalesce(copies.select("exact_copies").scalar(), F.lit(0)).cast("bigint").alias("exact_copies"),
         F.coalesce(pairs.select("repeated_pairs").scalar(), F.lit(0)).cast("bigint").alias("repeated_pairs"),
         F.coalesce(pairs.select("conflicting_pairs").scalar(), F.lit(0)).cast("bigint").alias("conflicting_pairs"),
         F.col("null_presence").cast("bigint"),
-        F.col("late_marks").cast("bigint"),
+        F.coalesce(session_counts.select("late_marks").scalar(), F.lit(0)).cast("bigint").alias("late_marks"),
     )
 
 

@@ -110,3 +110,44 @@ def test_indexed_search_reads_only_the_term_postings(spark, root):
     postings = [s for s in scans(text) if "postings" in s]
     assert postings and all("In(token" in s or "EqualTo(token" in s for s in postings)
     assert not [s for s in scans(text) if "materials.parquet" in s]
+
+
+def first_exchanges_above(text: str, table: str) -> list[str]:
+    """Partitioning of the nearest exchange above each scan of ``table`` in a formatted plan."""
+    tree = text.split("\n\n\n")[0].splitlines()
+    nodes = []
+    for line in tree:
+        m = re.search(r"(\w[\w ]*?) \((\d+)\)\s*$", line)
+        if m:
+            nodes.append((m.start(1), m.group(1).strip(), m.group(2)))
+    details = dict(re.findall(r"\n\((\d+)\) (.*?)(?=\n\n)", text, re.S))
+    found = []
+    for i, (col, name, num) in enumerate(nodes):
+        if name == "Scan parquet" and f"{table}.parquet" in details.get(num, ""):
+            depth = col
+            for pcol, pname, pnum in reversed(nodes[:i]):
+                if pcol < depth:
+                    depth = pcol
+                    if pname == "Exchange":
+                        found.append(re.search(r"Arguments: (\w+\([^)]*\))", details[pnum]).group(1))
+                        break
+    return found
+
+
+@pytest.mark.parametrize("name", ["attendance_load_plan", "quarantine_plan"])
+def test_raw_marks_are_never_shuffled_by_session_alone(spark, root, name):
+    from rollcall.operators import marks
+    from rollcall.sources.tables import Tables
+
+    t = Tables(spark, root)
+    build = marks.keyed_attendance if name == "attendance_load_plan" else marks.unknown_marks
+    # Without automatic broadcasts, every join the planner would shuffle at scale shuffles here too.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        exchanges = first_exchanges_above(plan_text(build(t.attendances, t.students, t.schedule)), "attendances")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert exchanges
+    for partitioning in exchanges:
+        assert "student_id" in partitioning and "schedule_id" in partitioning, partitioning
