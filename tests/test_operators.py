@@ -277,6 +277,7 @@ def _class_rows(spark, rows):
 def test_class_batch_load_finishes_a_stopped_run(spark):
     from rollcall.plans import class_load
 
+    # Classes, sessions and materials made up for the test.
     stored = _class_rows(
         spark,
         [

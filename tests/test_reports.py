@@ -178,7 +178,7 @@ def test_absence_streaks(spark):
     from tests.fixture import seed_rows
 
     base = seed_rows()
-    # Class 1 gets four more sessions, one without a date (it sorts last).
+    # Made-up rows: class 1 gets four more sessions, one without a date (it sorts last), and marks.
     extra = [(11, "Topic 1, part 1", d("2023-09-08"), None, 1), (12, "Topic 1, part 1", d("2023-09-15"), None, 1),
              (13, "Topic 1, part 1", d("2023-09-22"), None, 1), (14, "Topic 1, part 1", None, None, 1)]
     marks = base["attendances"] + [
