@@ -474,7 +474,9 @@ def _as_glob(path: str) -> str:
 def attendance_marks_stream(spark: SparkSession, root: str) -> DataFrame:
     """Run the marks stream over the stored marks to completion; return the maintained table.
 
-    Marks with an unknown student or session land in the run's quarantine folder.
+    Marks with an unknown student or session land in the run's quarantine
+    folder; the per-batch output is folded into one compacted folder before
+    it is read.
     """
     from rollcall.sources import storage
     from rollcall.sources.tables import table_path
@@ -484,6 +486,7 @@ def attendance_marks_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = storage.job_folder(spark, "marks-stream")
     source = _as_glob(table_path(root, "attendances"))
     stream.run_marks_stream(spark, source, t.students, t.schedule, folder, files_per_trigger=1)
+    stream.compact_mark_table(spark, f"{folder}/table")
     return stream.read_mark_table(spark, f"{folder}/table")
 
 

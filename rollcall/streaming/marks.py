@@ -12,6 +12,12 @@ No mark is dropped for lateness: a re-mark months later must still lose to
 the pair's first mark, so the state holds every pair ever seen and has no
 watermark. Marks naming an unknown student or session go to a quarantine
 folder, written the same way by a second, stateless query over the source.
+
+Batch folders accumulate, one per micro-batch. ``compact_mark_table`` folds
+every finished folder into one ``compacted=<last batch id>`` folder; readers
+take the newest finished compaction and only the batch folders after it.
+Because the table is a per-pair minimum, overlaps and replays never change
+it, and nothing has to be deleted for a compaction to take effect.
 """
 
 from __future__ import annotations
@@ -128,10 +134,61 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(quarantine_path).select(*schema.names)
 
 
+_KEY_SCHEMA = "student_id bigint, schedule_id bigint, k decimal(38,0)"
+
+
+def _finished(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
+    """Ids of the ``<prefix>=<id>`` folders under table_path whose write has finished."""
+    from rollcall.sources import storage
+
+    ids = []
+    for name in storage.list_names(spark, table_path):
+        head, _, tail = name.partition("=")
+        if head == prefix and tail.isdigit() and storage.exists(spark, f"{table_path}/{name}/_SUCCESS"):
+            ids.append(int(tail))
+    return sorted(ids)
+
+
+def _current_folders(spark: SparkSession, table_path: str) -> tuple[int | None, list[str]]:
+    """(id of the newest finished compaction or None, folders that make up the table now)."""
+    compacted = _finished(spark, table_path, "compacted")
+    upto = compacted[-1] if compacted else None
+    folders = [f"{table_path}/compacted={upto}"] if upto is not None else []
+    folders += [
+        f"{table_path}/batch={b}" for b in _finished(spark, table_path, "batch") if upto is None or b > upto
+    ]
+    return upto, folders
+
+
+def _min_keys(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], _KEY_SCHEMA)
+    raw = spark.read.schema(_KEY_SCHEMA).parquet(*folders)
+    return raw.groupBy(*PAIR).agg(F.min("k").alias("k"))
+
+
+def compact_mark_table(spark: SparkSession, table_path: str) -> int | None:
+    """Fold the finished folders into ``compacted=<last batch id>``; returns that id.
+
+    Returns the current compaction's id when there is nothing new to fold,
+    and None while the table has no finished folder.
+    """
+    upto, folders = _current_folders(spark, table_path)
+    batches = _finished(spark, table_path, "batch")
+    last = batches[-1] if batches else None
+    if last is None or (upto is not None and upto >= last):
+        return upto
+    _min_keys(spark, folders).write.mode("overwrite").parquet(f"{table_path}/compacted={last}")
+    return last
+
+
 def read_mark_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The keyed attendance table from the batch folders: student_id, schedule_id, presence, date."""
-    raw = spark.read.schema("student_id bigint, schedule_id bigint, k decimal(38,0)").parquet(table_path)
-    best = raw.groupBy(*PAIR).agg(F.min("k").alias("k"))
+    """The keyed attendance table: student_id, schedule_id, presence, date.
+
+    Reads the newest finished compaction and the finished batch folders after it.
+    """
+    _, folders = _current_folders(spark, table_path)
+    best = _min_keys(spark, folders)
     order = F.floor(F.col("k") / F.lit(_DATE_SPAN)).cast("bigint")
     dkey = F.pmod(F.col("k"), F.lit(_DATE_SPAN).cast("decimal(38,0)")).cast("int")
     rank = F.pmod(order, F.lit(4))

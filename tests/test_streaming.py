@@ -21,9 +21,17 @@ def test_restart_gives_the_batch_result(spark):
     ]
     folder = storage.job_folder(spark, "test-stream")
     src, table = f"{folder}/in", f"{folder}/out/table"
+    compactions = []
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, TABLES["attendances"]).coalesce(1).write.parquet(f"{src}/part={i}")
         stream.run_marks_stream(spark, f"{src}/*", t.students, t.schedule, f"{folder}/out", files_per_trigger=1)
+        if i == 1:
+            compactions.append(stream.compact_mark_table(spark, table))
+    # One compaction and a newer batch folder, then everything folded into a second compaction.
+    mixed = sorted(stream.read_mark_table(spark, table).collect())
+    compactions.append(stream.compact_mark_table(spark, table))
+    assert compactions[0] is not None and compactions[1] > compactions[0]
+    assert sorted(stream.read_mark_table(spark, table).collect()) == mixed
     got = {(r.student_id, r.schedule_id): (r.presence, r.date) for r in stream.read_mark_table(spark, table).collect()}
     allrows = spark.createDataFrame([r for f in files for r in f], TABLES["attendances"])
     want = {
