@@ -491,12 +491,26 @@ def attendance_marks_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headcount_actual_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Per-session present headcount from the streamed mark table."""
-    from rollcall.streaming import marks as stream
+    """Run the running-headcount stream over the stored marks to completion; return the counts."""
+    from rollcall.sources import storage
+    from rollcall.streaming import headcount
 
     t = _t(spark, root)
-    table = attendance_marks_stream(spark, root)
-    return stream.present_headcount(table, t.students, t.study_groups)
+    folder = storage.job_folder(spark, "headcount-stream")
+    marks_stream = stream_marks(spark, root)
+    q = headcount.start_headcount_stream(
+        marks_stream, t.students, t.study_groups, t.schedule, f"{folder}/table", f"{folder}/checkpoint"
+    )
+    q.awaitTermination()
+    return headcount.read_headcount(spark, f"{folder}/table")
+
+
+def stream_marks(spark: SparkSession, root: str) -> DataFrame:
+    """The stored attendance marks read as a stream, one file per micro-batch."""
+    from rollcall.sources.tables import table_path
+    from rollcall.streaming import marks as stream
+
+    return stream.read_marks_stream(spark, _as_glob(table_path(root, "attendances")), files_per_trigger=1)
 
 
 def key_value_export(spark: SparkSession, root: str) -> DataFrame:

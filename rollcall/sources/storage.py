@@ -68,6 +68,15 @@ def _read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file at path in one step; fails if it already exists."""
+    _write_marker(spark, path, text)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    return _read_marker(spark, path)
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return [int(n) for n in list_names(spark, f"{path}/_commits") if n.isdigit()]
 

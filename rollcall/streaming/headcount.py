@@ -1,0 +1,134 @@
+"""Running count of present students per session, kept up to date as marks stream in.
+
+A session's count is the number of its students (existing, with an existing
+group) whose earliest mark says present: earliest recorded_at, and at the
+same instant true before false before null. A late mark recorded earlier
+than the ones seen so far can turn a student present or absent, so the count
+goes down as well as up and is not a plain streaming aggregate.
+
+State is kept per (session, salt), where salt is a hash bucket of the
+student id: each group holds the earliest mark key of its students. A
+group's state has one entry per student, so its size is bounded by the
+number of students, not of marks; the number of salts is chosen from the
+students table so that no group can hold more than ``MAX_GROUP_STUDENTS``
+entries, which splits even a session every student marks into bounded
+pieces while small data keeps one group per session. The number is
+recorded beside the output when the stream first starts and reused on every
+restart, since moving a student to another salt would count it twice. In each micro-batch
+every group that received marks merges them into its state (pandas, one
+call per group, not per mark) and emits its present count; a group's count
+is replaced by its latest emission, and a session's count is the sum over
+its groups. State is checkpointed, and each batch's emissions go to a folder
+named after the batch id, so a restart or a replayed batch neither loses nor
+double counts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rollcall.operators.marks import mark_order
+
+# Largest number of students one (session, salt) state may hold.
+MAX_GROUP_STUDENTS = 100_000
+OUTPUT_SCHEMA = "schedule_id bigint, salt int, n bigint"
+STATE_SCHEMA = "student_ids array<bigint>, keys array<bigint>"
+
+
+def _merge_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a group's new marks into its per-student earliest keys and emit its present count."""
+    parts = [b[["student_id", "k"]] for b in batches]
+    if state.exists:
+        ids, keys = state.get
+        parts.append(pd.DataFrame({"student_id": pd.Series(ids, dtype="int64"), "k": pd.Series(keys, dtype="int64")}))
+    earliest = pd.concat(parts, ignore_index=True).groupby("student_id", sort=False)["k"].min()
+    state.update((earliest.index.astype("int64").tolist(), earliest.astype("int64").tolist()))
+    # The key's lowest two bits hold the presence rank: 0 is present.
+    present = int((earliest % 4 == 0).sum())
+    yield pd.DataFrame({"schedule_id": [int(key[0])], "salt": [int(key[1])], "n": [present]})
+
+
+def salts_for(students: DataFrame, max_group_students: int = MAX_GROUP_STUDENTS) -> int:
+    """Salts needed so that no (session, salt) group can hold more than max_group_students students."""
+    n = students.count()
+    return max(1, -(-n // int(max_group_students)))
+
+
+def fixed_salts(spark: SparkSession, table_path: str, students: DataFrame, salts: int | None = None) -> int:
+    """The stream's salt count: the one recorded under table_path, else ``salts`` or one sized
+    from the students, recorded there for later restarts."""
+    from rollcall.sources import storage
+
+    path = f"{table_path.rstrip('/')}/_salts"
+    if storage.exists(spark, path):
+        return int(storage.read_small_file(spark, path).strip())
+    chosen = int(salts or salts_for(students))
+    try:
+        storage.write_small_file(spark, path, str(chosen))
+    except FileExistsError:
+        return int(storage.read_small_file(spark, path).strip())
+    return chosen
+
+
+def headcount_updates(
+    marks: DataFrame, students: DataFrame, groups: DataFrame, schedule: DataFrame, salts: int | None = None
+) -> DataFrame:
+    """Streaming (schedule_id, salt, n) rows for the groups that received marks in each batch."""
+    salts = salts or salts_for(students)
+    members = students.join(groups.select("group_id"), "group_id").select("student_id")
+    known = marks.join(members, "student_id", "left_semi").join(
+        schedule.select("schedule_id"), "schedule_id", "left_semi"
+    )
+    keyed = known.select(
+        "schedule_id",
+        F.pmod(F.xxhash64("student_id"), F.lit(int(salts))).cast("int").alias("salt"),
+        "student_id",
+        mark_order().alias("k"),
+    )
+    return keyed.groupBy("schedule_id", "salt").applyInPandasWithState(
+        _merge_group, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def start_headcount_stream(
+    marks: DataFrame,
+    students: DataFrame,
+    groups: DataFrame,
+    schedule: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    salts: int | None = None,
+) -> StreamingQuery:
+    """Start keeping the running headcount at table_path; progress and state at checkpoint_path."""
+    salts = fixed_salts(marks.sparkSession, table_path, students, salts)
+    updates = headcount_updates(marks, students, groups, schedule, salts)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    w = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
+
+
+def read_headcount(spark: SparkSession, table_path: str) -> DataFrame:
+    """schedule_id, n: the current count of every session with at least one present student."""
+    from rollcall.streaming.marks import finished_ids
+
+    folders = [f"{table_path}/batch={b}" for b in finished_ids(spark, table_path, "batch")]
+    if not folders:
+        return spark.createDataFrame([], "schedule_id bigint, n bigint")
+    raw = spark.read.schema(OUTPUT_SCHEMA + ", batch int").option("basePath", table_path).parquet(*folders)
+    latest = raw.groupBy("schedule_id", "salt").agg(F.max_by("n", "batch").alias("n"))
+    return (
+        latest.groupBy("schedule_id")
+        .agg(F.sum("n").cast("bigint").alias("n"))
+        .filter(F.col("n") > 0)
+    )

@@ -137,7 +137,7 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 _KEY_SCHEMA = "student_id bigint, schedule_id bigint, k decimal(38,0)"
 
 
-def _finished(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
+def finished_ids(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
     """Ids of the ``<prefix>=<id>`` folders under table_path whose write has finished."""
     from rollcall.sources import storage
 
@@ -151,11 +151,11 @@ def _finished(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
 
 def _current_folders(spark: SparkSession, table_path: str) -> tuple[int | None, list[str]]:
     """(id of the newest finished compaction or None, folders that make up the table now)."""
-    compacted = _finished(spark, table_path, "compacted")
+    compacted = finished_ids(spark, table_path, "compacted")
     upto = compacted[-1] if compacted else None
     folders = [f"{table_path}/compacted={upto}"] if upto is not None else []
     folders += [
-        f"{table_path}/batch={b}" for b in _finished(spark, table_path, "batch") if upto is None or b > upto
+        f"{table_path}/batch={b}" for b in finished_ids(spark, table_path, "batch") if upto is None or b > upto
     ]
     return upto, folders
 
@@ -174,7 +174,7 @@ def compact_mark_table(spark: SparkSession, table_path: str) -> int | None:
     and None while the table has no finished folder.
     """
     upto, folders = _current_folders(spark, table_path)
-    batches = _finished(spark, table_path, "batch")
+    batches = finished_ids(spark, table_path, "batch")
     last = batches[-1] if batches else None
     if last is None or (upto is not None and upto >= last):
         return upto

@@ -44,3 +44,44 @@ def test_restart_gives_the_batch_result(spark):
     assert [(r.student_id, r.schedule_id, r.reason) for r in quarantined] == [(77, 3, "unknown_student")]
     heads = {r.schedule_id: r.n for r in stream.present_headcount(stream.read_mark_table(spark, table), t.students, t.study_groups).collect()}
     assert heads == {1: 1}
+
+
+def test_running_headcount_follows_late_and_replayed_marks(spark):
+    from rollcall.streaming import headcount
+
+    t = table_set(spark)
+    # Made-up marks in four files: session 1 gains students, then loses one to a
+    # late mark recorded earlier, a replay changes nothing, and an unknown student
+    # never counts.
+    files = [
+        [(1, 1, True, d("2023-09-01"), ts("2023-09-01T10:00:00")), (2, 1, True, d("2023-09-01"), ts("2023-09-01T10:00:00"))],
+        [(3, 1, True, d("2023-09-01"), ts("2023-09-01T11:00:00")), (77, 1, True, d("2023-09-01"), ts("2023-09-01T10:00:00"))],
+        [(2, 1, False, d("2023-09-01"), ts("2023-09-01T09:00:00")), (6, 3, None, d("2023-09-10"), ts("2023-09-10T10:00:00"))],
+        [(1, 1, True, d("2023-09-01"), ts("2023-09-01T10:00:00")), (1, 1, False, d("2023-09-01"), ts("2023-09-05T10:00:00"))],
+    ]
+    folder = storage.job_folder(spark, "test-headcount")
+    src, table, ckpt = f"{folder}/in", f"{folder}/table", f"{folder}/checkpoint"
+    seen = []
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, TABLES["attendances"]).coalesce(1).write.parquet(f"{src}/part={i}")
+        q = headcount.start_headcount_stream(
+            stream.read_marks_stream(spark, f"{src}/*", files_per_trigger=1),
+            t.students, t.study_groups, t.schedule, table, ckpt, salts=2,
+        )
+        q.awaitTermination()
+        seen.append({r.schedule_id: r.n for r in headcount.read_headcount(spark, table).collect()})
+    assert seen == [{1: 2}, {1: 3}, {1: 2}, {1: 2}]
+    allrows = spark.createDataFrame([r for f in files for r in f], TABLES["attendances"])
+    batch = stream.present_headcount(marks.keyed_attendance(allrows, t.students, t.schedule), t.students, t.study_groups)
+    assert {r.schedule_id: r.n for r in batch.collect()} == seen[-1]
+
+
+def test_salt_count_is_fixed_by_the_first_start(spark):
+    from rollcall.streaming import headcount
+
+    t = table_set(spark)
+    table = f"{storage.job_folder(spark, 'test-salts')}/table"
+    first = headcount.fixed_salts(spark, table, t.students, None)
+    assert first == 1
+    assert headcount.fixed_salts(spark, table, t.students, 8) == first
+    assert headcount.salts_for(t.students, max_group_students=4) == 3
