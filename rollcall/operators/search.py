@@ -93,27 +93,28 @@ def bm25_scores(materials: DataFrame, term: str, k1: float = K1, b: float = B) -
     """material_id, class_id, score for every material that matches the term.
 
     Two passes over the texts: one computes the corpus statistics (N, avgdl
-    and each word's document frequency) as a single merged scalar subquery,
-    the other scores the candidates. No shuffle.
+    and each word's document frequency) as a single scalar subquery returning
+    a struct, the other scores the candidates. No shuffle.
     """
     words = term_token_list(materials.sparkSession, term)
     if not words:
         return materials.limit(0).select("material_id", "class_id", F.lit(0.0).alias("score"))
     tf = term_frequencies(materials, words)
+    # All statistics in one struct: one scalar subquery, so one pass over the texts.
     stats = tf.agg(
-        F.count("*").alias("n"),
-        F.avg("dl").alias("avgdl"),
-        *[F.count_if(F.col(f"tf{i}") > 0).alias(f"df{i}") for i in range(len(words))],
-    )
-    n_docs = stats.select("n").scalar()
-    avgdl = stats.select("avgdl").scalar()
+        F.struct(
+            F.count("*").alias("n"),
+            F.avg("dl").alias("avgdl"),
+            *[F.count_if(F.col(f"tf{i}") > 0).alias(f"df{i}") for i in range(len(words))],
+        ).alias("s")
+    ).scalar()
+    n_docs = stats["n"]
+    avgdl = stats["avgdl"]
     score = F.lit(0.0)
     hit = F.lit(False)
     for i in range(len(words)):
         tfc = F.col(f"tf{i}").cast("double")
-        part = _bm25_part(
-            tfc, F.col("dl").cast("double"), _idf(n_docs, stats.select(f"df{i}").scalar()), avgdl, k1, b
-        )
+        part = _bm25_part(tfc, F.col("dl").cast("double"), _idf(n_docs, stats[f"df{i}"]), avgdl, k1, b)
         score = score + F.when(F.col(f"tf{i}") > 0, part).otherwise(F.lit(0.0))
         hit = hit | (F.col(f"tf{i}") > 0)
     return tf.filter(hit).select("material_id", "class_id", score.alias("score"))
@@ -130,7 +131,7 @@ def search_index(
     token reaches the Parquet scan, so only the term's postings are read.
     """
     words = term_token_list(postings.sparkSession, term)
-    stats = docs.agg(F.count("*").alias("n"), F.avg("doc_len").alias("avgdl"))
+    stats = docs.agg(F.struct(F.count("*").alias("n"), F.avg("doc_len").alias("avgdl")).alias("s")).scalar()
     hits = postings.filter(F.col("token").isin(words))
     df_t = hits.groupBy("token").agg(F.count("*").alias("n_t"))
     # df_t holds one row per distinct term word, so broadcasting it is bounded.
@@ -140,8 +141,8 @@ def search_index(
         _bm25_part(
             F.col("tf").cast("double"),
             F.col("doc_len").cast("double"),
-            _idf(stats.select("n").scalar(), F.col("n_t")),
-            stats.select("avgdl").scalar(),
+            _idf(stats["n"], F.col("n_t")),
+            stats["avgdl"],
             k1,
             b,
         ).alias("part"),
