@@ -83,6 +83,11 @@ def _append_if_any(df: DataFrame, path: str) -> None:
 def load_class_batch(spark: SparkSession, folder: str, batch: DataFrame, seed: int) -> DataFrame:
     """Load ``batch`` (source_id plus the class columns except class_id) into the tables under folder.
 
+    source_id must be unique within the batch. Loads into one folder run one
+    at a time: two concurrent loads would read the same stored maxima, and
+    the second commit of the same table version fails rather than
+    overwriting the first.
+
     Returns the key map of the whole batch: source_id, class_id, schedule_id, material_id.
     """
     keys = _current(spark, folder, KEY_MAP, KEY_SCHEMA)
