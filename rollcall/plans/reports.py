@@ -253,10 +253,16 @@ def course_audience_actual(
     t, course_title: str, year: int | None = None, semester: int | None = None,
     requirements: str | None = None,
 ) -> DataFrame:
-    """Per matching class: distinct students of any group present at sessions sharing its title and date."""
+    """Per matching class: distinct students of any group present at sessions sharing its title and date.
+
+    The marks are cut to the selected sessions before they are reduced per
+    pair, with a broadcast semi-join when the selection passed the size check.
+    """
     classes = matching_course_classes(t, course_title, year, semester, requirements)
+    sessions, small = broadcast_if_small(_sessions_like(t, classes))
+    marks = t.attendances.join(sessions.select("schedule_id"), "schedule_id", "left_semi") if small else t.attendances
     counts = aggregates.headcount_actual(
-        _sessions_like(t, classes), t.classes, t.courses, t.study_groups, t.students, t.attendances
+        sessions, t.classes, t.courses, t.study_groups, t.students, marks
     )
     return _audience(classes, counts, "student_count")
 
