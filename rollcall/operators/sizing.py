@@ -1,22 +1,46 @@
-"""Size-checked broadcasts and lineage cuts.
+"""Size-checked broadcasts, bounded caching and lineage cuts.
 
 A side is broadcast only after its row count has been checked against a
 limit; beyond the limit the planner's shuffle join is kept. The checked frame
 is cached (memory, then disk) while it is counted. When it passed the check
 the cache is kept, so the count and the later broadcast share one
-computation, and what stays cached is bounded by the limit; a lost block is
-recomputed from lineage. A frame over the limit is released at once and
-returned lazy.
+computation; a lost block is recomputed from lineage. A frame over the limit
+is released at once and returned lazy.
+
+Caches made here are held in a small registry: once more than
+``MAX_CACHED`` are held, the oldest is released. A long-lived session thus
+holds a bounded amount, whatever number of reports it runs; a report whose
+cached set was released recomputes it when it runs.
 """
 
 from __future__ import annotations
 
+import threading
+from collections import deque
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a key set that may be shipped to every task (ids are 8 to 16 bytes).
 BROADCAST_ROWS = 2_000_000
+# Cached frames held at once by the registry below.
+MAX_CACHED = 8
+
+_cached: deque[DataFrame] = deque()
+_cached_lock = threading.Lock()
+
+
+def cached(df: DataFrame) -> DataFrame:
+    """df cached (memory, then disk) and registered; the oldest registered cache is
+    released once more than MAX_CACHED are held."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    with _cached_lock:
+        _cached.append(kept)
+        old = [_cached.popleft() for _ in range(max(0, len(_cached) - MAX_CACHED))]
+    for frame in old:
+        frame.unpersist()
+    return kept
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -34,7 +58,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Return (frame, broadcast?) with a broadcast hint when df has at most max_rows rows."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = cached(df)
     n = kept.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(kept), True

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from rollcall.operators import aggregates, joins, nested, search
 from rollcall.operators.filters import filter_contains_ci, filter_optional, filter_period
 from rollcall.operators.graph import namesake_groups
 from rollcall.operators.marks import present_pairs
-from rollcall.operators.sizing import broadcast_if_small
+from rollcall.operators.sizing import broadcast_if_small, cached
 from rollcall.schemas import (
     DEFAULT_END,
     DEFAULT_K,
@@ -120,7 +119,7 @@ def _rank_bottom_k(counts: DataFrame, t, k: int) -> DataFrame:
     )
     # At most k rows, cached so that the id broadcast and the join below share
     # one computation of the ranking.
-    ranked = aggregates.bottom_k(scored, "_share", "student_id", k).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = cached(aggregates.bottom_k(scored, "_share", "student_id", k))
     # At most k ids: a broadcast bounded by the ranking size.
     prof = _profiles(t, ranked.select("student_id")).withColumn("_found", F.lit(True))
     out = ranked.join(prof, "student_id", "left")

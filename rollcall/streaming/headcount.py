@@ -18,9 +18,9 @@ restart, since moving a student to another salt would count it twice. In each mi
 every group that received marks merges them into its state (pandas, one
 call per group, not per mark) and emits its present count; a group's count
 is replaced by its latest emission, and a session's count is the sum over
-its groups. State is checkpointed, and each batch's emissions go to a folder
-named after the batch id, so a restart or a replayed batch neither loses nor
-double counts.
+its groups. State is checkpointed, and each batch's emissions, tagged with
+the batch id, go to a new folder written once per batch id, so a restart or a
+replayed batch neither loses nor double counts.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollcall.operators.marks import mark_order
+from rollcall.streaming.marks import finished_folders, write_once
 
 # Largest number of students one (session, salt) state may hold.
 MAX_GROUP_STUDENTS = 100_000
@@ -111,7 +112,7 @@ def start_headcount_stream(
     updates = headcount_updates(marks, students, groups, schedule, salts)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        write_once(batch.withColumn("batch", F.lit(int(batch_id))), table_path, "batch", batch_id)
 
     w = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -120,12 +121,10 @@ def start_headcount_stream(
 
 def read_headcount(spark: SparkSession, table_path: str) -> DataFrame:
     """schedule_id, n: the current count of every session with at least one present student."""
-    from rollcall.streaming.marks import finished_ids
-
-    folders = [f"{table_path}/batch={b}" for b in finished_ids(spark, table_path, "batch")]
+    folders = list(finished_folders(spark, table_path, "batch").values())
     if not folders:
         return spark.createDataFrame([], "schedule_id bigint, n bigint")
-    raw = spark.read.schema(OUTPUT_SCHEMA + ", batch int").option("basePath", table_path).parquet(*folders)
+    raw = spark.read.schema(OUTPUT_SCHEMA + ", batch int").parquet(*folders)
     latest = raw.groupBy("schedule_id", "salt").agg(F.max_by("n", "batch").alias("n"))
     return (
         latest.groupBy("schedule_id")

@@ -3,10 +3,11 @@
 Marks arrive late, repeated and in any order. The stream keeps, in Spark's
 checkpointed state store, the smallest mark key per pair (recorded_at, then
 presence true, false, null, then date); each micro-batch writes the pairs
-whose key changed to a folder named after the batch id. A replayed batch
-rewrites the same folder, so a restart neither loses nor double counts. The
-table is the per-pair minimum over all batch folders, which equals the batch
-load over every mark seen so far.
+whose key changed to a new folder ``batch=<batch id>.<attempt>``. Nothing is
+overwritten: a replay of a batch that already has a finished folder writes
+nothing, and readers take one finished folder per batch id, so a restart
+neither loses nor double counts. The table is the per-pair minimum over the
+batch folders, which equals the batch load over every mark seen so far.
 
 No mark is dropped for lateness: a re-mark months later must still lose to
 the pair's first mark, so the state holds every pair ever seen and has no
@@ -14,7 +15,7 @@ watermark. Marks naming an unknown student or session go to a quarantine
 folder, written the same way by a second, stateless query over the source.
 
 Batch folders accumulate, one per micro-batch. ``compact_mark_table`` folds
-every finished folder into one ``compacted=<last batch id>`` folder; readers
+every finished folder into one ``compacted=<last batch id>.<attempt>`` folder; readers
 take the newest finished compaction and only the batch folders after it.
 Because the table is a per-pair minimum, overlaps and replays never change
 it, and nothing has to be deleted for a compaction to take effect.
@@ -71,7 +72,7 @@ def start_marks_stream(
     updates = earliest_mark_updates(marks, students, schedule)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        write_once(batch, table_path, "batch", batch_id)
 
     w = (
         updates.writeStream.outputMode("update")
@@ -94,7 +95,7 @@ def start_quarantine_stream(
     bad = unknown_marks(marks, students, schedule)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        write_once(batch, quarantine_path, "batch", batch_id)
 
     w = bad.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -131,32 +132,50 @@ def run_marks_stream(
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Quarantined marks: the attendance columns and the reason."""
     schema = T.StructType([*TABLES["attendances"].fields, T.StructField("reason", T.StringType(), True)])
-    return spark.read.schema(schema).parquet(quarantine_path).select(*schema.names)
+    folders = [f for _, f in sorted(finished_folders(spark, quarantine_path, "batch").items())]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 _KEY_SCHEMA = "student_id bigint, schedule_id bigint, k decimal(38,0)"
 
 
-def finished_ids(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
-    """Ids of the ``<prefix>=<id>`` folders under table_path whose write has finished."""
+def finished_folders(spark: SparkSession, table_path: str, prefix: str) -> dict[int, str]:
+    """Per id, one finished folder ``<prefix>=<id>.<attempt>`` under table_path (first by name).
+
+    A folder is finished once its write committed (``_SUCCESS``); folders of
+    attempts that stopped part-way are ignored and never removed.
+    """
     from rollcall.sources import storage
 
-    ids = []
+    found: dict[int, str] = {}
     for name in storage.list_names(spark, table_path):
         head, _, tail = name.partition("=")
-        if head == prefix and tail.isdigit() and storage.exists(spark, f"{table_path}/{name}/_SUCCESS"):
-            ids.append(int(tail))
-    return sorted(ids)
+        ident = tail.partition(".")[0]
+        if head == prefix and ident.isdigit() and storage.exists(spark, f"{table_path}/{name}/_SUCCESS"):
+            found.setdefault(int(ident), f"{table_path}/{name}")
+    return found
+
+
+def write_once(rows: DataFrame, table_path: str, prefix: str, ident: int) -> None:
+    """Write rows as a new folder ``<prefix>=<ident>.<attempt>`` unless a finished one exists.
+
+    Used for micro-batch output, whose replay after a restart carries the same rows.
+    """
+    import uuid
+
+    if ident in finished_folders(rows.sparkSession, table_path, prefix):
+        return
+    rows.write.mode("errorifexists").parquet(f"{table_path}/{prefix}={ident}.{uuid.uuid4().hex[:12]}")
 
 
 def _current_folders(spark: SparkSession, table_path: str) -> tuple[int | None, list[str]]:
     """(id of the newest finished compaction or None, folders that make up the table now)."""
-    compacted = finished_ids(spark, table_path, "compacted")
-    upto = compacted[-1] if compacted else None
-    folders = [f"{table_path}/compacted={upto}"] if upto is not None else []
-    folders += [
-        f"{table_path}/batch={b}" for b in finished_ids(spark, table_path, "batch") if upto is None or b > upto
-    ]
+    compacted = finished_folders(spark, table_path, "compacted")
+    upto = max(compacted) if compacted else None
+    folders = [compacted[upto]] if upto is not None else []
+    folders += [f for b, f in sorted(finished_folders(spark, table_path, "batch").items()) if upto is None or b > upto]
     return upto, folders
 
 
@@ -174,11 +193,11 @@ def compact_mark_table(spark: SparkSession, table_path: str) -> int | None:
     and None while the table has no finished folder.
     """
     upto, folders = _current_folders(spark, table_path)
-    batches = finished_ids(spark, table_path, "batch")
-    last = batches[-1] if batches else None
+    batches = finished_folders(spark, table_path, "batch")
+    last = max(batches) if batches else None
     if last is None or (upto is not None and upto >= last):
         return upto
-    _min_keys(spark, folders).write.mode("overwrite").parquet(f"{table_path}/compacted={last}")
+    write_once(_min_keys(spark, folders), table_path, "compacted", last)
     return last
 
 

@@ -85,3 +85,18 @@ def test_salt_count_is_fixed_by_the_first_start(spark):
     assert first == 1
     assert headcount.fixed_salts(spark, table, t.students, 8) == first
     assert headcount.salts_for(t.students, max_group_students=4) == 3
+
+
+def test_batch_output_is_written_once_and_partial_attempts_are_ignored(spark):
+    table = f"{storage.job_folder(spark, 'test-write-once')}/table"
+    # A stopped attempt: data files but no _SUCCESS marker.
+    spark.createDataFrame([(9,)], "x long").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{table}/batch=0.stopped")
+    assert stream.finished_folders(spark, table, "batch") == {}
+    stream.write_once(spark.createDataFrame([(1,)], "x long"), table, "batch", 0)
+    stream.write_once(spark.createDataFrame([(2,)], "x long"), table, "batch", 0)
+    done = stream.finished_folders(spark, table, "batch")
+    assert list(done) == [0]
+    assert [r.x for r in spark.read.parquet(done[0]).collect()] == [1]
+    assert storage.exists(spark, f"{table}/batch=0.stopped")
