@@ -179,7 +179,9 @@ def low_attendance_recorded(
     sel_classes = in_period.select("class_id").distinct()
     sessions, small = broadcast_if_small(joins.sessions_for_classes(t.schedule, sel_classes))
     counts = aggregates.attendance_counts_recorded(sessions, t.students, t.attendances, small)
-    total = sel_classes.agg(F.count("*").cast("bigint").alias("total_lectures"))
+    # Every selected class has a session in the period, so the classes of the
+    # (cached) session set are exactly the selected ones: no second search.
+    total = sessions.agg(F.count_distinct("class_id").cast("bigint").alias("total_lectures"))
     ranked = _rank_bottom_k(counts, t, k)
     return ranked.orderBy("rank").select(
         *REPORT_COLUMNS[:-1], total.select("total_lectures").scalar().alias("total_lectures")
