@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import TOKEN_PATTERN, term_tokens, tokens
+from rollcall.operators.sizing import cached
 
 K1 = 1.2
 B = 0.75
@@ -92,15 +93,18 @@ def term_frequencies(materials: DataFrame, words: list[str]) -> DataFrame:
 def bm25_scores(materials: DataFrame, term: str, k1: float = K1, b: float = B) -> DataFrame:
     """material_id, class_id, score for every material that matches the term.
 
-    Two passes over the texts: one computes the corpus statistics (N, avgdl
-    and each word's document frequency) as a single scalar subquery returning
-    a struct, the other scores the candidates. No shuffle.
+    The texts are tokenised once into one row of counts per material, which
+    is cached; the corpus statistics (N, avgdl and each word's document
+    frequency) are one scalar subquery over it, and the scoring reads it
+    again. No shuffle.
     """
     words = term_token_list(materials.sparkSession, term)
     if not words:
         return materials.limit(0).select("material_id", "class_id", F.lit(0.0).alias("score"))
-    tf = term_frequencies(materials, words)
-    # All statistics in one struct: one scalar subquery, so one pass over the texts.
+    # One row of counts per material (never the text), cached so that the
+    # statistics and the scoring read the texts once between them.
+    tf = cached(term_frequencies(materials, words))
+    # All statistics in one struct: one scalar subquery.
     stats = tf.agg(
         F.struct(
             F.count("*").alias("n"),

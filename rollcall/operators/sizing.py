@@ -1,4 +1,4 @@
-"""Size-checked broadcasts, bounded caching and lineage cuts.
+"""Size-checked broadcasts, cached sets and lineage cuts.
 
 A side is broadcast only after its row count has been checked against a
 limit; beyond the limit the planner's shuffle join is kept. The checked frame
@@ -7,16 +7,16 @@ the cache is kept, so the count and the later broadcast share one
 computation; a lost block is recomputed from lineage. A frame over the limit
 is released at once and returned lazy.
 
-Caches made here are held in a small registry: once more than
-``MAX_CACHED`` are held, the oldest is released. A long-lived session thus
-holds a bounded amount, whatever number of reports it runs; a report whose
-cached set was released recomputes it when it runs.
+Caches made here are registered; ``release_cached`` releases them all,
+newest first (a cache built on another is released before it, so nothing is
+re-planned). A long-lived session calls it between batches of reports;
+releasing them one by one as new ones arrive was measured to make every
+later report re-plan the caches built on the released one.
 """
 
 from __future__ import annotations
 
 import threading
-from collections import deque
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -24,25 +24,29 @@ from pyspark.sql import functions as F
 
 # Rows of a key set that may be shipped to every task (ids are 8 to 16 bytes).
 BROADCAST_ROWS = 2_000_000
-# Cached frames held at once by the registry below.
-MAX_CACHED = 8
 
-_cached: deque[DataFrame] = deque()
+_cached: list[DataFrame] = []
 _cached_lock = threading.Lock()
 
 
 def cached(df: DataFrame) -> DataFrame:
-    """df cached (memory, then disk) and registered; the oldest registered cache is
-    released once more than MAX_CACHED are held."""
+    """df cached (memory, then disk) and registered for ``release_cached``."""
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     with _cached_lock:
         _cached.append(kept)
-        old = [_cached.popleft() for _ in range(max(0, len(_cached) - MAX_CACHED))]
-    for frame in old:
-        frame.unpersist()
     return kept
 
 
+def release_cached() -> int:
+    """Release every cache made by ``cached``, newest first; returns how many."""
+    with _cached_lock:
+        frames = _cached[::-1]
+        _cached.clear()
+    for frame in frames:
+        frame.unpersist()
+    return len(frames)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """df written to the checkpoint folder and read back from there, computed once.
 
