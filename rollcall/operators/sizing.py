@@ -43,7 +43,7 @@ def release_cached() -> int:
         frames = _cached[::-1]
         _cached.clear()
     for frame in frames:
-        frame.unpersist()
+        frame.unpersist(blocking=True)
     return len(frames)
 
 
