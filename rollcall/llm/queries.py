@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import mixing, packing, repetition, secrets, toxicity, warc
+from rollcall.llm import mixing, near_duplicates, packing, repetition, secrets, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def archive_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token piece of every document lies in the packed training sequences."""
     return packing.packed_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and which document of it is kept."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
