@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import mixing, near_duplicates, packing, repetition, secrets, toxicity, warc
+from rollcall.llm import language_model, mixing, near_duplicates, packing, repetition, secrets, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and which document of it is kept."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under word statistics of the documents outside the held-out fold."""
+    held_out = _in_fold(7, 2)
+    documents = _table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    scored = language_model.score_texts(documents, language_model.fit(documents.where("training")))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
