@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import language_model, mixing, near_duplicates, packing, repetition, secrets, toxicity, warc
+from rollcall.llm import language_model, mixing, near_duplicates, neighbours, packing, repetition, secrets, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training"))
     scored = language_model.score_texts(documents, language_model.fit(documents.where("training")))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding, searched among all."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
