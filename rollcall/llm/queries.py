@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import language_model, mixing, near_duplicates, neighbours, packing, repetition, secrets, toxicity, warc
+from rollcall.llm import language_model, mixing, near_duplicates, neighbours, packing, repeats, repetition, secrets, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,11 +34,16 @@ def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
     return repetition.repetition_rules(_table(spark, folder, "documents"))
 
 
+def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.Model:
+    """The model learned from ``documents`` and the labels outside the held-out fold."""
+    return toxicity.fit(documents, _table(spark, folder, "labels").where(~_in_fold(4, 2)))
+
+
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold."""
-    documents, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _in_fold(4, 2)
-    model = toxicity.fit(documents, _table(spark, folder, "labels").where(~held_out))
-    return toxicity.toxicity_scores(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.toxicity_scores(documents, toxicity_model(spark, documents, folder))
+    return scored.select("doc_id", _in_fold(4, 2).alias("held_out"), "score", "predicted")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +92,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth embedding, searched among all."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats text found elsewhere, and a checksum of what is left."""
+    cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
