@@ -65,7 +65,7 @@ def _rank(document_id: Column, size: Column, share: Column, mean: Column, seed:
     Short documents have higher inclusion odds: they fill a target more exactly.
     """
     draw = (F.pmod(F.xxhash64(document_id, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    inclusion = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), share * F.greatest(F.lit(0.5), F.least(F.lit(2.0), mean / size))))
+    inclusion = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), share * F.greatest(F.lit(0.5), F.least(F.lit(2.0), mean / F.greatest(size, F.lit(1))))))
     ratio = (draw / (1 - draw)) / (inclusion / (1 - inclusion))
     return ratio / (1 + ratio)
 
@@ -84,14 +84,14 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
         source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")).select("source", "source_size"))
         .join(sized.groupBy(F.col("source").alias("s")).agg(F.greatest(F.lit(1.0), F.avg("size")).alias("mean")), F.col("source").eqNullSafe(F.col("s")))
         .drop("s")
-        .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int"))
+        .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.try_divide("target", "source_size"))).otherwise(0).cast("int"))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     )
     facts = sources.withColumnRenamed("source", "s")
     ranked = (
         sized.join(facts, F.col("source").eqNullSafe(F.col("s")))
         .where("rest > 0 and size > 0")
-        .select("source", "size", "rest", _rank(F.col("doc_id"), F.col("size"), F.col("rest") / F.col("source_size"), F.col("mean"), seed).alias("rank"))
+        .select("source", "size", "rest", _rank(F.col("doc_id"), F.col("size"), F.col("rest") / F.greatest("source_size", F.lit(1)), F.col("mean"), seed).alias("rank"))
         .withColumn("bucket", F.floor(F.col("rank") * BUCKETS))
     )
     running = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -113,7 +113,7 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     )
     kept = documents.drop(*added)
     marked = kept.withColumn("size", word_count(F.col("text"))).join(plan.withColumnRenamed("s", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    extra = _rank(F.col("doc_id"), F.col("size"), F.col("rest") / F.col("source_size"), F.col("mean"), seed) <= F.col("cut")
+    extra = _rank(F.col("doc_id"), F.col("size"), F.col("rest") / F.greatest("source_size", F.lit(1)), F.col("mean"), seed) <= F.col("cut")
     return marked.select(
         *[kept[c] for c in kept.columns],
         "size",
