@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -111,93 +110,119 @@ def repeat_extents(before: list[bytes], after: list[bytes], length: int = LENGTH
     return list(zip(left, right))
 
 
-def _marked(documents: DataFrame, filter_bytes: int, length: int) -> np.ndarray:
-    """A bit for each slot that the anchors of at least two pieces fall into; of a fixed size, whatever the corpus."""
-    parts = 256
-    slots = 8 * filter_bytes // parts
+def _contents(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each piece's text."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(text[s:e]) for s, e in zip(starts.tolist(), ends.tolist())), np.uint64, len(starts))
+
+
+def _marked(texts: DataFrame, filter_bytes: int, length: int) -> np.ndarray:
+    """Two bits for each slot that anchors fall into: it has several pieces; they differ.
+
+    The table of slots has a fixed size. Anchors that share a slot by chance
+    only cause comparisons that find nothing.
+    """
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 << max(8, (4 * tasks - 1).bit_length())
+    slots = 4 * filter_bytes // parts
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = [pieces(t or b"", length)[0] for t in utf8(batch.column("text"))]
-            hashes = np.sort(np.concatenate(found)) if found else np.empty(0, np.uint64)
-            cuts = np.append(np.searchsorted(hashes, np.arange(parts, dtype=np.uint64) << np.uint64(56)), len(hashes))
-            rows = [(p, (hashes[a:b] % np.uint64(slots)).astype(np.uint32).tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["part", "slots"])
-
-    def twice(table: pa.Table) -> pa.Table:
-        once, more = np.zeros(slots, bool), np.zeros(slots, bool)
-        for row in table.column("slots").to_pylist():
-            found, times = np.unique(np.frombuffer(row, np.uint32), return_counts=True)
-            more[found] |= once[found] | (times > 1)
-            once[found] = True
-        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(more, bitorder="little").tobytes()], pa.binary())})
-
-    bits = np.zeros((parts, slots // 8), np.uint8)
-    for row in documents.mapInArrow(seen, "part int, slots binary").groupBy("part").applyInArrow(twice, "part int, bits binary").collect():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+            found = [(np.empty(0, np.uint64),) * 2]
+            for text in utf8(batch.column("text")):
+                hashes, _, starts, ends = pieces(text or b"", length)
+                found.append((hashes, _contents(text or b"", starts, ends)))
+            hashes, contents = (np.concatenate(c) for c in zip(*found))
+            order = np.argsort(hashes)
+            hashes, contents = hashes[order], contents[order].astype(np.uint32)
+            cuts = np.append(np.searchsorted(hashes, np.arange(parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())), len(hashes))
+            pairs = np.column_stack([contents, (hashes % np.uint64(slots)).astype(np.uint32)])
+            rows = [(p, pairs[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["part", "pairs"])
+
+    def judged(table: pa.Table) -> pa.Table:
+        pairs, times = np.unique(np.frombuffer(b"".join(table.column("pairs").to_pylist()), "<u8"), return_counts=True)
+        slot = (pairs >> np.uint64(32)).astype(np.int64)
+        bits = np.stack([np.bincount(slot, times, slots) > 1, np.bincount(slot, minlength=slots) > 1])
+        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    bits = np.zeros((parts, 2, slots // 8), np.uint8)
+    for row in texts.mapInArrow(seen, "part int, pairs binary").groupBy("part").applyInArrow(judged, "part int, bits binary").collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8).reshape(2, -1)
     return bits
 
 
-def _is_marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes % np.uint64(8 * bits.shape[1])).astype(np.int64)
-    return (bits[(hashes >> np.uint64(56)).astype(np.int64), slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+def _marks(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes % np.uint64(8 * bits.shape[2])).astype(np.int64)
+    part = (hashes >> np.uint64(65 - len(bits).bit_length())).astype(np.int64)
+    return (bits[part, :, slot >> 3] >> (slot & 7).astype(np.uint8)[:, None] & 1).astype(bool).T
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """(print, spans): for each distinct text with repeats, the byte ranges [start, end) that repeated strings cover.
 
     ``print`` is the 128-bit xxh3 digest of the text's bytes. Documents with
-    equal texts have equal spans.
+    equal texts have equal spans. Where all pieces of an anchor are alike,
+    they are repeats as they are; only the others' texts are compared.
     """
     texts = documents.select(F.col("text").cast("string").alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast(_marked(texts, filter_bytes, length))
 
-    def cut(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
-        """Pieces with an anchor that may repeat; with their text, or with the print of the document's."""
-        for batch in slices(batches, "text", 2 << 20):
-            rows = []
+    def to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            rows: dict[tuple[int, int], list] = {}
             for text in utf8(batch.column("text")):
                 hashes, anchors, starts, ends = pieces(text or b"", length)
-                keep = _is_marked(shared.value, hashes)
-                name = None if whole else xxhash.xxh3_128_digest(text or b"")
-                for h, a, s, e in zip(*(x[keep].tolist() for x in (hashes.view(np.int64), anchors, starts, ends))):
-                    content = text[s:e]
-                    rows.append((h, xxhash.xxh3_64_intdigest(content) - (1 << 63), a - s, content if whole else None, name, s))
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64())
-            columns = zip(*rows) if rows else [()] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "content", "at", "bytes", "print", "start"])
+                keep = _marks(shared.value, hashes)[1]
+                contents = _contents(text or b"", starts[keep], ends[keep]).view(np.int64)
+                for h, c, a, s, e in zip(*(x.tolist() for x in (hashes[keep].view(np.int64), contents, anchors[keep], starts[keep], ends[keep]))):
+                    rows.setdefault((h, c), [a - s, text[s:e], 0])[2] += 1
+            anchors, contents = zip(*rows) if rows else ((), ())
+            columns = zip(*rows.values()) if rows else [()] * 3
+            kinds = (pa.int32(), pa.binary(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchors, pa.int64()), pa.array(contents, pa.int64()), *[pa.array(c, k) for c, k in zip(columns, kinds)]], ["anchor", "content", "at", "bytes", "times"]
+            )
 
-    schema = "anchor long, content long, at int, bytes binary, print binary, start long"
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ranges that are repeats for certain, without an anchor, and places of the pieces that are compared."""
+        for batch in slices(batches, "text"):
+            rows = []
+            for text in set(utf8(batch.column("text"))) - {None}:
+                hashes, _, starts, ends = pieces(text, length)
+                several, differ = _marks(shared.value, hashes)
+                name, alike = xxhash.xxh3_128_digest(text), several & ~differ
+                run = np.flatnonzero(alike & ~np.r_[False, alike[:-1]]), np.flatnonzero(alike & ~np.r_[alike[1:], False])
+                rows += [(name, s, e, None, None) for s, e in zip(starts[run[0]].tolist(), ends[run[1]].tolist())]
+                contents = _contents(text, starts[differ], ends[differ]).view(np.int64)
+                rows += [(name, s, e, h, c) for s, e, h, c in zip(starts[differ].tolist(), ends[differ].tolist(), hashes[differ].view(np.int64).tolist(), contents.tolist())]
+            columns, kinds = zip(*rows) if rows else [()] * 5, (pa.binary(), *[pa.int64()] * 4)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["print", "start", "end", "anchor", "content"])
 
     def compared(table: pa.Table) -> pa.Table:
-        table = table.sort_by("anchor")
-        anchors, at, texts, times = (table.column(c).to_pylist() for c in ("anchor", "at", "bytes", "times"))
-        edges = np.flatnonzero(np.r_[True, np.diff(np.array(anchors)) != 0, True]).tolist()
-        low, high = [], []
-        for a, b in zip(edges, edges[1:]):
-            reach = [(0, 0)]
-            if b - a > 1:
-                reach = repeat_extents([texts[i][: at[i]][::-1] for i in range(a, b)], [texts[i][at[i] :] for i in range(a, b)], length)
-            for i, (left, right) in zip(range(a, b), reach):
-                whole = times[i] > 1
-                low.append(0 if whole else at[i] - left)
-                high.append(len(texts[i]) if whole else at[i] + right)
-        found = table.select(["anchor", "content"]).append_column("low", pa.array(low, pa.int32())).append_column("high", pa.array(high, pa.int32()))
-        return found.filter(pa.array([h > l for l, h in zip(low, high)], pa.bool_()))
-
-    tasks = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = (
-        texts.mapInArrow(partial(cut, whole=True), schema).groupBy("anchor", "content")
-        .agg(F.first("at").alias("at"), F.first("bytes").alias("bytes"), F.count("*").alias("times"))
-    )
-    repeats = RunTables("repeats").write(
-        distinct.withColumn("part", F.pmod("anchor", F.lit(tasks))).groupBy("part").applyInArrow(compared, "anchor long, content long, low int, high int")
+        pieces_of: dict[int, dict[int, list]] = {}
+        for batch in table.select(["anchor", "content", "at", "bytes", "times"]).to_batches():
+            for anchor, content, at, text, times in zip(*(c.to_pylist() for c in batch.columns)):
+                pieces_of.setdefault(anchor, {}).setdefault(content, [at, text, 0])[2] += times
+        rows = []
+        for anchor, found in pieces_of.items():
+            reach = repeat_extents([t[:at][::-1] for at, t, _ in found.values()], [t[at:] for at, t, _ in found.values()], length)
+            for (content, (at, text, times)), (left, right) in zip(found.items(), reach):
+                if times > 1:
+                    rows.append((anchor, content, 0, len(text)))
+                elif right:
+                    rows.append((anchor, content, at - left, at + right))
+        return pa.table([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)], ["anchor", "content", "low", "high"])
+
+    tables, tasks = RunTables("repeats"), 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeats = tables.write(
+        texts.mapInArrow(to_compare, "anchor long, content long, at int, bytes binary, times long")
+        .withColumn("part", F.pmod("anchor", F.lit(tasks))).groupBy("part").applyInArrow(compared, "anchor long, content long, low long, high long")
     )
-    places = texts.mapInArrow(partial(cut, whole=False), schema).select("print", "start", "anchor", "content").distinct()
-    return (
-        places.join(repeats, ["anchor", "content"])
-        .groupBy("print").agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))).alias("spans"))
+    places = tables.write(texts.mapInArrow(placed, "print binary, start long, end long, anchor long, content long"))
+    found = places.where("anchor is null").select("print", "start", "end").union(
+        places.join(repeats, ["anchor", "content"]).select("print", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
     )
+    return found.groupBy("print").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeats(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
