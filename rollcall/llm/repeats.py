@@ -73,7 +73,7 @@ def pieces(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, n
     anchor = _leftmost_least(hashes, length - size + 1)
     first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
     last = np.append(first[1:], len(anchor)) - 1
-    return hashes[anchor[first]], anchor[first], first, last + length
+    return mixed(hashes[anchor[first]]), anchor[first], first, last + length  # mixed anew: smallest hashes are all small
 
 
 def _common(a: bytes, b: bytes) -> int:
