@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.tables import RunTables, slices, utf8
+from rollcall.llm.tables import RunTables, bounded_sample, slices, utf8
 from rollcall.llm.words import mixed, ngram_hashes, word_hashes
 
 FILTER_BYTES = 32 << 20
@@ -190,7 +190,7 @@ def fit(training: DataFrame, filter_bytes: int = FILTER_BYTES, max_tuning: int =
         model.bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
         model.all_tokens += row["all_tokens"]
         model.all_words += row["all_words"]
-    sample = training.select("text").orderBy(F.xxhash64("text")).limit(max_tuning).collect()
+    sample = bounded_sample(training.select("text"), max_tuning, "text").collect()
     if sample:
         model.weights = _weights(model, np.concatenate([tokens((r["text"] or "").encode()) for r in sample]))
     return model

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.automata import Automaton, infer
-from rollcall.llm.tables import slices, utf8
+from rollcall.llm.tables import RunTables, bounded_sample, slices, utf8
 
 # Kind, pattern, group whose length counts, and least length.
 KINDS = (
@@ -77,8 +77,8 @@ def learn_formats(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> For
             found = {(s[3], s[4][:256]) for t in utf8(batch.column("text")) if t for s in known_spans(t.decode("utf-8", "replace"))}
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()), pa.array([v for _, v in found], pa.string())], ["kind", "value"])
 
-    found = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "kind string, value string")
-    rows = found.distinct().orderBy(F.xxhash64("kind", "value"), "kind", "value").limit(max_examples).collect()
+    found = RunTables("secrets").write(documents.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "kind string, value string"))
+    rows = bounded_sample(found, max_examples, "kind", "value").collect()
     automata = {}
     for kind in sorted({r["kind"] for r in rows}):
         values = [r["value"] for r in rows if r["kind"] == kind]

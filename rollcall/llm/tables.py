@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollcall.sources.storage import _fs, job_folder
 
@@ -38,6 +39,17 @@ class RunTables:
             fs.delete(p, True)
 
 
+def bounded_sample(df: DataFrame, most: int, *keys: str) -> DataFrame:
+    """At most ``most`` rows with different keys, chosen by the keys' hashes; the same ones on every run.
+
+    All but a small surplus is filtered out before rows are gathered, whatever the size of ``df``.
+    """
+    share = 1.2 * most / max(df.count(), 1)
+    draw = F.pmod(F.xxhash64(*keys), F.lit(1 << 40)) / float(1 << 40)
+    some = df if share >= 1 else df.where(draw < share)
+    return some.dropDuplicates(list(keys)).orderBy(F.xxhash64(*keys), *keys).limit(most)
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The column's texts as UTF-8 bytes, nulls as None."""
     return pc.cast(column, pa.binary()).to_pylist()

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.tables import slices, utf8
+from rollcall.llm.tables import bounded_sample, slices, utf8
 
 MAX_LABELLED = 20_000
 MAX_PATTERNS = 5_000
@@ -106,8 +106,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     Rows with a null id or label teach nothing. Without any toxic text, or
     any clean one, every text gets the same low score.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
+    sample = bounded_sample(known, max_labelled, "doc_id")
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
