@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.llm.tables import RunTables
 from rollcall.sources.storage import job_folder
 
 ARCHIVE_BYTES = 32 << 20
@@ -40,7 +41,8 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
     )
     known = known.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).withColumn("size", F.octet_length("html").cast("long"))
-    shared = (
+    # Stored first, so that a short list is known to be short and the pages need not move to meet it.
+    shared = RunTables("warc").write(
         known.where((F.col("size") >= LEAST_SHARED) & F.col("page_id").isNotNull())
         .groupBy("digest").agg(F.min("page_id").alias("first"), F.min_by("url", "page_id").alias("first_url"), F.count("*").alias("n"))
         .where("n > 1").drop("n")
