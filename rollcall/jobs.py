@@ -309,11 +309,9 @@ def write_graph(t, folder: str) -> DataFrame:
 
 def attendance_counts_planned(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    from rollcall.operators.sizing import broadcast_if_small
-
-    selected, small = broadcast_if_small(reports.matching_sessions_in_period(t))
+    selected = reports.matching_sessions_in_period(t)
     return aggregates.attendance_counts_planned(
-        selected, t.students, t.study_groups, t.classes, t.courses, t.attendances, small
+        selected, t.students, t.study_groups, t.classes, t.courses, t.attendances
     )
 
 

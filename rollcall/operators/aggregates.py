@@ -21,21 +21,14 @@ def _present_expected(
     sessions_spec: DataFrame,
     student_spec: DataFrame,
     extra: list[str],
-    small: bool = False,
 ) -> DataFrame:
     """Present pairs on the given sessions where the student is expected.
 
     ``sessions_spec`` has schedule_id, spec_id and ``extra`` columns;
-    ``student_spec`` has student_id, spec_id. When the session set is small
-    (``small``, already size-checked by the caller) marks are first cut to it
-    with a broadcast semi-join. Otherwise marks are reduced per pair first, so
+    ``student_spec`` has student_id, spec_id. Marks are reduced per pair first, so
     the pair shuffle spreads a crowded session over many tasks, and the
     session join comes after it.
     """
-    if small:
-        attendances = attendances.join(
-            F.broadcast(sessions_spec.select("schedule_id")), "schedule_id", "left_semi"
-        )
     return (
         present_pairs(attendances)
         .join(sessions_spec.select("schedule_id", "spec_id", *extra), "schedule_id")
@@ -50,18 +43,14 @@ def attendance_counts_planned(
     classes: DataFrame,
     courses: DataFrame,
     attendances: DataFrame,
-    small: bool = False,
 ) -> DataFrame:
-    """student_id, attended, total over the selected sessions each student is expected at.
-
-    ``small`` says the selection passed a size check and may be broadcast.
-    """
+    """student_id, attended, total over the selected sessions each student is expected at."""
     sel = joins.session_courses(selected, classes, courses).select("schedule_id", "spec_id")
     per_spec = sel.groupBy("spec_id").agg(F.count("*").alias("total"))
     sg = joins.student_groups(students, groups)
     total = sg.join(per_spec, "spec_id").select("student_id", "total")
     att = (
-        _present_expected(attendances, sel, sg, [], small)
+        _present_expected(attendances, sel, sg, [])
         .groupBy("student_id")
         .agg(F.count("*").alias("attended"))
     )
@@ -71,7 +60,7 @@ def attendance_counts_planned(
 
 
 def attendance_counts_recorded(
-    sessions: DataFrame, students: DataFrame, attendances: DataFrame, small: bool = False
+    sessions: DataFrame, students: DataFrame, attendances: DataFrame
 ) -> DataFrame:
     """student_id, attended, total over pairs with a mark on the given sessions.
 
@@ -79,12 +68,7 @@ def attendance_counts_recorded(
     a null presence counts in total only.
     """
     ids = sessions.select("schedule_id")
-    if small:
-        marks = earliest_marks(
-            attendances.join(F.broadcast(ids), "schedule_id", "left_semi")
-        )
-    else:
-        marks = earliest_marks(attendances).join(ids, "schedule_id")
+    marks = earliest_marks(attendances).join(ids, "schedule_id")
     marks = marks.join(students.select("student_id"), "student_id")
     return marks.groupBy("student_id").agg(
         F.count_if(F.col("presence")).alias("attended"), F.count("*").alias("total")

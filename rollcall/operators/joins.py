@@ -153,12 +153,10 @@ def attendance_sessions(attendances: DataFrame, schedule: DataFrame) -> DataFram
     """Marks of existing sessions with the session's class_id; repeated marks kept.
 
     Every raw mark is an output row, so a crowded session cannot be reduced
-    first: the session-to-class map is broadcast when it passes the size
-    check, and the marks are then not shuffled at all.
+    first. Adaptive execution broadcasts the session-to-class map while it is
+    small, and splits the crowded session's marks otherwise.
     """
-    from rollcall.operators.sizing import broadcast_if_small
-
-    sessions, _ = broadcast_if_small(schedule.select("schedule_id", "class_id"))
+    sessions = schedule.select("schedule_id", "class_id")
     return attendances.join(sessions, "schedule_id").select(
         "student_id", "schedule_id", "presence", "date", "recorded_at", "class_id"
     )

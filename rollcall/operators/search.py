@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import TOKEN_PATTERN, term_tokens, tokens
-from rollcall.operators.sizing import cached
 
 K1 = 1.2
 B = 0.75
@@ -101,9 +100,8 @@ def bm25_scores(materials: DataFrame, term: str, k1: float = K1, b: float = B) -
     words = term_token_list(materials.sparkSession, term)
     if not words:
         return materials.limit(0).select("material_id", "class_id", F.lit(0.0).alias("score"))
-    # One row of counts per material (never the text), cached so that the
-    # statistics and the scoring read the texts once between them.
-    tf = cached(term_frequencies(materials, words))
+    # One row of counts per material, never the text.
+    tf = term_frequencies(materials, words)
     # All statistics in one struct: one scalar subquery.
     stats = tf.agg(
         F.struct(

@@ -1,50 +1,9 @@
-"""Size-checked broadcasts, cached sets and lineage cuts.
-
-A side is broadcast only after its row count has been checked against a
-limit; beyond the limit the planner's shuffle join is kept. The checked frame
-is cached (memory, then disk) while it is counted. When it passed the check
-the cache is kept, so the count and the later broadcast share one
-computation; a lost block is recomputed from lineage. A frame over the limit
-is released at once and returned lazy.
-
-Caches made here are registered; ``release_cached`` releases them all,
-newest first (a cache built on another is released before it, so nothing is
-re-planned). A long-lived session calls it between batches of reports;
-releasing them one by one as new ones arrive was measured to make every
-later report re-plan the caches built on the released one.
-"""
+"""Cutting a plan's lineage."""
 
 from __future__ import annotations
 
-import threading
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows of a key set that may be shipped to every task (ids are 8 to 16 bytes).
-BROADCAST_ROWS = 2_000_000
-
-_cached: list[DataFrame] = []
-_cached_lock = threading.Lock()
-
-
-def cached(df: DataFrame) -> DataFrame:
-    """df cached (memory, then disk) and registered for ``release_cached``."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    with _cached_lock:
-        _cached.append(kept)
-    return kept
-
-
-def release_cached() -> int:
-    """Release every cache made by ``cached``, newest first; returns how many."""
-    with _cached_lock:
-        frames = _cached[::-1]
-        _cached.clear()
-    for frame in frames:
-        frame.unpersist(blocking=True)
-    return len(frames)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -58,13 +17,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return cached.checkpoint()
     finally:
         cached.unpersist()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Return (frame, broadcast?) with a broadcast hint when df has at most max_rows rows."""
-    kept = cached(df)
-    n = kept.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(kept), True
-    kept.unpersist()
-    return df, False

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import loads, search
-from rollcall.operators.sizing import broadcast_if_small, checkpointed
+from rollcall.operators.sizing import checkpointed
 from rollcall.schemas import TABLES
 from rollcall.sources import storage
 
@@ -63,16 +63,13 @@ def _missing(spark: SparkSession, folder: str, name: str, schema, rows: DataFram
     The batch's keys form one range at the top of the table, so the stored
     table is scanned for its key column inside the range's literal bounds:
     the filter reaches the Parquet scan and files of older loads are skipped.
-    The bounds come from one aggregate row; the kept keys are then matched
-    with a broadcast semi-join when their number passed the size check.
+    The bounds come from one aggregate row.
     """
     lo, hi = rows.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return rows.filter(F.lit(False))
-    ids, small = broadcast_if_small(rows.select(key))
     stored = _current(spark, folder, name, schema).select(key).filter(F.col(key).between(lo, hi))
-    held = stored.join(ids, key, "left_semi") if small else stored
-    return rows.join(held, key, "left_anti")
+    return rows.join(stored, key, "left_anti")
 
 
 def _append_if_any(df: DataFrame, path: str) -> None:

@@ -24,7 +24,6 @@ from rollcall.operators import aggregates, joins, nested, search
 from rollcall.operators.filters import filter_contains_ci, filter_optional, filter_period
 from rollcall.operators.graph import namesake_groups
 from rollcall.operators.marks import present_pairs
-from rollcall.operators.sizing import broadcast_if_small, cached
 from rollcall.schemas import (
     DEFAULT_END,
     DEFAULT_K,
@@ -117,9 +116,7 @@ def _rank_bottom_k(counts: DataFrame, t, k: int) -> DataFrame:
         share("attended", "total").alias("_share"),
         attendance_percent("attended", "total").alias("attendance_percent"),
     )
-    # At most k rows, cached so that the id broadcast and the join below share
-    # one computation of the ranking.
-    ranked = cached(aggregates.bottom_k(scored, "_share", "student_id", k))
+    ranked = aggregates.bottom_k(scored, "_share", "student_id", k)
     # At most k ids: a broadcast bounded by the ranking size.
     prof = _profiles(t, ranked.select("student_id")).withColumn("_found", F.lit(True))
     out = ranked.join(prof, "student_id", "left")
@@ -140,9 +137,9 @@ def low_attendance_ranking(
     k: int = DEFAULT_K, max_hits: int | None = REPORT_MAX_HITS,
 ) -> tuple[DataFrame, DataFrame]:
     """(ranked rows, one-row total_lectures) of the planned low-attendance ranking."""
-    selected, small = broadcast_if_small(matching_sessions_in_period(t, term, start, end, max_hits))
+    selected = matching_sessions_in_period(t, term, start, end, max_hits)
     counts = aggregates.attendance_counts_planned(
-        selected, t.students, t.study_groups, t.classes, t.courses, t.attendances, small
+        selected, t.students, t.study_groups, t.classes, t.courses, t.attendances
     )
     return _rank_bottom_k(counts, t, k), aggregates.selected_session_count(selected)
 
@@ -177,10 +174,10 @@ def low_attendance_recorded(
     """
     in_period = matching_sessions_in_period(t, term, start, end, max_hits)
     sel_classes = in_period.select("class_id").distinct()
-    sessions, small = broadcast_if_small(joins.sessions_for_classes(t.schedule, sel_classes))
-    counts = aggregates.attendance_counts_recorded(sessions, t.students, t.attendances, small)
+    sessions = joins.sessions_for_classes(t.schedule, sel_classes)
+    counts = aggregates.attendance_counts_recorded(sessions, t.students, t.attendances)
     # Every selected class has a session in the period, so the classes of the
-    # (cached) session set are exactly the selected ones: no second search.
+    # session set are exactly the selected ones.
     total = sessions.agg(F.count_distinct("class_id").cast("bigint").alias("total_lectures"))
     ranked = _rank_bottom_k(counts, t, k)
     return ranked.orderBy("rank").select(
@@ -256,14 +253,12 @@ def course_audience_actual(
 ) -> DataFrame:
     """Per matching class: distinct students of any group present at sessions sharing its title and date.
 
-    The marks are cut to the selected sessions before they are reduced per
-    pair, with a broadcast semi-join when the selection passed the size check.
+    Marks are reduced per pair before they meet the sessions.
     """
     classes = matching_course_classes(t, course_title, year, semester, requirements)
-    sessions, small = broadcast_if_small(_sessions_like(t, classes))
-    marks = t.attendances.join(sessions.select("schedule_id"), "schedule_id", "left_semi") if small else t.attendances
+    sessions = _sessions_like(t, classes)
     counts = aggregates.headcount_actual(
-        sessions, t.classes, t.courses, t.study_groups, t.students, marks
+        sessions, t.classes, t.courses, t.study_groups, t.students, t.attendances
     )
     return _audience(classes, counts, "student_count")
 
@@ -272,11 +267,8 @@ def course_audience_actual(
 
 
 def _restrict_marks(t, students: DataFrame) -> DataFrame:
-    """Marks of the given students, cut with a broadcast semi-join when they are few."""
-    ids, small = broadcast_if_small(students.select("student_id"))
-    if small:
-        return t.attendances.join(ids, "student_id", "left_semi")
-    return t.attendances
+    """Marks of the given students, so that only theirs are reduced."""
+    return t.attendances.join(students.select("student_id"), "student_id", "left_semi")
 
 
 def group_hours_report(

@@ -3,7 +3,6 @@ import tempfile
 
 import pytest
 
-from rollcall.operators.sizing import release_cached
 from rollcall.session import build_session
 
 
@@ -21,10 +20,3 @@ def spark():
 def data_dir():
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(autouse=True)
-def release_report_caches():
-    """Release the sets reports cache, as a long-lived session does between batches."""
-    yield
-    release_cached()
