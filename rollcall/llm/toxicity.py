@@ -64,6 +64,7 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.n
     all lexicons abstain. Voters that agree beyond what the class explains
     share their weight, so several copies of one opinion count about once.
     """
+    votes = votes[:, votes.any(axis=0)]  # voters without a pattern say nothing
     votes = np.column_stack([votes, ~votes.any(axis=1), labels > 0, labels <= 0]).astype(float)
     posterior = np.where(labels > 0, 0.95, 0.02)
     prior = np.clip((labels > 0).mean(), 1e-4, 1 - 1e-4)

@@ -96,7 +96,9 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", archive
         records.withColumn("length", length).drop("head", "body").withColumn("offset", offset)
     )
     places.write.parquet(f"{folder}/places")
-    files = spark.read.format("binaryFile").load(f"{folder}/archives").select("archive", F.col("path").alias("file"))
+    files = spark.read.format("binaryFile").load(f"{folder}/archives").select(
+        F.regexp_extract("path", r"/archive=(\d+)/", 1).cast("int").alias("archive"), F.col("path").alias("file")
+    )
     return spark.read.parquet(f"{folder}/places").join(files, "archive").drop("archive")
 
 
