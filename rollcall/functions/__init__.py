@@ -2,9 +2,7 @@
 
 from rollcall.functions.expressions import (
     attendance_percent,
-    date_offset,
     iso_date,
-    parse_iso_date,
     share,
     topic,
     uniform,
@@ -14,10 +12,8 @@ from rollcall.functions.text import contains_pattern, ilike_contains, term_token
 __all__ = [
     "attendance_percent",
     "contains_pattern",
-    "date_offset",
     "ilike_contains",
     "iso_date",
-    "parse_iso_date",
     "share",
     "term_tokens",
     "tokens",

@@ -30,16 +30,6 @@ def iso_date(d: Column | str) -> Column:
     return F.date_format(_c(d), "yyyy-MM-dd")
 
 
-def parse_iso_date(s: Column | str) -> Column:
-    return F.to_date(_c(s), "yyyy-MM-dd")
-
-
-def date_offset(d: Column | str, days: Column | str | int) -> Column:
-    """The date moved by ``days`` (negative moves back)."""
-    n = F.lit(days) if isinstance(days, int) else _c(days)
-    return F.date_add(_c(d), n.cast("int"))
-
-
 def topic(title: Column | str) -> Column:
     """The topic of a class title: the text before its first comma."""
     return F.substring_index(_c(title), ",", 1)

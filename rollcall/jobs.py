@@ -466,49 +466,38 @@ def load_attendance(attendances: DataFrame, students: DataFrame, schedule: DataF
 def _as_glob(path: str) -> str:
     """A glob naming the table's files, so a single-file table also reads as a stream source."""
     head, _, tail = path.rpartition("/")
-    return f"{head}/{tail[:-1]}[{tail[-1]}]*" if tail else path
+    return f"{head}/{tail[:-1]}[{tail[-1]}]" if tail else path
 
 
-def attendance_marks_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the marks stream over the stored marks to completion; return the maintained table.
-
-    Marks with an unknown student or session land in the run's quarantine
-    folder; the per-batch output is folded into one compacted folder before
-    it is read.
-    """
+def _streamed_marks(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """The mark table that the stream keeps, after every mark file now stored has gone through it."""
     from rollcall.sources import storage
     from rollcall.sources.tables import table_path
     from rollcall.streaming import marks as stream
 
     t = _t(spark, root)
-    folder = storage.job_folder(spark, "marks-stream")
-    source = _as_glob(table_path(root, "attendances"))
-    stream.run_marks_stream(spark, source, t.students, t.schedule, folder, files_per_trigger=1)
+    folder = storage.job_folder(spark, label)
+    stream.run_marks_stream(spark, _as_glob(table_path(root, "attendances")), t.students, t.schedule, folder)
     stream.compact_mark_table(spark, f"{folder}/table")
     return stream.read_mark_table(spark, f"{folder}/table")
 
 
-def headcount_actual_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the running-headcount stream over the stored marks to completion; return the counts."""
-    from rollcall.sources import storage
-    from rollcall.streaming import headcount
+def attendance_marks_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the marks stream over the stored marks to completion; return the maintained table.
 
-    t = _t(spark, root)
-    folder = storage.job_folder(spark, "headcount-stream")
-    marks_stream = stream_marks(spark, root)
-    q = headcount.start_headcount_stream(
-        marks_stream, t.students, t.study_groups, t.schedule, f"{folder}/table", f"{folder}/checkpoint"
-    )
-    q.awaitTermination()
-    return headcount.read_headcount(spark, f"{folder}/table")
+    Marks with an unknown student or session land in the run's quarantine
+    folder; the per-batch output is folded into one compacted folder before
+    it is read.
+    """
+    return _streamed_marks(spark, root, "marks-stream")
 
 
-def stream_marks(spark: SparkSession, root: str) -> DataFrame:
-    """The stored attendance marks read as a stream, one file per micro-batch."""
-    from rollcall.sources.tables import table_path
+def headcount_actual_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Present students per session, counted from the mark table that the marks stream maintains."""
     from rollcall.streaming import marks as stream
 
-    return stream.read_marks_stream(spark, _as_glob(table_path(root, "attendances")), files_per_trigger=1)
+    t = _t(spark, root)
+    return stream.present_headcount(_streamed_marks(spark, root, "headcount-stream"), t.students, t.study_groups)
 
 
 def key_value_export(spark: SparkSession, root: str) -> DataFrame:

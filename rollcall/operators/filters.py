@@ -1,10 +1,8 @@
-"""Row filters and projections: key lookups, lists, periods, text containment, calendar,
-tags, presence, and renaming projections."""
+"""Row filters: periods, text containment, calendar and rows added since a load."""
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +10,6 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import ilike_contains
 
 
-def project_alias(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Only the given columns, renamed: ``{"name": "group_name"}`` keeps name as group_name."""
-    return rows.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
-
-
-def key_lookup(rows: DataFrame, key: str, value) -> DataFrame:
-    """Rows whose ``key`` equals ``value``."""
-    return rows.filter(F.col(key) == F.lit(value))
-
-
-def filter_in_list(rows: DataFrame, key: str, values: Iterable) -> DataFrame:
-    """Rows whose ``key`` is one of a literal list of values."""
-    return rows.filter(F.col(key).isin(list(values)))
-
-
 def filter_period(rows: DataFrame, start: str, end: str, column: str = "start_time") -> DataFrame:
     """Rows with ``column`` between start and end, both days included; nulls dropped."""
     return rows.filter(F.col(column).between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
@@ -80,19 +63,6 @@ def filter_optional(
     return out
 
 
-def filter_category(rows: DataFrame, tag: str, type_: str | None = None) -> DataFrame:
-    """Exact match on tag and, when given, on type; null never matches."""
-    cond = F.col("tag") == F.lit(tag)
-    if type_ is not None:
-        cond = cond & (F.col("type") == F.lit(type_))
-    return rows.filter(cond)
-
-
-def filter_present(rows: DataFrame) -> DataFrame:
-    """Rows with presence true; false and null dropped."""
-    return rows.filter(F.col("presence"))
-
-
 def rows_since(rows: DataFrame, before: DataFrame, key: str) -> DataFrame:
     """Rows whose key exceeds the largest key of ``before`` (0 when it is empty)."""
     marker = before.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).select("m").scalar()

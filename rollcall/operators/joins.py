@@ -182,20 +182,6 @@ def student_session_grid(students: DataFrame, sessions: DataFrame) -> DataFrame:
     return students.select("student_id").crossJoin(sessions.select("schedule_id"))
 
 
-def lookup_with_default(
-    rows: DataFrame, lookup: DataFrame, key: str, value: str, default: str = ""
-) -> DataFrame:
-    """Left lookup of ``value`` by ``key``; a missing key gives ``default``.
-
-    A matched row whose value is null stays null: only absence gets the default.
-    """
-    lk = lookup.select(F.col(key), F.col(value), F.lit(True).alias("_found"))
-    out = rows.join(lk, key, "left")
-    return out.withColumn(
-        value, F.when(F.col("_found").isNull(), F.lit(default)).otherwise(F.col(value))
-    ).drop("_found")
-
-
 def merge_planned_attended(planned: DataFrame, attended: DataFrame, keys: list[str]) -> DataFrame:
     """Left join of attended counts onto planned counts; missing attended is 0."""
     out = planned.join(attended, keys, "left")

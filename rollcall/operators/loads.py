@@ -1,8 +1,8 @@
 """Keyed, idempotent loads: insert-if-absent, upsert, dense new keys, derived rows.
 
-Plain Parquet has no MERGE, and a path cannot be overwritten while it is read,
-so these return the merged DataFrame; ``rollcall.sources.storage`` commits it
-as a new version of the stored table.
+Plain Parquet has no MERGE. The merges here return the merged DataFrame; their
+``load_`` forms change a stored table and cost the size of the batch and of the
+data files it touches.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.expressions import topic, uniform
 from rollcall.operators.marks import PAIR, presence_rank
 from rollcall.operators.sizing import checkpointed
+from rollcall.sources import storage
 
 # Words the generated material texts draw from (Russian): introduction,
 # fundamentals, practice, theory, example, lab.
@@ -37,10 +38,15 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list[Column]) -> Data
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def absent_rows(target: DataFrame, batch: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """The first batch row of each key the target lacks, with the target's columns."""
+    new = first_per_key(batch.join(target.select(*keys), keys, "left_anti"), keys, order)
+    return new.select(*target.columns)
+
+
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Target rows unchanged, plus the first batch row of each key the target lacks."""
-    new = first_per_key(batch.join(target.select(*keys), keys, "left_anti"), keys, order)
-    return target.unionByName(new.select(*target.columns))
+    return target.unionByName(absent_rows(target, batch, keys, order))
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -70,6 +76,18 @@ def upsert_marks(target: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert_by_key(target.select(*PAIR, "presence", "date"), batch, PAIR, latest_first())
 
 
+def load_absent_marks(path: str, batch: DataFrame) -> None:
+    """insert_marks_if_absent on the stored table at path: appends the new pairs only."""
+    stored = storage.read_current(batch.sparkSession, path)
+    storage.insert_rows(path, absent_rows(stored, batch, PAIR, earliest_first()))
+
+
+def load_latest_marks(path: str, batch: DataFrame) -> None:
+    """upsert_marks on the stored table at path; a rerun with the same batch changes nothing."""
+    last = first_per_key(batch, PAIR, latest_first())
+    storage.upsert_rows(path, last.select(*PAIR, "presence", "date"), PAIR)
+
+
 def dense_positions(rows: DataFrame, order: str, name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n in ascending ``order`` (a unique, non-null column).
 

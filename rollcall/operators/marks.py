@@ -110,10 +110,8 @@ def unknown_marks(attendances: DataFrame, students: DataFrame, schedule: DataFra
     up for the distinct pairs (spread by the pair hash, at most one row per
     student for a crowded session), and the raw marks of the few unknown
     pairs are then picked out by the pair key: no raw mark is shuffled by
-    session. A stream is checked mark by mark, batch by batch.
+    session.
     """
-    if attendances.isStreaming:
-        return _flag_unknown(attendances, students, schedule)
     bad = _flag_unknown(attendances.select(*PAIR).distinct(), students, schedule)
     return attendances.join(bad, PAIR).select(*attendances.columns, "reason")
 

@@ -8,7 +8,7 @@ check of organisation documents against the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import attendance_percent
@@ -104,53 +104,63 @@ def department_attendance_summary(t) -> DataFrame:
     )
 
 
+def _students_with_specialty(t) -> DataFrame:
+    """student_id, student_spec of every student; null where the group is missing."""
+    sg = joins.student_groups(t.students, t.study_groups).select("student_id", F.col("spec_id").alias("student_spec"))
+    return t.students.select("student_id").join(sg, "student_id", "left")
+
+
+def _sessions_with_specialty(t) -> DataFrame:
+    """schedule_id, session_spec of every session; null where its class or course is missing."""
+    sess = joins.session_courses(t.schedule, t.classes, t.courses).select(
+        "schedule_id", F.col("spec_id").alias("session_spec")
+    )
+    return t.schedule.select("schedule_id").join(sess, "schedule_id", "left")
+
+
 def session_audience_gap(t) -> DataFrame:
-    """schedule_id, expected, present_expected, present_other for every existing session."""
-    sess = joins.session_courses(t.schedule, t.classes, t.courses).select("schedule_id", "spec_id")
+    """schedule_id, expected, present_expected, present_other for every existing session.
+
+    Present students are counted per (session, specialty of the student)
+    before sessions are joined, so a mass lecture brings one row per specialty.
+    """
     per_spec_students = (
-        joins.student_groups(t.students, t.study_groups).groupBy("spec_id").agg(F.count("*").alias("expected"))
+        joins.student_groups(t.students, t.study_groups)
+        .groupBy(F.col("spec_id").alias("session_spec"))
+        .agg(F.count("*").alias("expected"))
     )
-    expected = sess.join(per_spec_students, "spec_id").select("schedule_id", "expected")
-    sg = joins.student_groups(t.students, t.study_groups).select("student_id", F.col("spec_id").alias("_sspec"))
     present = (
         present_pairs(t.attendances)
-        .join(t.students.select("student_id"), "student_id")
-        .join(t.schedule.select("schedule_id"), "schedule_id")
-        .join(sess.withColumnRenamed("spec_id", "_cspec"), "schedule_id", "left")
-        .join(sg, "student_id", "left")
-    )
-    is_expected = F.coalesce(F.col("_sspec") == F.col("_cspec"), F.lit(False))
-    pres = present.groupBy("schedule_id").agg(
-        F.count_if(is_expected).alias("present_expected"),
-        F.count_if(~is_expected).alias("present_other"),
+        .join(_students_with_specialty(t), "student_id")
+        .groupBy("schedule_id", "student_spec")
+        .agg(F.count("*").alias("_n"))
     )
+    expected_here = F.coalesce(F.col("student_spec") == F.col("session_spec"), F.lit(False))
     return (
-        t.schedule.select("schedule_id")
-        .join(expected, "schedule_id", "left")
-        .join(pres, "schedule_id", "left")
-        .select(
-            "schedule_id",
-            F.coalesce("expected", F.lit(0)).cast("bigint").alias("expected"),
-            F.coalesce("present_expected", F.lit(0)).cast("bigint").alias("present_expected"),
-            F.coalesce("present_other", F.lit(0)).cast("bigint").alias("present_other"),
+        _sessions_with_specialty(t)
+        .join(per_spec_students, "session_spec", "left")
+        .join(present, "schedule_id", "left")
+        .groupBy("schedule_id")
+        .agg(
+            F.coalesce(F.max("expected"), F.lit(0)).cast("bigint").alias("expected"),
+            F.coalesce(F.sum(F.when(expected_here, F.col("_n"))), F.lit(0)).cast("bigint").alias("present_expected"),
+            F.coalesce(F.sum(F.when(~expected_here, F.col("_n"))), F.lit(0)).cast("bigint").alias("present_other"),
         )
     )
 
 
 def off_timetable_attendance(t) -> DataFrame:
-    """student_id, off_sessions: present marks of existing students on existing sessions they are not expected at."""
-    sess = joins.session_courses(t.schedule, t.classes, t.courses).select(
-        "schedule_id", F.col("spec_id").alias("_cspec")
-    )
-    sg = joins.student_groups(t.students, t.study_groups).select("student_id", F.col("spec_id").alias("_sspec"))
+    """student_id, off_sessions: present marks of existing students on existing sessions they are not expected at.
+
+    Pairs meet the sessions in one join, which adaptive execution can split
+    where a mass lecture holds many of them.
+    """
     present = (
         present_pairs(t.attendances)
-        .join(t.students.select("student_id"), "student_id")
-        .join(t.schedule.select("schedule_id"), "schedule_id")
-        .join(sess, "schedule_id", "left")
-        .join(sg, "student_id", "left")
+        .join(_sessions_with_specialty(t), "schedule_id")
+        .join(_students_with_specialty(t), "student_id")
     )
-    off = ~F.coalesce(F.col("_sspec") == F.col("_cspec"), F.lit(False))
+    off = ~F.coalesce(F.col("student_spec") == F.col("session_spec"), F.lit(False))
     return present.filter(off).groupBy("student_id").agg(F.count("*").alias("off_sessions"))
 
 
@@ -178,45 +188,59 @@ def attendance_quality_summary(t, late_days: int = 8) -> DataFrame:
     start_time read as midnight UTC).
     """
     a = t.attendances
-    base = a.agg(
-        F.count("*").alias("total_marks"),
-        F.count_if(F.col("presence").isNull()).alias("null_presence"),
-    )
-    # Ids are looked up after counting marks per student and per (session,
-    # recording day), so no raw mark is shuffled by a crowded session.
-    per_student = a.groupBy("student_id").agg(F.count("*").alias("_n")).join(
-        t.students.select("student_id", F.lit(True).alias("_ks")), "student_id", "left"
-    )
-    unknown_student = per_student.agg(F.sum(F.when(F.col("_ks").isNull(), F.col("_n"))).alias("x")).select("x")
+    # Equal rows are counted once; pairs and students are then counted from those counts.
+    rows = a.groupBy(*a.columns).agg(F.count("*").alias("_n"))
+    per_pair = rows.groupBy(*PAIR).agg(
+        F.sum("_n").alias("marks"),
+        F.sum(F.col("_n") - 1).alias("copies"),
+        F.sum(F.when(F.col("presence").isNull(), F.col("_n")).otherwise(0)).alias("nulls"),
+        (F.coalesce(F.bool_or("presence") & ~F.bool_and("presence"), F.lit(False))).cast("int").alias("conflict"),
+    )
+    per_student = per_pair.groupBy("student_id").agg(
+        F.sum("marks").alias("marks"),
+        F.sum("copies").alias("copies"),
+        F.sum("nulls").alias("nulls"),
+        F.sum("conflict").alias("conflicts"),
+        F.sum(F.col("marks") - 1).alias("repeats"),
+    )
+    known = t.students.select("student_id").distinct().withColumn("_known", F.lit(True))
+    # Sessions are looked up per (session, recording day), so no raw mark is
+    # shuffled by a crowded session.
     day = F.floor(F.unix_micros("recorded_at") / F.lit(86_400_000_000)).cast("bigint")
     per_session_day = a.groupBy("schedule_id", day.alias("_day")).agg(F.count("*").alias("_n")).join(
         t.schedule.select("schedule_id", "start_time", F.lit(True).alias("_kc")), "schedule_id", "left"
     )
     late = F.col("_day") >= F.unix_date(F.col("start_time")).cast("bigint") + late_days
-    session_counts = per_session_day.agg(
-        F.sum(F.when(F.col("_kc").isNull(), F.col("_n"))).alias("unknown_session"),
-        F.sum(F.when(F.col("_kc").isNotNull() & late, F.col("_n"))).alias("late_marks"),
-    )
-    pairs = a.groupBy(*PAIR).agg(
-        F.count("*").alias("_n"),
-        F.max(F.col("presence").cast("int")).alias("_hi"),
-        F.min(F.col("presence").cast("int")).alias("_lo"),
-    ).agg(
-        F.sum(F.col("_n") - 1).alias("repeated_pairs"),
-        F.count_if((F.col("_hi") == 1) & (F.col("_lo") == 0)).alias("conflicting_pairs"),
-    )
-    copies = a.groupBy(*a.columns).agg(F.count("*").alias("_n")).agg(
-        F.sum(F.col("_n") - 1).alias("exact_copies")
-    )
-    return base.select(
-        F.col("total_marks").cast("bigint"),
-        F.coalesce(unknown_student.scalar(), F.lit(0)).cast("bigint").alias("unknown_student"),
-        F.coalesce(session_counts.select("unknown_session").scalar(), F.lit(0)).cast("bigint").alias("unknown_session"),
-        F.coalesce(copies.select("exact_copies").scalar(), F.lit(0)).cast("bigint").alias("exact_copies"),
-        F.coalesce(pairs.select("repeated_pairs").scalar(), F.lit(0)).cast("bigint").alias("repeated_pairs"),
-        F.coalesce(pairs.select("conflicting_pairs").scalar(), F.lit(0)).cast("bigint").alias("conflicting_pairs"),
-        F.col("null_presence").cast("bigint"),
-        F.coalesce(session_counts.select("late_marks").scalar(), F.lit(0)).cast("bigint").alias("late_marks"),
+    sessions = per_session_day.agg(
+        F.struct(
+            F.sum(F.when(F.col("_kc").isNull(), F.col("_n"))).alias("unknown"),
+            F.sum(F.when(F.col("_kc").isNotNull() & late, F.col("_n"))).alias("late"),
+        ).alias("s")
+    ).scalar()
+
+    def total(count: Column, name: str) -> Column:
+        return F.coalesce(count, F.lit(0)).cast("bigint").alias(name)
+
+    return (
+        per_student.join(known, "student_id", "left")
+        .agg(
+            total(F.sum("marks"), "total_marks"),
+            total(F.sum(F.when(F.col("_known").isNull(), F.col("marks"))), "unknown_student"),
+            total(F.sum("copies"), "exact_copies"),
+            total(F.sum("repeats"), "repeated_pairs"),
+            total(F.sum("conflicts"), "conflicting_pairs"),
+            total(F.sum("nulls"), "null_presence"),
+        )
+        .select(
+            "total_marks",
+            "unknown_student",
+            total(sessions["unknown"], "unknown_session"),
+            "exact_copies",
+            "repeated_pairs",
+            "conflicting_pairs",
+            "null_presence",
+            total(sessions["late"], "late_marks"),
+        )
     )
 
 
@@ -258,41 +282,32 @@ def absence_streaks(t) -> DataFrame:
     session was attended). A long trailing run marks a student who stopped
     coming, where scattered absences do not.
 
-    Runs are islands: the running count of attended sessions is constant
-    along a run of absences, so each run is one (student, count) group. The
-    window is partitioned by student, whose rows are bounded by the sessions
-    of one specialty.
+    Sessions are numbered within their specialty, and the runs are the gaps
+    between the numbers a student attended, before the first and after the
+    last. Only attended pairs are built, never all pairs of students and
+    sessions.
     """
     timetable = joins.session_courses(t.schedule, t.classes, t.courses).select(
         "schedule_id", "start_time", "spec_id"
     )
-    pairs = joins.student_groups(t.students, t.study_groups).join(timetable, "spec_id")
-    present = present_pairs(t.attendances).withColumn("_p", F.lit(1))
-    flagged = pairs.join(present, PAIR, "left").select(
-        "student_id", "schedule_id", "start_time", F.coalesce("_p", F.lit(0)).alias("_p")
-    )
-    order = Window.partitionBy("student_id").orderBy(F.col("start_time").asc_nulls_last(), "schedule_id")
-    islands = flagged.withColumn(
-        "_island", F.sum("_p").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    runs = (
-        islands.filter(F.col("_p") == 0)
-        .groupBy("student_id", "_island")
-        .agg(F.count("*").alias("_run"))
-    )
-    totals = flagged.groupBy("student_id").agg(
-        F.count("*").alias("expected"), F.sum("_p").alias("attended")
-    )
-    per_student = runs.join(totals.select("student_id", "attended"), "student_id").groupBy("student_id").agg(
-        F.max("_run").alias("_longest"),
-        F.max(F.when(F.col("_island") == F.col("attended"), F.col("_run"))).alias("_trailing"),
-    )
+    order = Window.partitionBy("spec_id").orderBy(F.col("start_time").asc_nulls_last(), "schedule_id")
+    numbered = timetable.withColumn("_no", F.row_number().over(order))
+    members = joins.student_groups(t.students, t.study_groups)
+    attended = aggregates._present_expected(t.attendances, numbered, members, ["_no"])
+    previous = F.lag("_no", 1, 0).over(Window.partitionBy("student_id").orderBy("_no"))
+    per_student = (
+        attended.select("student_id", "_no", (F.col("_no") - previous - 1).alias("_gap"))
+        .groupBy("student_id")
+        .agg(F.count("*").alias("attended"), F.max("_gap").alias("_gap"), F.max("_no").alias("_last"))
+    )
+    totals = members.join(timetable.groupBy("spec_id").agg(F.count("*").alias("expected")), "spec_id")
+    trailing = F.col("expected") - F.coalesce("_last", F.lit(0))
     return totals.join(per_student, "student_id", "left").select(
         "student_id",
         F.col("expected").cast("bigint"),
-        F.col("attended").cast("bigint"),
-        F.coalesce("_longest", F.lit(0)).cast("bigint").alias("longest_absence_run"),
-        F.coalesce("_trailing", F.lit(0)).cast("bigint").alias("trailing_absence_run"),
+        F.coalesce("attended", F.lit(0)).cast("bigint").alias("attended"),
+        F.greatest(F.coalesce("_gap", F.lit(0)), trailing).cast("bigint").alias("longest_absence_run"),
+        trailing.cast("bigint").alias("trailing_absence_run"),
     )
 
 

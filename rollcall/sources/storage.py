@@ -2,10 +2,14 @@
 
 A stored table is a folder of immutable data folders ``_data-<id>`` and a
 ``_commits`` folder with one small marker file per version, listing the data
-folders that make up that version. Readers take the highest committed
+folders, or single files of them, that make up that version. Readers take the highest committed
 version, so a reader during a replace sees the old or the new contents, never
 a mix. Writers never delete: superseded data folders stay until an operator
 removes them.
+
+A commit relies on a rename that fails when its target exists. HDFS and local
+or network disks promise that; plain object stores such as S3 do not, so there
+only one writer at a time may commit to a table.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.session import checkpoint_dir
 
@@ -35,6 +40,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of the visible files in the folder at path, or of the file itself."""
+    fs, p = _fs(spark, path)
+    found = [(str(f.getPath().toString()), int(f.getLen()), int(f.getModificationTime())) for f in fs.listStatus(p)]
+    return [f for f in found if not f[0].rpartition("/")[2].startswith(("_", "."))]
+
+
 def _write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file atomically: write a hidden temporary name, then rename."""
     fs, p = _fs(spark, path)
@@ -97,7 +109,7 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
 
 def _commit(spark: SparkSession, path: str, folders: list[str]) -> int:
     version = current_version(spark, path) + 1
-    names = [f.rsplit("/", 1)[-1] for f in folders]
+    names = [f[f.rindex("_data-"):] for f in folders]
     _write_marker(spark, f"{path}/_commits/{version:06d}", "\n".join(names))
     return version
 
@@ -126,6 +138,58 @@ def append_table(df: DataFrame, path: str) -> int:
     return _commit(spark, path, current_folders(spark, path) + [_write_folder(df, path)])
 
 
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files of the committed version."""
+    files = []
+    for part in current_folders(spark, path):
+        if part.endswith(".parquet"):
+            files.append(part)
+        else:
+            files += [f"{part}/{n}" for n in list_names(spark, part) if n.endswith(".parquet")]
+    return files
+
+
+def insert_rows(path: str, rows: DataFrame) -> int:
+    """Append rows to the table at path, or leave its version as it is when there are none."""
+    spark = rows.sparkSession
+    folder = _write_folder(rows, path)
+    if spark.read.schema(rows.schema).parquet(folder).isEmpty():
+        return current_version(spark, path)
+    return _commit(spark, path, current_folders(spark, path) + [folder])
+
+
+def upsert_rows(path: str, rows: DataFrame, keys: list[str]) -> int:
+    """Put rows, unique by keys, in place of the stored rows with these keys; returns the version.
+
+    Rows already stored as they are change nothing. Only data files holding a
+    key that changes are written anew; the new version lists all others as
+    they are.
+    """
+    spark = rows.sparkSession
+    stored = read_current(spark, path)
+    known = stored.select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns if c not in keys]
+    at_key = [F.col(k) == F.col(f"_{k}") for k in keys]
+    fresh = _write_folder(rows.join(known, [*at_key, *same], "left_anti"), path)
+    changed = spark.read.schema(rows.schema).parquet(fresh)
+    if changed.isEmpty():
+        return current_version(spark, path)
+    touched = {
+        "/".join(r.file.split("/")[-2:])
+        for r in stored.select(*keys, F.col("_metadata.file_path").alias("file"))
+        .join(changed.select(*keys), keys, "left_semi")
+        .select("file")
+        .distinct()
+        .collect()
+    }
+    files = {f[f.rindex("_data-"):]: f for f in _data_files(spark, path)}
+    parts = [f for name, f in files.items() if name not in touched]
+    if touched:
+        old = spark.read.schema(stored.schema).parquet(*[files[name] for name in sorted(touched)])
+        parts.append(_write_folder(old.join(changed.select(*keys), keys, "left_anti").select(old.columns), path))
+    return _commit(spark, path, [*parts, fresh])
+
+
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read the committed version of a table written by replace_table or append_table."""
     folders = current_folders(spark, path)

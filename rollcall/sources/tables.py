@@ -1,26 +1,33 @@
 """Typed table scans.
 
 Tables are Parquet folders named after the table under one root path. Each is
-read with its declared schema; before that the file schema is checked so that a
-missing column or a column of another type fails loudly instead of reading as
-nulls or being silently widened.
+read with its declared schema; before that the schema of every file is checked,
+so that a missing column or a column of another type fails loudly instead of
+reading as nulls or being silently widened.
 """
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.schemas import TABLES
+from rollcall.sources import storage
 
 
 class SchemaMismatch(ValueError):
     """A stored table does not carry the declared columns and types."""
 
 
-_checked: dict[tuple[str, str], bool] = {}
+# Files found right, as (declared schema, path, size, modification time).
+_checked: set[tuple] = set()
 _lock = threading.Lock()
 
 
@@ -55,21 +62,50 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def _layout(path: str) -> str:
+    """The columns a file's footer lists; the path itself where Python cannot open it, so Spark looks alone."""
+    uri = path.replace("file:/", "file:///", 1) if not path.startswith("file://") else path
+    try:
+        fs, name = pyarrow.fs.FileSystem.from_uri(uri)
+        with fs.open_input_file(name) as f:
+            return str(pq.ParquetFile(f).schema).partition("\n")[2]
+    except (pa.ArrowException, OSError):
+        return path
+
+
+def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        yield pa.RecordBatch.from_pydict({"path": paths, "layout": [_layout(p) for p in paths]})
+
+
+def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise SchemaMismatch when any Parquet file at path departs from ``schema``.
+
+    Executors read the footers and Spark compares one file of each layout.
+    A file is looked at again only when its size or modification time changes.
+    """
+    declared = schema.simpleString()
+    with _lock:
+        new = {(declared, *f) for f in storage.list_files(spark, path)} - _checked
+    examples = [f[1] for f in new]
+    if len(examples) > 1:
+        footers = spark.createDataFrame([(e,) for e in examples], "path string").mapInArrow(
+            _layouts, "path string, layout string"
+        )
+        examples = [r.example for r in footers.groupBy("layout").agg(F.min("path").alias("example")).collect()]
+    for example in examples:
+        check_schema(spark.read.parquet(example).schema, schema, example)
+    with _lock:
+        _checked.update(new)
+
+
 def read_parquet_typed(
     spark: SparkSession, path: str, schema: T.StructType, validate: bool = True
 ) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking the stored schema.
-
-    The check reads file footers only and is done once per path and session.
-    """
+    """Read Parquet at ``path`` with ``schema`` after checking the schema of its files."""
     if validate:
-        key = (spark.sparkContext.applicationId, path)
-        with _lock:
-            done = _checked.get(key)
-        if not done:
-            check_schema(spark.read.parquet(path).schema, schema, path)
-            with _lock:
-                _checked[key] = True
+        check_files(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -113,8 +149,6 @@ class Tables:
         """(postings, documents) of the stored index, or None without one."""
         if self.index is None:
             return None
-        from rollcall.sources import storage
-
         folder = self.index.rstrip("/")
         return storage.read_current(self.spark, f"{folder}/postings"), storage.read_current(
             self.spark, f"{folder}/documents"

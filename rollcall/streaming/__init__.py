@@ -1 +1 @@
-"""Streaming maintenance of the keyed attendance table and live headcounts."""
+"""Streaming maintenance of the keyed attendance table."""

@@ -3,7 +3,7 @@
 Marks arrive late, repeated and in any order. The stream keeps, in Spark's
 checkpointed state store, the smallest mark key per pair (recorded_at, then
 presence true, false, null, then date); each micro-batch writes the pairs
-whose key changed to a new folder ``batch=<batch id>.<attempt>``. Nothing is
+whose key changed to a new folder ``batch=<batch id>/<attempt>``. Nothing is
 overwritten: a replay of a batch that already has a finished folder writes
 nothing, and readers take one finished folder per batch id, so a restart
 neither loses nor double counts. The table is the per-pair minimum over the
@@ -13,9 +13,11 @@ No mark is dropped for lateness: a re-mark months later must still lose to
 the pair's first mark, so the state holds every pair ever seen and has no
 watermark. Marks naming an unknown student or session go to a quarantine
 folder, written the same way by a second, stateless query over the source.
+Both look ids up per pair, not per mark, so a crowded session brings at most
+one row per student to a lookup.
 
 Batch folders accumulate, one per micro-batch. ``compact_mark_table`` folds
-every finished folder into one ``compacted=<last batch id>.<attempt>`` folder; readers
+every finished folder into one ``compacted=<last batch id>/<attempt>`` folder; readers
 take the newest finished compaction and only the batch folders after it.
 Because the table is a per-pair minimum, overlaps and replays never change
 it, and nothing has to be deleted for a compaction to take effect.
@@ -23,21 +25,26 @@ it, and nothing has to be deleted for a compaction to take effect.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.operators.marks import PAIR, mark_order, unknown_marks
+from rollcall.operators.marks import PAIR, known_marks, mark_order, unknown_marks
 from rollcall.schemas import TABLES
+from rollcall.sources import storage
 
 _NO_DATE = 2**31 - 1
+# Added to day numbers so that every date Spark can hold (from year 1 on) is positive.
+_DATE_OFFSET = 1_000_000
 # The packed order key times this, plus the date key, fits a decimal(38, 0).
 _DATE_SPAN = 10**10
 
 
 def _packed_key() -> F.Column:
-    dkey = F.coalesce(F.unix_date(F.col("date")), F.lit(_NO_DATE)).cast("decimal(38,0)")
+    dkey = F.coalesce(F.unix_date(F.col("date")) + F.lit(_DATE_OFFSET), F.lit(_NO_DATE)).cast("decimal(38,0)")
     return mark_order().cast("decimal(38,0)") * F.lit(_DATE_SPAN).cast("decimal(38,0)") + dkey
 
 
@@ -52,12 +59,9 @@ def read_marks_stream(spark: SparkSession, path: str, files_per_trigger: int | N
     return r.parquet(path)
 
 
-def earliest_mark_updates(marks: DataFrame, students: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Streaming aggregate: the packed earliest key per known pair (update mode)."""
-    known = marks.join(students.select("student_id"), "student_id", "left_semi").join(
-        schedule.select("schedule_id"), "schedule_id", "left_semi"
-    )
-    return known.select(*PAIR, _packed_key().alias("k")).groupBy(*PAIR).agg(F.min("k").alias("k"))
+def earliest_mark_updates(marks: DataFrame) -> DataFrame:
+    """Streaming aggregate: the packed earliest key per pair (update mode)."""
+    return marks.select(*PAIR, _packed_key().alias("k")).groupBy(*PAIR).agg(F.min("k").alias("k"))
 
 
 def start_marks_stream(
@@ -69,10 +73,10 @@ def start_marks_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start maintaining the mark table at table_path; progress is kept at checkpoint_path."""
-    updates = earliest_mark_updates(marks, students, schedule)
+    updates = earliest_mark_updates(marks)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, table_path, "batch", batch_id)
+        write_once(known_marks(batch, students, schedule), table_path, "batch", batch_id)
 
     w = (
         updates.writeStream.outputMode("update")
@@ -92,12 +96,11 @@ def start_quarantine_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start writing marks with an unknown student or session, and the reason, to quarantine_path."""
-    bad = unknown_marks(marks, students, schedule)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, quarantine_path, "batch", batch_id)
+        write_once(unknown_marks(batch, students, schedule), quarantine_path, "batch", batch_id)
 
-    w = bad.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    w = marks.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -141,33 +144,38 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 _KEY_SCHEMA = "student_id bigint, schedule_id bigint, k decimal(38,0)"
 
 
+def _finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first folder under path whose write committed (``_SUCCESS``), if any."""
+    for name in storage.list_names(spark, path):
+        if storage.exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
 def finished_folders(spark: SparkSession, table_path: str, prefix: str) -> dict[int, str]:
-    """Per id, one finished folder ``<prefix>=<id>.<attempt>`` under table_path (first by name).
+    """Per id, one finished folder ``<prefix>=<id>/<attempt>`` under table_path (first by name).
 
-    A folder is finished once its write committed (``_SUCCESS``); folders of
-    attempts that stopped part-way are ignored and never removed.
+    Folders of attempts that stopped part-way are ignored and never removed.
     """
-    from rollcall.sources import storage
-
     found: dict[int, str] = {}
     for name in storage.list_names(spark, table_path):
-        head, _, tail = name.partition("=")
-        ident = tail.partition(".")[0]
-        if head == prefix and ident.isdigit() and storage.exists(spark, f"{table_path}/{name}/_SUCCESS"):
-            found.setdefault(int(ident), f"{table_path}/{name}")
+        head, _, ident = name.partition("=")
+        if head == prefix and ident.isdigit():
+            folder = _finished_attempt(spark, f"{table_path}/{name}")
+            if folder is not None:
+                found[int(ident)] = folder
     return found
 
 
 def write_once(rows: DataFrame, table_path: str, prefix: str, ident: int) -> None:
-    """Write rows as a new folder ``<prefix>=<ident>.<attempt>`` unless a finished one exists.
+    """Write rows as a new folder ``<prefix>=<ident>/<attempt>`` unless a finished one exists.
 
-    Used for micro-batch output, whose replay after a restart carries the same rows.
+    Used for micro-batch output, whose replay after a restart carries the same
+    rows. Only this id's folder is looked at, however many came before.
     """
-    import uuid
-
-    if ident in finished_folders(rows.sparkSession, table_path, prefix):
-        return
-    rows.write.mode("errorifexists").parquet(f"{table_path}/{prefix}={ident}.{uuid.uuid4().hex[:12]}")
+    path = f"{table_path}/{prefix}={ident}"
+    if _finished_attempt(rows.sparkSession, path) is None:
+        rows.write.mode("errorifexists").parquet(f"{path}/{uuid.uuid4().hex[:12]}")
 
 
 def _current_folders(spark: SparkSession, table_path: str) -> tuple[int | None, list[str]]:
@@ -214,7 +222,7 @@ def read_mark_table(spark: SparkSession, table_path: str) -> DataFrame:
     return best.select(
         *PAIR,
         F.when(rank == 0, F.lit(True)).when(rank == 1, F.lit(False)).otherwise(F.lit(None).cast("boolean")).alias("presence"),
-        F.when(dkey == _NO_DATE, F.lit(None).cast("date")).otherwise(F.date_from_unix_date(dkey)).alias("date"),
+        F.when(dkey == _NO_DATE, F.lit(None).cast("date")).otherwise(F.date_from_unix_date(dkey - F.lit(_DATE_OFFSET))).alias("date"),
     )
 
 

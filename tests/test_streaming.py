@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from rollcall import jobs
 from rollcall.operators import marks
 from rollcall.schemas import TABLES
 from rollcall.sources import storage
@@ -47,8 +48,6 @@ def test_restart_gives_the_batch_result(spark):
 
 
 def test_running_headcount_follows_late_and_replayed_marks(spark):
-    from rollcall.streaming import headcount
-
     t = table_set(spark)
     # Made-up marks in four files: session 1 gains students, then loses one to a
     # late mark recorded earlier, a replay changes nothing, and an unknown student
@@ -60,31 +59,26 @@ def test_running_headcount_follows_late_and_replayed_marks(spark):
         [(1, 1, True, d("2023-09-01"), ts("2023-09-01T10:00:00")), (1, 1, False, d("2023-09-01"), ts("2023-09-05T10:00:00"))],
     ]
     folder = storage.job_folder(spark, "test-headcount")
-    src, table, ckpt = f"{folder}/in", f"{folder}/table", f"{folder}/checkpoint"
     seen = []
     for i, rows in enumerate(files):
-        spark.createDataFrame(rows, TABLES["attendances"]).coalesce(1).write.parquet(f"{src}/part={i}")
-        q = headcount.start_headcount_stream(
-            stream.read_marks_stream(spark, f"{src}/*", files_per_trigger=1),
-            t.students, t.study_groups, t.schedule, table, ckpt, salts=2,
-        )
-        q.awaitTermination()
-        seen.append({r.schedule_id: r.n for r in headcount.read_headcount(spark, table).collect()})
+        spark.createDataFrame(rows, TABLES["attendances"]).coalesce(1).write.parquet(f"{folder}/in/part={i}")
+        stream.run_marks_stream(spark, f"{folder}/in/*", t.students, t.schedule, f"{folder}/out")
+        table = stream.read_mark_table(spark, f"{folder}/out/table")
+        seen.append({r.schedule_id: r.n for r in stream.present_headcount(table, t.students, t.study_groups).collect()})
     assert seen == [{1: 2}, {1: 3}, {1: 2}, {1: 2}]
-    allrows = spark.createDataFrame([r for f in files for r in f], TABLES["attendances"])
-    batch = stream.present_headcount(marks.keyed_attendance(allrows, t.students, t.schedule), t.students, t.study_groups)
-    assert {r.schedule_id: r.n for r in batch.collect()} == seen[-1]
-
 
-def test_salt_count_is_fixed_by_the_first_start(spark):
-    from rollcall.streaming import headcount
 
+def test_marks_dated_before_1970(spark):
     t = table_set(spark)
-    table = f"{storage.job_folder(spark, 'test-salts')}/table"
-    first = headcount.fixed_salts(spark, table, t.students, None)
-    assert first == 1
-    assert headcount.fixed_salts(spark, table, t.students, 8) == first
-    assert headcount.salts_for(t.students, max_group_students=4) == 3
+    # Made-up marks; the table is one file among neighbours whose names start alike.
+    old = [(1, 1, True, d("1969-12-31"), ts("1969-12-31T10:00:00")), (2, 1, False, None, ts("2023-09-01T10:00:00"))]
+    folder = storage.job_folder(spark, "test-old-marks")
+    spark.createDataFrame(old, TABLES["attendances"]).write.parquet(f"{folder}/attendances.parquet")
+    spark.createDataFrame([(3, 1, *old[0][2:])], TABLES["attendances"]).write.parquet(f"{folder}/attendances.parquet.old")
+    source = jobs._as_glob(f"{folder}/attendances.parquet")
+    stream.run_marks_stream(spark, source, t.students, t.schedule, f"{folder}/out")
+    got = sorted(tuple(r) for r in stream.read_mark_table(spark, f"{folder}/out/table").collect())
+    assert got == [(1, 1, True, d("1969-12-31")), (2, 1, False, None)]
 
 
 def test_batch_output_is_written_once_and_partial_attempts_are_ignored(spark):
@@ -92,11 +86,11 @@ def test_batch_output_is_written_once_and_partial_attempts_are_ignored(spark):
     # A stopped attempt: data files but no _SUCCESS marker.
     spark.createDataFrame([(9,)], "x long").write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    ).parquet(f"{table}/batch=0.stopped")
+    ).parquet(f"{table}/batch=0/stopped")
     assert stream.finished_folders(spark, table, "batch") == {}
     stream.write_once(spark.createDataFrame([(1,)], "x long"), table, "batch", 0)
     stream.write_once(spark.createDataFrame([(2,)], "x long"), table, "batch", 0)
     done = stream.finished_folders(spark, table, "batch")
     assert list(done) == [0]
     assert [r.x for r in spark.read.parquet(done[0]).collect()] == [1]
-    assert storage.exists(spark, f"{table}/batch=0.stopped")
+    assert storage.exists(spark, f"{table}/batch=0/stopped")
