@@ -92,10 +92,9 @@ def term_frequencies(materials: DataFrame, words: list[str]) -> DataFrame:
 def bm25_scores(materials: DataFrame, term: str, k1: float = K1, b: float = B) -> DataFrame:
     """material_id, class_id, score for every material that matches the term.
 
-    The texts are tokenised once into one row of counts per material, which
-    is cached; the corpus statistics (N, avgdl and each word's document
-    frequency) are one scalar subquery over it, and the scoring reads it
-    again. No shuffle.
+    Each text becomes one row of counts. The corpus statistics (N, avgdl and
+    each word's document frequency) are one scalar subquery over these rows,
+    and the scoring computes them again. No shuffle.
     """
     words = term_token_list(materials.sparkSession, term)
     if not words:

@@ -107,8 +107,7 @@ def _rank_bottom_k(counts: DataFrame, t, k: int) -> DataFrame:
     The sort keeps k rows per task and merges them (a top-k, not a full sort);
     profiles are looked up for those k rows only: the k ids are broadcast to
     cut the students table where it is scanned, so no profile table is
-    shuffled. The k ranked rows are cached (at most k rows stay in memory)
-    so the ranking runs once. Students without a profile get "" in every
+    shuffled. Students without a profile get "" in every
     text column.
     """
     scored = counts.select(
