@@ -151,3 +151,12 @@ def test_raw_marks_are_never_shuffled_by_session_alone(spark, root, name):
     assert exchanges
     for partitioning in exchanges:
         assert "student_id" in partitioning and "schedule_id" in partitioning, partitioning
+
+
+def test_quality_summary_reads_the_marks_twice(spark, root):
+    df = jobs.attendance_quality_summary(spark, root)
+    df.collect()
+    text = plan_text(df)
+    columns = {re.search(r"ReadSchema: .*", s).group() for s in scans(text) if "attendances.parquet" in s}
+    assert len(columns) == 2
+    assert "ReusedSubquery" in text
