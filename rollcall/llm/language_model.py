@@ -1,14 +1,13 @@
 """Scoring texts with word statistics of the corpus.
 
-The base score counts every word exactly. Word counts live on the task that
-owns a range of word hashes; groups of documents send their words there once
-each and get back sums per document, so texts are never shuffled.
-
-``NgramFilter`` is a log-frequency Bloom filter: a run of one or two words
-that occurs c times is stored once for each level up to log(c). Asking for
-level 1, 2, ... until one is missing gives its count back within a few
-percent. The filter has a fixed size; each of its segments keeps the runs with
-the highest counts that fit at half load. It is small enough to broadcast.
+The base score counts every word exactly. ``NgramFilter`` is a log-frequency
+Bloom filter: a run of one or two words that occurs c times is stored once for
+each level up to log(c). Asking for level 1, 2, ... until one is missing gives
+its count back within a few percent. The filter is as large as its runs need.
+
+Word counts and filter segments live on the task that owns a range of hashes.
+Groups of documents send each of their words and runs there once and get the
+counts back, so no task ever holds the statistics of the whole corpus.
 """
 
 from __future__ import annotations
@@ -18,22 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.tables import RunTables, bounded_sample, slices, utf8
-from rollcall.llm.words import mixed, ngram_hashes, word_hashes
+from rollcall.llm.tables import RunTables, slices, utf8
+from rollcall.llm.words import mixed, word_hashes
 
-FILTER_BYTES = 32 << 20
 LEVEL_BASE = 1.3
 PROBES = 3  # bits per stored level
-TUNING_TEXTS = 2_000  # most texts that the mixing weights are fitted on
 GROUP_TOKENS = 2_000_000
+SEGMENT_TEXT = 32 << 20  # bytes of text for each segment, so that a segment's size does not follow the corpus
+SHARES = np.array([0, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9])  # of the two-word estimate
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))  # no word is empty
-_BLOB = ["a", "b", "c", "d"]
 
 
 def tokens(text: bytes | None) -> np.ndarray:
@@ -41,29 +38,19 @@ def tokens(text: bytes | None) -> np.ndarray:
     return np.append(word_hashes((text or b"").lower().split()), END)
 
 
-@dataclass
-class _Group:
-    """Documents that a task handles together; ``tokens`` of all of them in a row, ``owner`` their places."""
-
-    documents: pa.RecordBatch
-    tokens: np.ndarray
-    lengths: np.ndarray
-
-    @property
-    def owner(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.lengths)), self.lengths)
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[_Group]:
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Documents that a task handles together, the tokens of all of them in a row, and how many each has."""
     for batch in slices(batches, "text", GROUP_TOKENS * 6):
         rows = [tokens(t) for t in utf8(batch.column("text"))]
         if rows:
-            yield _Group(batch, np.concatenate(rows), np.array([len(r) for r in rows]))
+            yield batch, np.concatenate(rows), np.array([len(r) for r in rows])
 
 
-def _segments(df: DataFrame) -> int:
-    """A power of two of segments, several for each shuffle partition."""
-    return 1 << max(6, (4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+def _segments(texts: DataFrame) -> int:
+    """A power of two of segments: several for each shuffle partition, and more for more text."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 1 << max(6, (max(4 * partitions, size // SEGMENT_TEXT) - 1).bit_length())
 
 
 def _cuts(sorted_hashes: np.ndarray, segments: int) -> np.ndarray:
@@ -74,39 +61,10 @@ def _cuts(sorted_hashes: np.ndarray, segments: int) -> np.ndarray:
 
 @dataclass
 class NgramFilter:
-    """Counts of one- and two-word runs, and the weights that mix them into probabilities."""
-
-    bits: np.ndarray  # bytes, one row per segment
-    all_tokens: int = 0
-    all_words: int = 0
-    weights: np.ndarray | None = None  # share of the two-word estimate by level of the first word
-
-    def _present(self, keys: np.ndarray, level: int) -> np.ndarray:
-        segment, places = _places(keys, level, *self.bits.shape)
-        return np.all(self.bits[segment[:, None], places >> 3] >> (places & 7).astype(np.uint8) & 1, axis=1)
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The highest level up to which every level is stored, 0 for an unknown run."""
-        found, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        level = 1
-        while len(alive):
-            alive = alive[self._present(keys[alive], level)]
-            found[alive] = level
-            level += 1
-        return found
-
-    def log_probabilities(self, hashes: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it; an end precedes the first."""
-        words, which = np.unique(hashes, return_inverse=True)
-        word_levels = self.levels(mixed(words))[which]
-        before = np.append(END, hashes[:-1])
-        pairs, pair_of = np.unique(_pair(before, hashes), return_inverse=True)
-        pair_counts = count_of(self.levels(pairs))[pair_of]
-        alone = (count_of(word_levels) + 1) / (self.all_tokens + self.all_words + 1)
-        before_level = np.append(self.levels(mixed(np.array([END]))), word_levels[:-1])
-        together = np.minimum(pair_counts / np.maximum(count_of(before_level), 1), 1)
-        weight = 0 if self.weights is None else self.weights[np.minimum(before_level, len(self.weights) - 1)]
-        return np.log10(weight * together + (1 - weight) * alone)
+    """Counts of all one- and two-word runs: a table of (segment, bits), one row for each range of runs."""
+
+    segments: int
+    bits: DataFrame
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -118,94 +76,110 @@ def count_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 1, LEVEL_BASE ** (levels - 0.5), levels)
 
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * np.uint64(0x9E3779B97F4A7C15) + second)
-
+def _runs(hashes: np.ndarray) -> np.ndarray:
+    """Keys of each token alone, then of each token with the one before it; an end, the last token, precedes the first."""
+    return np.append(mixed(hashes), mixed(np.roll(hashes, 1) * np.uint64(0x9E3779B97F4A7C15) + hashes))
 
-def _places(keys: np.ndarray, level: int, segments: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Segment of each key, and the bits in it that stand for the key at a level.
 
-    A segment is a range of keys; the lower 32 bits tell its keys apart.
-    """
-    segment = (keys >> np.uint64(64 - segments.bit_length() + 1)).astype(np.int64)
-    seed = (keys & np.uint64(0xFFFFFFFF)) | (np.uint64(level) << np.uint64(32))
+def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
+    """The bits of a segment of ``size`` bits that stand for each key (its lower 32 bits) at a level."""
+    seed = keys.astype(np.uint64) | (np.uint64(level) << np.uint64(32))
     steps = np.arange(1, PROBES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    return segment, (mixed(seed[:, None] + steps) % np.uint64(8 * width)).astype(np.int64)
+    return (mixed(seed[:, None] + steps) % np.uint64(size)).astype(np.int64)
+
 
+def stored_bits(keys: np.ndarray, levels: np.ndarray, least_bytes: int = 0) -> np.ndarray:
+    """A segment, at most half full, that holds every key at each level up to its own."""
+    bits = np.zeros(8 * max(least_bytes, int(np.ceil(levels.sum() * PROBES / 0.69 / 8))), bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        bits[_places(keys[levels >= level], level, len(bits))] = True
+    return np.packbits(bits, bitorder="little")
 
-def fit(training: DataFrame, filter_bytes: int = FILTER_BYTES, max_tuning: int = TUNING_TEXTS) -> NgramFilter:
-    """Count all one- and two-word runs of ``training`` (text) and store them in a filter of ``filter_bytes``."""
+
+def stored_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The highest level up to which every level of a key is stored, 0 for an unknown run."""
+    found, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys) if len(bits) else 0)
+    level = 1
+    while len(alive):
+        places = _places(keys[alive], level, 8 * len(bits))
+        alive = alive[np.all(bits[places >> 3] >> (places & 7).astype(np.uint8) & 1, axis=1)]
+        found[alive] = level
+        level += 1
+    return found
+
+
+def fit(training: DataFrame, filter_bytes: int = 0) -> NgramFilter:
+    """Count all one- and two-word runs of ``training`` (text) and store every one of them.
+
+    The filter is as large as that takes, and no smaller than ``filter_bytes``.
+    """
     segments = _segments(training)
-    width = filter_bytes // segments
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            before = np.append(END, group.tokens[:-1])
-            for pairs, hashes in ((0, mixed(group.tokens)), (1, _pair(before, group.tokens))):
-                keys, counts = np.unique(hashes, return_counts=True)
-                cuts = _cuts(keys, segments)
-                rows = [(s, a, b) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([r[0] for r in rows], pa.int32()), pa.array([pairs] * len(rows), pa.int32()),
-                        pa.array([keys[a:b].astype(np.uint32).tobytes() for _, a, b in rows], pa.binary()),
-                        pa.array([counts[a:b].astype(np.uint32).tobytes() if counts[a:b].max() > 1 else b"" for _, a, b in rows], pa.binary()),
-                    ],
-                    ["segment", "pairs", "keys", "counts"],
-                )
+        for _, hashes, _ in _groups(batches):
+            keys, counts = np.unique(_runs(hashes), return_counts=True)
+            cuts = _cuts(keys, segments)
+            rows = [(s, keys[a:b].astype("u4").tobytes(), counts[a:b].astype("u4").tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            kinds = (pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["segment", "keys", "counts"])
 
     def filled(table: pa.Table) -> pa.Table:
-        kinds = table.column("pairs").to_numpy()
-        keys = [np.frombuffer(k, np.uint32) for k in table.column("keys").to_pylist()]
-        counts = [np.frombuffer(c, np.uint32) if c else np.ones(len(k), np.uint32) for k, c in zip(keys, table.column("counts").to_pylist())]
-        stored, tokens_here, words_here = [], 0, 0
-        for pairs in (0, 1):
-            chosen = [i for i, kind in enumerate(kinds) if kind == pairs]
-            if chosen:
-                names, which = np.unique(np.concatenate([keys[i] for i in chosen]), return_inverse=True)
-                total = np.bincount(which, np.concatenate([counts[i] for i in chosen]))
-                stored.append((names, total))
-                if not pairs:
-                    tokens_here, words_here = int(total.sum()), len(names)
-        names, total = (np.concatenate(x) for x in zip(*stored))
-        level = level_of(total)
-        order = np.argsort(-level, kind="stable")
-        names, level = names[order].astype(np.uint64), level[order]
-        fits = np.searchsorted(np.cumsum(level), 8 * width * 0.69 / PROBES)
-        least = level[min(fits, len(level) - 1)] + (fits < len(level))  # whole levels only
-        names, level = names[level >= least], level[level >= least]
-        bits = np.zeros(8 * width, bool)
-        for at in range(1, int(level.max(initial=0)) + 1):
-            bits[_places(names[level >= at], at, 1, width)[1]] = True
-        return pa.table({
-            "segment": table.column("segment")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()),
-            "all_tokens": pa.array([tokens_here], pa.int64()), "all_words": pa.array([words_here], pa.int64()),
-        })
+        keys, which = np.unique(_joined(table, "keys", "u4"), return_inverse=True)
+        levels = level_of(np.bincount(which, _joined(table, "counts", "u4")))
+        bits = stored_bits(keys, levels, filter_bytes // segments).tobytes()
+        return pa.table({"segment": table.column("segment")[:1], "bits": pa.array([bits], pa.binary())})
 
-    rows = training.select("text").mapInArrow(runs, "segment int, pairs int, keys binary, counts binary").groupBy("segment").applyInArrow(
-        filled, "segment int, bits binary, all_tokens long, all_words long"
-    )
-    model = NgramFilter(np.zeros((segments, width), np.uint8))
-    for row in rows.collect():  # filter_bytes in all
-        model.bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-        model.all_tokens += row["all_tokens"]
-        model.all_words += row["all_words"]
-    sample = bounded_sample(training.select("text"), max_tuning, "text").collect()
-    if sample:
-        model.weights = _weights(model, np.concatenate([tokens((r["text"] or "").encode()) for r in sample]))
-    return model
-
-
-def _weights(model: NgramFilter, hashes: np.ndarray) -> np.ndarray:
-    """For each level of the first word, the share of the two-word estimate that suits texts left out of the counts."""
-    before = np.append(END, hashes[:-1])
-    levels = model.levels(mixed(before))
-    pairs = np.maximum(count_of(model.levels(_pair(before, hashes))) - 1, 0)
-    together = np.minimum(pairs / np.maximum(count_of(levels) - 1, 1), 1)
-    alone = np.maximum(count_of(model.levels(mixed(hashes))), 1) / (model.all_tokens + model.all_words + 1)
-    shares = np.array([0, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9])
-    gains = np.stack([np.bincount(levels, np.log(s * together + (1 - s) * alone)) for s in shares])
-    return shares[np.argmax(gains, axis=0)]
+    counted = training.select("text").mapInArrow(runs, "segment int, keys binary, counts binary")
+    return NgramFilter(segments, RunTables("language_model").write(counted.groupBy("segment").applyInArrow(filled, "segment int, bits binary")))
+
+
+def _joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _hashes(group: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of a group in order, and which of them each token is."""
+    words = np.frombuffer(group["words"], "u8")
+    return words, np.frombuffer(group["tokens"], np.min_scalar_type(len(words)))
+
+
+def _estimates(group: dict, less: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of a group, the level of the word before it and its two-word and one-word estimates.
+
+    ``less`` is taken off the counts of pairs and of the words before them; ``size`` is the total of the counts.
+    """
+    alone, pairs = (np.frombuffer(group[c], "u1").astype(np.int64) for c in ("word_levels", "pair_levels"))
+    before = np.roll(alone, 1)
+    together = np.minimum(np.maximum(count_of(pairs) - less, 0) / np.maximum(count_of(before) - less, 1), 1)
+    return before, together, (count_of(alone) + 1 - less) / size
+
+
+def _weights(groups: DataFrame, size: int) -> np.ndarray:
+    """For each level of the first word, the share of the two-word estimate that suits texts left out of the counts.
+
+    Every training text counts; only sums per level and share are gathered.
+    """
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((256, len(SHARES)))
+        for group in _rows(batches):
+            chosen = np.repeat(np.frombuffer(group["training"], "?"), np.frombuffer(group["lengths"], "i8"))
+            before, together, alone = (x[chosen] for x in _estimates(group, 1, size))
+            for i, share in enumerate(SHARES):
+                total[:, i] += np.bincount(before, np.log(share * together + (1 - share) * np.maximum(alone, 1 / size)), 256)
+        level, share = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(level), pa.array(share), pa.array(total[level, share])], ["level", "share", "gain"])
+
+    total = np.zeros((256, len(SHARES)))
+    for row in groups.mapInArrow(gains, "level long, share long, gain double").groupBy("level", "share").agg(F.sum("gain").alias("gain")).collect():
+        total[row["level"], row["share"]] = row["gain"]
+    return SHARES[np.argmax(total, axis=1)]
 
 
 def score_texts(documents: DataFrame, model: NgramFilter) -> DataFrame:
@@ -214,79 +188,82 @@ def score_texts(documents: DataFrame, model: NgramFilter) -> DataFrame:
     ``documents`` has doc_id (long), text and training (boolean). base_score
     adds log10((c + 1) / (N + V + 1)) over tokens: c counts the token in
     training texts, N all tokens there and V the distinct ones, all exact.
-    score is the model's log10 probability. A null text is one end token;
-    rows with equal ids each get their own result.
+    score is the log10 probability by the model's counts, where all training
+    texts decide how much the word before a token matters. A null text is one
+    end token; rows with equal ids each get their own result.
     """
-    segments, shared = _segments(documents), documents.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))
+    segments, tables = model.segments, RunTables("language_model")
     unknown = -(1 << 63)  # stands for a null id
 
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = NgramFilter(*shared.value)
-        for number, group in enumerate(_groups(batches)):
-            name = (TaskContext.get().partitionId() << 32) + number
-            training = group.documents.column("training").to_numpy(False).astype(bool)
-            scores = np.bincount(group.owner, model.log_probabilities(group.tokens), len(group.lengths))
-            ids = group.documents.column("doc_id").fill_null(unknown).to_numpy()
-            facts = [ids.astype("i8"), group.lengths.astype("i8"), scores.astype("f8"), training.astype("i8")]
-            rows = [(number % segments, name, True, *[f.tobytes() for f in facts])]
-            order = np.argsort(group.tokens, kind="stable")
-            keys, owner = group.tokens[order], group.owner[order]
-            first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])
-            times = np.diff(np.append(first, len(keys)))
-            keys, owner = keys[first], owner[first]
-            cuts = _cuts(keys, segments)
-            for segment, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if a < b:
-                    start = np.flatnonzero(np.r_[True, keys[a + 1 : b] != keys[a : b - 1]])
-                    counts = np.add.reduceat(times[a:b] * training[owner[a:b]], start)
-                    many = np.diff(np.append(start, b - a))
-                    pairs = np.column_stack([owner[a:b], times[a:b]])
-                    rows.append((segment, name, False, keys[a:b][start].tobytes(), *[x.astype("u4").tobytes() for x in (counts, many, pairs)]))
-            kinds = (pa.int32(), pa.int64(), pa.bool_(), *[pa.binary()] * 4)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["segment", "part", "facts", *_BLOB])
-
-    def counted(table: pa.Table) -> pa.Table:
-        facts = table.filter(table.column("facts"))
-        out = [facts.select(["part", "facts", *_BLOB]).append_column("all_tokens", pa.array([0] * len(facts), pa.int64())).append_column("all_words", pa.array([0] * len(facts), pa.int64()))]
-        table = table.filter(pc.invert(table.column("facts")))
-        if len(table):
-            words, counts, many, pairs = ([np.frombuffer(x, t) for x in table.column(c).to_pylist()] for c, t in zip(_BLOB, ("u8", "u4", "u4", "u4")))
-            names, which = np.unique(np.concatenate(words), return_inverse=True)
-            total = np.bincount(which, np.concatenate(counts), len(names))
-            rows, at = [], 0
-            for w, m, p in zip(words, many, pairs):
-                c = np.repeat(total[which[at : at + len(w)]], m)
-                at += len(w)
-                owner, times = p.reshape(-1, 2).T
-                some, place = np.unique(owner, return_inverse=True)
-                rows.append((some.astype("i8").tobytes(), np.bincount(place, times * (c > 0)).astype("i8").tobytes(), np.bincount(place, times * np.log10(c + 1)).tobytes(), b""))
-            more = [pa.array(c, pa.binary()) for c in zip(*rows)]
-            rest = [0] * (len(rows) - 1)
-            out.append(pa.Table.from_arrays(
-                [table.column("part"), table.column("facts"), *more, pa.array([int(total.sum()), *rest], pa.int64()), pa.array([int((total > 0).sum()), *rest], pa.int64())], out[0].schema.names
-            ))
-        return pa.concat_tables(out)
-
-    sums = RunTables("language_model").write(
-        documents.select("doc_id", "text", "training").mapInArrow(postings, "segment int, part long, facts boolean, a binary, b binary, c binary, d binary")
-        .groupBy("segment").applyInArrow(counted, "part long, facts boolean, a binary, b binary, c binary, d binary, all_tokens long, all_words long")
-    )
-    known = sums.agg(F.sum("all_tokens"), F.sum("all_words")).first()
-    all_tokens, all_words = known[0] or 0, known[1] or 0
-
-    def gathered(table: pa.Table) -> pa.Table:
-        own = table.filter(table.column("facts")).to_pylist()[0]
-        ids, lengths, scores, training = (np.frombuffer(own[c], t) for c, t in zip(_BLOB, ("i8", "i8", "f8", "i8")))
-        base, seen = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
-        for row in table.filter(pc.invert(table.column("facts"))).to_pylist():
-            owner = np.frombuffer(row["a"], "i8")
-            seen[owner] += np.frombuffer(row["b"], "i8")
-            base[owner] += np.frombuffer(row["c"], "f8")
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (batch, hashes, lengths) in enumerate(_groups(batches)):
+            words, which = np.unique(hashes, return_inverse=True)
+            facts = (
+                batch.column("doc_id").fill_null(unknown).to_numpy().astype("i8"), batch.column("training").to_numpy(False).astype(bool),
+                lengths.astype("i8"), words, which.astype(np.min_scalar_type(len(words))),
+            )
+            part = (TaskContext.get().partitionId() << 32) + number
+            yield pa.RecordBatch.from_arrays([pa.array([part]), *[pa.array([x.tobytes()], pa.binary()) for x in facts]], ["part", "ids", "training", "lengths", "words", "tokens"])
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _rows(batches):
+            words, which = _hashes(group)
+            training = np.repeat(np.frombuffer(group["training"], "?"), np.frombuffer(group["lengths"], "i8"))
+            times, runs = np.bincount(which[training], minlength=len(words)), np.unique(_runs(words[which]))
+            ends = [zip(c, c[1:]) for c in (_cuts(words, segments), _cuts(runs, segments))]
+            rows = [
+                (s, group["part"], words[a:b].tobytes(), times[a:b].astype("u4").tobytes(), runs[c:d].astype("u4").tobytes())
+                for s, ((a, b), (c, d)) in enumerate(zip(*ends)) if a < b or c < d
+            ]
+            kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 3)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["segment", "part", "words", "times", "runs"])
+
+    def answered(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        names, which = np.unique(_joined(asked, "words", "u8"), return_inverse=True)
+        total = np.bincount(which, _joined(asked, "times", "u4"), len(names)).astype("i8")
+        keys, place = np.unique(_joined(asked, "runs", "u4"), return_inverse=True)
+        counts, levels = total[which], stored_levels(_joined(stored, "bits", "u1"), keys)[place]
+        cut = lambda values, column, width: [x.tobytes() for x in np.split(values, np.cumsum([len(b) // width for b in asked.column(column).to_pylist()])[:-1])] if len(asked) else []
+        once = lambda value: pa.array([int(value), *[0] * (len(asked) - 1)][: len(asked)], pa.int64())
         return pa.table({
-            "doc_id": pa.array(ids, pa.int64(), mask=ids == unknown), "training": training.astype(bool), "n_tokens": lengths, "n_known": seen,
-            "train_tokens": np.full(len(ids), all_tokens), "base_score": base - lengths * np.log10(all_tokens + all_words + 1), "score": scores,
+            "part": asked.column("part"), "segment": asked.column("segment"), "counts": pa.array(cut(counts, "words", 8), pa.binary()),
+            "levels": pa.array(cut(levels, "runs", 4), pa.binary()), "all_tokens": once(total.sum()), "all_words": once((total > 0).sum()),
         })
 
-    return sums.groupBy("part").applyInArrow(
-        gathered, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    )
+    groups = tables.write(documents.select("doc_id", "text", "training").mapInArrow(grouped, "part long, ids binary, training binary, lengths binary, words binary, tokens binary"))
+    questions = groups.mapInArrow(asked, "segment int, part long, words binary, times binary, runs binary")
+    answers = tables.write(questions.groupBy("segment").cogroup(model.bits.groupBy("segment")).applyInArrow(
+        answered, "part long, segment int, counts binary, levels binary, all_tokens long, all_words long"
+    ))
+    known = answers.agg(F.sum("all_tokens"), F.sum("all_words")).first()
+    all_tokens, size = known[0] or 0, (known[0] or 0) + (known[1] or 0) + 1
+
+    def counted(group: pa.Table, answers: pa.Table) -> pa.Table:
+        own, answers = group.to_pylist()[0], answers.sort_by("segment")
+        words, which = _hashes(own)
+        lengths = np.frombuffer(own["lengths"], "i8")
+        owner, counts = np.repeat(np.arange(len(lengths)), lengths), _joined(answers, "counts", "i8")[which]
+        levels = _joined(answers, "levels", "u1")[np.unique(_runs(words[which]), return_inverse=True)[1]]
+        base = np.bincount(owner, np.log10(counts + 1)) - lengths * np.log10(size)
+        facts = {"known": np.bincount(owner, counts > 0).astype("i8"), "base": base, "word_levels": levels[: len(which)], "pair_levels": levels[len(which) :]}
+        return pa.table({c: pa.array([v], pa.binary()) for c, v in ({c: own[c] for c in ("ids", "training", "lengths")} | {c: v.tobytes() for c, v in facts.items()}).items()})
+
+    levelled = tables.write(groups.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        counted, "ids binary, training binary, lengths binary, known binary, base binary, word_levels binary, pair_levels binary"
+    ))
+    tables.drop(groups)
+    tables.drop(answers)
+    weights = _weights(levelled, size)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _rows(batches):
+            ids, training, lengths, seen, base = (np.frombuffer(group[c], t) for c, t in zip(("ids", "training", "lengths", "known", "base"), ("i8", "?", "i8", "i8", "f8")))
+            before, together, alone = _estimates(group, 0, size)
+            chances = np.log10(weights[before] * together + (1 - weights[before]) * alone)
+            columns = {
+                "doc_id": pa.array(ids, pa.int64(), mask=ids == unknown), "training": training, "n_tokens": lengths, "n_known": seen,
+                "train_tokens": np.full(len(ids), all_tokens), "base_score": base, "score": np.bincount(np.repeat(np.arange(len(ids)), lengths), chances),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return levelled.mapInArrow(scored, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

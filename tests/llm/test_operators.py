@@ -88,6 +88,16 @@ def test_word_scores_are_exact(documents, rows):
     assert all(r.score <= 0 and r.train_tokens == sum(counts.values()) for r in found)
 
 
+def test_word_pairs_are_known_however_many_there_are(spark):
+    text = words(20_000, 11)
+    backwards = " ".join(reversed(text.split()))
+    rows = [(0, text, True), (1, text, True), (2, text, False), (3, backwards, False)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    model = language_model.fit(documents.where("training"), filter_bytes=1 << 12)
+    score = {r.doc_id: r.score for r in language_model.score_texts(documents, model).collect()}
+    assert score[2] == score[0] > score[3] + 20_000
+
+
 def test_mix_reaches_targets(spark, empty):
     rows = [(i, words(20 + i % 50, i), None, ["a", "b", None][i % 3], None, None, None, None) for i in range(900)]
     found = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
