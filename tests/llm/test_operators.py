@@ -98,6 +98,14 @@ def test_word_pairs_are_known_however_many_there_are(spark):
     assert score[2] == score[0] > score[3] + 20_000
 
 
+def test_every_training_text_decides_how_much_pairs_matter(spark):
+    rows = [(i, words(3, i), True) for i in range(6000)] + [(6000, "left right " * 3000, True), (6001, "left right " * 50, False), (6002, "left left right right " * 25, False)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    found = language_model.score_texts(documents, language_model.fit(documents.where("training"), filter_bytes=1 << 20))
+    score = {r.doc_id: r.score for r in found.where("not training").collect()}
+    assert score[6001] > score[6002] + 10
+
+
 def test_mix_reaches_targets(spark, empty):
     rows = [(i, words(20 + i % 50, i), None, ["a", "b", None][i % 3], None, None, None, None) for i in range(900)]
     found = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
