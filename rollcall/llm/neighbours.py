@@ -4,7 +4,9 @@ The graph starts from blocks of vectors that lie on the same sides of random
 planes. Each round then joins every vector with the neighbours of its
 neighbours and keeps the nearest ones, until few edges change. A search walks
 the graph from each query's entry points: the nearest vectors found so far are
-expanded into their neighbours until none of them is new.
+expanded into their neighbours until none of them is new. Queries take part in
+the blocks, so each enters the graph near itself, in however many separate
+clusters the vectors lie.
 
 Equal vectors are one node of the graph, however many there are, and are
 spread out again in the results.
@@ -64,40 +66,46 @@ def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum((x**2).sum(1)[:, None] + (y**2).sum(1) - 2 * x @ y.T, 0)
 
 
-def _nearest(edges: DataFrame, degree: int) -> DataFrame:
-    order = Window.partitionBy("id").orderBy("dist", "near")
-    return edges.dropDuplicates(["id", "near"]).withColumn("r", F.row_number().over(order)).where(F.col("r") <= degree).drop("r")
+def _nearest(edges: DataFrame, degree: int, *kinds: str) -> DataFrame:
+    order = Window.partitionBy("id", *kinds).orderBy("dist", "near")
+    return edges.dropDuplicates(["id", "near", *kinds]).withColumn("r", F.row_number().over(order)).where(F.col("r") <= degree).drop("r")
+
 
+def _start(nodes: DataFrame, queries: DataFrame, degree: int) -> DataFrame:
+    """First edges: the nearest vectors within blocks, for several orders of the vectors along random planes.
 
-def _start(nodes: DataFrame, degree: int) -> DataFrame:
-    """First edges: the nearest vectors within blocks, for several orders of the vectors along random planes."""
+    Edges that start from one of ``queries`` are marked ``asks``; none leads to a query.
+    """
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column("v")) if batch.num_rows else np.empty((0, 1))
             planes = np.random.default_rng(7).standard_normal((x.shape[1], TREES * PLANES))
             sides = (x @ planes > 0).reshape(len(x), TREES, PLANES) @ (1 << np.arange(PLANES)[::-1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(sides[:, t].astype(np.int64)) for t in range(TREES)]], ["id", "v", *[f"c{t}" for t in range(TREES)]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(sides[:, t].astype(np.int64)) for t in range(TREES)]], ["id", "v", "asks", *[f"c{t}" for t in range(TREES)]])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 start = max(0, min(start, batch.num_rows - BLOCK))
                 part = batch.slice(start, BLOCK)
-                ids, x = part.column("id").to_numpy(), _matrix(part.column("v"))
+                ids, x, asks = part.column("id").to_numpy(), _matrix(part.column("v")), part.column("asks").to_numpy(False)
                 squares = _squares(x, x)
                 np.fill_diagonal(squares, np.inf)
+                squares[:, asks] = np.inf
                 near = np.argsort(squares, axis=1)[:, : min(degree, len(ids) - 1)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, near.shape[1])), pa.array(ids[near].ravel()), pa.array(np.sqrt(np.take_along_axis(squares, near, 1)).ravel())], ["id", "near", "dist"]
-                )
+                dist = np.sqrt(np.take_along_axis(squares, near, 1)).ravel()
+                columns = np.repeat(ids, near.shape[1]), ids[near].ravel(), dist, np.repeat(asks, near.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(c[np.isfinite(dist)]) for c in columns], ["id", "near", "dist", "asks"])
 
-    codes = nodes.mapInArrow(coded, "id long, v array<float>, " + ", ".join(f"c{t} long" for t in range(TREES)))
+    rows = nodes.select("id", "v", F.lit(False).alias("asks")).union(queries.select("id", F.col("v").cast("array<float>"), F.lit(True)))
+    codes = rows.mapInArrow(coded, "id long, v array<float>, asks boolean, " + ", ".join(f"c{t} long" for t in range(TREES)))
     edges = None
     for t in range(TREES):
-        part = codes.select("id", "v", f"c{t}").repartitionByRange(f"c{t}", "id").sortWithinPartitions(f"c{t}", "id").select("id", "v").mapInArrow(compared, "id long, near long, dist double")
+        ordered = codes.select("id", "v", "asks", f"c{t}").repartitionByRange(f"c{t}", "id").sortWithinPartitions(f"c{t}", "id")
+        part = ordered.select("id", "v", "asks").mapInArrow(compared, "id long, near long, dist double, asks boolean")
         edges = part if edges is None else edges.union(part)
-    return _nearest(edges, degree)
+    return _nearest(edges, degree, "asks")
 
 
 def _around(graph: DataFrame, degree: int) -> DataFrame:
@@ -137,11 +145,17 @@ def _descend(graph: DataFrame, halves: DataFrame, parts: int, degree: int) -> Da
     )
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
-    """Edges (id, near, dist) to about the ``degree`` nearest of each of ``nodes`` (id, v); all ids and vectors distinct."""
+def neighbour_graph(nodes: DataFrame, queries: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> tuple[DataFrame, DataFrame]:
+    """Edges (id, near, dist) to about the ``degree`` nearest of each of ``nodes`` (id, v), and entry points.
+
+    All ids and vectors of ``nodes`` are distinct. The entry points (query, id, dist) are nodes near each of ``queries`` (id, v).
+    """
     tables = RunTables("neighbours")
     count, halves = nodes.count(), tables.write(in_half(nodes))
-    graph = tables.write(_start(nodes, degree).withColumn("old", F.lit(False)))
+    first = tables.write(_start(nodes, queries, degree))
+    entries = tables.write(first.where("asks").select(F.col("id").alias("query"), F.col("near").alias("id"), "dist"))
+    graph = tables.write(first.where("not asks").select("id", "near", "dist", F.lit(False).alias("old")))
+    tables.drop(first)
     order = Window.partitionBy("id").orderBy("dist", "near")
     for _ in range(rounds):
         more = _descend(graph, halves, count // 250 + 1, degree)
@@ -152,13 +166,14 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS
         graph = new
         if graph.where("not old").count() <= 0.03 * degree * count:
             break
-    return graph.drop("old")
+    return graph.drop("old"), entries
 
 
-def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = BEAM) -> DataFrame:
+def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, near: DataFrame, beam: int = BEAM) -> DataFrame:
     """(query, id, dist): about the ``beam`` nearest of ``nodes`` that a greedy walk finds for each of ``queries``, both (id, v).
 
-    The walk enters at the nearest of a fixed number of nodes. Distances are approximate.
+    The walk enters at the nodes that ``near`` (query, id, dist) has for the query, and at the nearest of some that all
+    queries share. Distances are approximate.
     """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +196,8 @@ def search_graph(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: i
         return pairs.select("query", "q", "id", "half").mapInArrow(measured, "query long, id long, dist double").withColumn("done", F.lit(False))
 
     entries = F.broadcast(halves.orderBy(F.xxhash64("id")).limit(ENTRIES))
-    now = tables.write(best(measure(wanted.join(entries)), 8))
+    shared = best(measure(wanted.join(entries)), 8)
+    now = tables.write(shared.union(near.select("query", "id", "dist", F.lit(False))).dropDuplicates(["query", "id"]))
     while True:
         fresh = (
             now.where("not done").join(around, "id").select("query", F.explode("near").alias("id")).distinct()
@@ -209,7 +225,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, most: int = 10) -
     members = alike.select("v", F.col("id").alias("member")).join(nodes, "v").select("id", "member")
     wanted = tables.write(usable(queries).dropDuplicates(["id"]))
     walked = Window.partitionBy("query").orderBy("dist", "id")
-    found = search_graph(wanted, nodes, neighbour_graph(nodes)).withColumn("r", F.row_number().over(walked)).where(F.col("r") <= 3 * most)
+    found = search_graph(wanted, nodes, *neighbour_graph(nodes, wanted)).withColumn("r", F.row_number().over(walked)).where(F.col("r") <= 3 * most)
     exact = (
         found.join(nodes, "id").join(wanted.toDF("query", "q"), "query").select("query", "id", distance(F.col("q"), F.col("v")).alias("dist"))
     )

@@ -204,6 +204,21 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 150 and {r.query_id for r in found} == set(range(0, 1500, 100))
 
 
+def test_neighbours_in_many_small_clusters(spark):
+    r = np.random.default_rng(5)
+    centres = np.repeat(r.standard_normal((600, 16)) * 10, 30, axis=0)  # more than a vector has links
+    x = (centres + r.standard_normal(centres.shape)).astype(np.float32)
+    stored = np.arange(len(x)) % 30 != 29  # the last of each cluster is only asked for
+    table = lambda ids: spark.createDataFrame([(int(i), x[i].tolist()) for i in ids], "id long, v array<float>")
+    asked = [*range(0, len(x), 180), *range(29, len(x), 180)]
+    found = neighbours.nearest_neighbours(table(np.flatnonzero(stored)), table(asked)).collect()
+    hits = Counter()
+    for q in asked:
+        dist = np.where(stored & (np.arange(len(x)) != q), ((x.astype(float) - x[q]) ** 2).sum(1), np.inf)
+        hits[bool(stored[q])] += len(set(np.argsort(dist)[:10].tolist()) & {r.vec_id for r in found if r.query_id == q})
+    assert min(hits[True], hits[False]) >= 0.9 * 1000
+
+
 def test_empty_tables(empty, spark):
     assert repetition.repetition_rules(empty).count() == 0
     assert near_duplicates.near_duplicates(empty).count() == 0
