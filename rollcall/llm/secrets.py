@@ -29,7 +29,7 @@ KINDS = (
 )
 FORMAT = "format"  # kind of the spans that only the automata find
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-MAX_EXAMPLES = 3_000
+MAX_EXAMPLES = 3_000  # of each kind
 PLACEHOLDER = "[secret]"
 
 Span = tuple[int, int, int, str, str]  # start, place of the kind, end, kind, the credential itself
@@ -70,18 +70,18 @@ def all_spans(text: str, formats: Formats) -> list[Span]:
 
 
 def learn_formats(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> Formats:
-    """Automata from at most ``max_examples`` distinct credentials that the patterns find in ``documents``."""
+    """Automata from at most ``max_examples`` distinct credentials of each kind that the patterns find in ``documents``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = {(s[3], s[4][:256]) for t in utf8(batch.column("text")) if t for s in known_spans(t.decode("utf-8", "replace"))}
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()), pa.array([v for _, v in found], pa.string())], ["kind", "value"])
 
-    found = RunTables("secrets").write(documents.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "kind string, value string"))
-    rows = bounded_sample(found, max_examples, "kind", "value").collect()
+    texts = documents.select(F.col("text").cast("string").alias("text"))
+    found = RunTables("secrets").write(texts.mapInArrow(run, "kind string, value string").distinct())
     automata = {}
-    for kind in sorted({r["kind"] for r in rows}):
-        values = [r["value"] for r in rows if r["kind"] == kind]
+    for kind in sorted(k[0] for k in KINDS):
+        values = [r["value"] for r in bounded_sample(found.where(F.col("kind") == kind), max_examples, "value").collect()]
         if len(values) >= 20:
             automaton = infer(values[::2])  # the other half sets the bar
             automata[kind] = automaton, float(np.quantile([automaton.score(v) for v in values[1::2]], 0.05))

@@ -166,6 +166,16 @@ def test_secrets_and_their_formats(spark):
     assert masked[0] == "some words [secret] and more" and masked[200] is None
 
 
+def test_rare_kinds_of_secrets_are_learned_beside_common_and_repeated_ones(spark):
+    r = random.Random(12)
+    made_up = lambda start, chars, n: start + "".join(r.choices(chars, k=n))
+    keys = " ".join(made_up("AKIA", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", 16) for _ in range(30))
+    texts = [keys + "".join(f" password={made_up('', 'ghijkl', 14)}" for _ in range(100)) for _ in range(40)]
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(40)
+    assert set(secrets.learn_formats(documents, max_examples=60).automata) == {"access", "assign"}
+    assert set(secrets.learn_formats(documents.selectExpr("doc_id", "substring(text, 1, 629) AS text"), max_examples=60).automata) == {"access"}
+
+
 def test_automaton_prefers_its_format():
     automaton = automata.infer([f"{i:04d}-ab" for i in range(300)])
     assert automaton.score("9876-ba") > automaton.score("ab-9876") + 1
