@@ -28,7 +28,7 @@ KINDS = (
     ("hex", re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
 FORMAT = "format"  # kind of the spans that only the automata find
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")  # as short as the shortest known credential
 MAX_EXAMPLES = 3_000  # of each kind
 PLACEHOLDER = "[secret]"
 
@@ -57,14 +57,14 @@ class Formats:
 
 
 def all_spans(text: str, formats: Formats) -> list[Span]:
-    """Known spans, and candidates of a known format that overlap none of them."""
+    """Known spans, and candidates of a known format that reach beyond them; such a candidate can overlap known spans."""
     spans = known_spans(text)
     more = []
     for m in CANDIDATE.finditer(text):
         word = m.group()
         if word.isalpha() or not any(c.isdigit() for c in word) or not any(c.isalpha() for c in word):
             continue
-        if all(m.end() <= s[0] or m.start() >= s[2] for s in spans) and formats.fits(word):
+        if not any(s[0] <= m.start() and m.end() <= s[2] for s in spans) and formats.fits(word):
             more.append((m.start(), len(KINDS), m.end(), FORMAT, word))
     return sorted(spans + more)
 

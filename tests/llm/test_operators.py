@@ -176,6 +176,16 @@ def test_rare_kinds_of_secrets_are_learned_beside_common_and_repeated_ones(spark
     assert set(secrets.learn_formats(documents.selectExpr("doc_id", "substring(text, 1, 629) AS text"), max_examples=60).automata) == {"access"}
 
 
+def test_short_secrets_and_those_around_known_patterns_are_masked_whole(spark):
+    r = random.Random(13)
+    short = lambda: "".join(r.choice("ghijkl") + r.choice("0123456789") for _ in range(6))
+    long = lambda: "ZX" + "".join(r.choices("0123456789abcdef", k=16)) + "".join(r.choices("QRSTUV", k=6))
+    for made_up in (short, long):
+        documents = spark.createDataFrame([(i, f"password = {made_up()}") for i in range(300)], "doc_id long, text string")
+        formats = secrets.learn_formats(documents)
+        assert [secrets.without_secrets(f"see {made_up()} here", formats) for _ in range(20)].count("see [secret] here") >= 15
+
+
 def test_automaton_prefers_its_format():
     automaton = automata.infer([f"{i:04d}-ab" for i in range(300)])
     assert automaton.score("9876-ba") > automaton.score("ab-9876") + 1
