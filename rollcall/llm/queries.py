@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import language_model, mixing, near_duplicates, neighbours, packing, repeats, repetition, secrets, toxicity, warc
+from rollcall.llm import byte_pairs, language_model, mixing, near_duplicates, neighbours, packing, repeats, repetition, secrets, toxicity, warc, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,22 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats text found elsewhere, and a checksum of what is left."""
     cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's token ids and of the bytes they decode to."""
+    encoded = byte_pairs.encode_texts(_table(spark, folder, "documents"), tokenizer_file())
+    written = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return byte_pairs.decode_ids(encoded, tokenizer_file()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four strongest uncorrelated components of all embeddings."""
+    embeddings = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(embeddings.select("embedding"), 4)
+    n, error = (model.n, model.identity_error) if model else (0, 0.0)
+    return whitening.whiten(embeddings, model).withColumns({"n": F.lit(n).cast("long"), "identity_error": F.lit(error)}).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    )
