@@ -109,6 +109,12 @@ def encode_texts(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATT
     return texts.mapInArrow(run, f"doc_id {id_type}, ids array<int>")
 
 
+def _joined(pieces: pa.BinaryArray) -> bytes:
+    """All pieces of a newly made array one after another, as they lie in memory."""
+    _, ends, data = pieces.buffers()
+    return data.to_pybytes()[: np.frombuffer(ends, np.int32)[len(pieces)]] if len(pieces) else b""
+
+
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids, ...) as doc_id, ids and ``decoded``, the bytes that the ids stand for; none for null ids."""
     import sentencepiece
@@ -116,12 +122,13 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(read_ranks(rank_file)))
     bytes_of = {ord(c): b for b, c in enumerate(byte_characters())}
     pieces = [model.id_to_piece(i).translate(bytes_of).encode("latin-1") for i in range(model.get_piece_size() - 1)]
-    table = encoded.sparkSession.sparkContext.broadcast(pieces)
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
     id_type = encoded.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.array(shared.value, pa.binary())
         for batch in batches:
-            texts = [b"".join(map(table.value.__getitem__, ids or ())) for ids in batch.column("ids").to_pylist()]
+            texts = [_joined(table.take(ids.values)) if ids.is_valid else b"" for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     return encoded.select("doc_id", F.col("ids").cast("array<int>").alias("ids")).mapInArrow(run, f"doc_id {id_type}, ids array<int>, decoded binary")
