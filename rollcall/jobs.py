@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import aggregates, filters, graph, joins, marks, nested, sampling, search
-from rollcall.plans import insights, reports
+from rollcall.plans import contacts, database, insights, reports, text_index
 from rollcall.sources import exports
 from rollcall.schemas import (
     DEFAULT_END,
@@ -34,6 +34,11 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _searched(spark: SparkSession, root: str) -> Tables:
+    """The tables with the stored text index of their materials, for jobs that start from a search term."""
+    return Tables(spark, root, text_index.current_index(spark, root))
+
+
 def _smallest_group(t) -> F.Column:
     return t.study_groups.agg(F.min("group_id")).scalar()
 
@@ -42,15 +47,15 @@ def _smallest_group(t) -> F.Column:
 
 
 def low_attendance_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.low_attendance_report(_t(spark, root))
+    return reports.low_attendance_report(_searched(spark, root))
 
 
 def low_attendance_recorded(spark: SparkSession, root: str) -> DataFrame:
-    return reports.low_attendance_recorded(_t(spark, root))
+    return reports.low_attendance_recorded(_searched(spark, root))
 
 
 def nest_attendance_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.nest_attendance_report(_t(spark, root), as_of=AS_OF)
+    return reports.nest_attendance_report(_searched(spark, root), as_of=AS_OF)
 
 
 def course_audience_planned(spark: SparkSession, root: str) -> DataFrame:
@@ -88,55 +93,34 @@ def text_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_search_top_n(spark: SparkSession, root: str) -> DataFrame:
-    return search.text_search_top_n(read_table(spark, root, "materials"), DEFAULT_TERM, 1000)
+    t = _searched(spark, root)
+    return search.text_search_top_n(t.materials, DEFAULT_TERM, 1000, t.text_index)
 
 
 def matching_classes(spark: SparkSession, root: str) -> DataFrame:
-    return search.matching_classes(read_table(spark, root, "materials"), DEFAULT_TERM, REPORT_MAX_HITS)
+    t = _searched(spark, root)
+    return search.matching_classes(t.materials, DEFAULT_TERM, REPORT_MAX_HITS, t.text_index)
 
 
 def matching_sessions_in_period(spark: SparkSession, root: str) -> DataFrame:
-    return reports.matching_sessions_in_period(_t(spark, root))
+    return reports.matching_sessions_in_period(_searched(spark, root))
 
 
 def selected_session_count(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.selected_session_count(reports.matching_sessions_in_period(_t(spark, root)))
+    return aggregates.selected_session_count(reports.matching_sessions_in_period(_searched(spark, root)))
 
 
 def sessions_in_period(spark: SparkSession, root: str) -> DataFrame:
     return reports.sessions_in_period(_t(spark, root), DEFAULT_START, DEFAULT_END)
 
 
-def text_index(spark: SparkSession, root: str) -> DataFrame:
-    return search.text_index(read_table(spark, root, "materials"))
-
-
 def text_index_build(spark: SparkSession, root: str) -> DataFrame:
-    """Write the postings and document tables of the materials; return the stored postings."""
+    """Write a new text index of the materials; return the stored postings."""
     from rollcall.sources import storage
 
-    materials = read_table(spark, root, "materials")
     folder = storage.job_folder(spark, "text-index")
-    write_text_index(materials, folder)
-    return storage.read_current(spark, f"{folder}/postings")
-
-
-def write_text_index(materials: DataFrame, folder: str) -> None:
-    """Store postings sorted by token (so token filters skip row groups) and the document table.
-
-    Ranges are cut on (token, material_id), not on token alone, so the
-    postings of a very common token spread over several files instead of
-    landing in one task.
-    """
-    from rollcall.sources import storage
-
-    postings = (
-        search.text_index(materials)
-        .repartitionByRange("token", "material_id")
-        .sortWithinPartitions("token", "material_id")
-    )
-    storage.replace_table(postings, f"{folder}/postings")
-    storage.replace_table(search.index_documents(materials), f"{folder}/documents")
+    text_index.build_index(read_table(spark, root, "materials"), folder)
+    return text_index.read_index(spark, folder)[0]
 
 
 # -- scans, filters and lookups ---------------------------------------------------
@@ -308,7 +292,7 @@ def write_graph(t, folder: str) -> DataFrame:
 
 
 def attendance_counts_planned(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
+    t = _searched(spark, root)
     selected = reports.matching_sessions_in_period(t)
     return aggregates.attendance_counts_planned(
         selected, t.students, t.study_groups, t.classes, t.courses, t.attendances
@@ -400,6 +384,10 @@ def classes_without_materials(spark: SparkSession, root: str) -> DataFrame:
     return insights.classes_without_materials(_t(spark, root))
 
 
+def contact_tracing(spark: SparkSession, root: str) -> DataFrame:
+    return contacts.contact_tracing(_t(spark, root))
+
+
 def group_namesakes(spark: SparkSession, root: str) -> DataFrame:
     return insights.group_namesakes(_t(spark, root))
 
@@ -431,8 +419,8 @@ def fill_missing_attendance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_top_up(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    classes = search.matching_classes(t.materials, DEFAULT_TERM, LOADER_MAX_HITS)
+    t = _searched(spark, root)
+    classes = search.matching_classes(t.materials, DEFAULT_TERM, LOADER_MAX_HITS, t.text_index)
     sessions = joins.sessions_for_classes(t.schedule, classes)
     session_groups = joins.group_timetable(sessions, t.classes, t.courses, t.study_groups)
     return sampling.stratified_top_up(session_groups, t.students, t.attendances, 0.3, 0.6, SEED)
@@ -441,6 +429,13 @@ def stratified_top_up(spark: SparkSession, root: str) -> DataFrame:
 # -- loads, exports and streams -----------------------------------------------------------
 
 
+def database_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all tables into a new store that keeps the database's constraints; return what became of their rows."""
+    from rollcall.sources import storage
+
+    return database.load_database(_t(spark, root), storage.job_folder(spark, "database"))
+
+
 def attendance_load(spark: SparkSession, root: str) -> DataFrame:
     """Load raw marks into the keyed attendance table; unknown ids go to a quarantine table."""
     from rollcall.sources import storage
@@ -509,7 +504,7 @@ def report_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.schemas import ATTENDANCE_REPORT_DOC
     from rollcall.sources import storage
 
-    report = reports.nest_attendance_report(_t(spark, root), as_of=AS_OF)
+    report = reports.nest_attendance_report(_searched(spark, root), as_of=AS_OF)
     path = storage.job_folder(spark, "report-json")
     exports.write_report_json(report, path)
     return exports.read_report_json(spark, path, ATTENDANCE_REPORT_DOC)

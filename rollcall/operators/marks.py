@@ -69,6 +69,19 @@ def earliest_marks_dated(attendances: DataFrame) -> DataFrame:
     )
 
 
+def earliest_rows(attendances: DataFrame) -> DataFrame:
+    """The whole earliest row of each pair, in the columns of ``attendances``."""
+    keyed = attendances.select(*PAIR, mark_order().alias("_k"), F.coalesce(F.unix_date("date"), F.lit(_NO_DATE)).alias("_d")).repartition(*PAIR)
+    dated = keyed.groupBy(*PAIR, "_k").agg(F.min("_d").alias("_d"))
+    best = dated.groupBy(*PAIR).agg(F.min("_k").alias("_k"), F.min_by("_d", "_k").alias("_d"))
+    return best.select(
+        *PAIR,
+        _presence_of(F.col("_k")).alias("presence"),
+        F.when(F.col("_d") != _NO_DATE, F.date_from_unix_date(F.col("_d").cast("int"))).alias("date"),
+        F.timestamp_micros(F.shiftright("_k", 2)).alias("recorded_at"),
+    )
+
+
 def present_pairs(marks: DataFrame) -> DataFrame:
     """(student_id, schedule_id) of pairs whose earliest mark says present."""
     return earliest_marks(marks).filter(F.col("presence")).select(*PAIR)

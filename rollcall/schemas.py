@@ -72,6 +72,7 @@ TABLES: dict[str, T.StructType] = {
         ("schedule_id", L), ("title", S), ("start_time", D), ("end_time", D), ("class_id", L)
     ),
     "materials": _struct(("material_id", L), ("title", S), ("content", S), ("class_id", L)),
+    "teaching_days": _struct(("day_id", L), ("date", D), ("slots", I)),
     "attendances": _struct(
         ("student_id", L),
         ("schedule_id", L),

@@ -174,20 +174,48 @@ def upsert_rows(path: str, rows: DataFrame, keys: list[str]) -> int:
     changed = spark.read.schema(rows.schema).parquet(fresh)
     if changed.isEmpty():
         return current_version(spark, path)
+    return _commit(spark, path, [*_parts_without(spark, path, stored, changed.select(*keys)), fresh])
+
+
+def _parts_without(spark: SparkSession, path: str, stored: DataFrame, gone: DataFrame) -> list[str]:
+    """The stored table's parts without the keys in ``gone``; only data files that hold one are written anew."""
+    keys = gone.columns
     touched = {
         "/".join(r.file.split("/")[-2:])
-        for r in stored.select(*keys, F.col("_metadata.file_path").alias("file"))
-        .join(changed.select(*keys), keys, "left_semi")
-        .select("file")
-        .distinct()
-        .collect()
+        for r in stored.select(*keys, F.col("_metadata.file_path").alias("file")).join(gone, keys, "left_semi").select("file").distinct().collect()
     }
     files = {f[f.rindex("_data-"):]: f for f in _data_files(spark, path)}
     parts = [f for name, f in files.items() if name not in touched]
     if touched:
         old = spark.read.schema(stored.schema).parquet(*[files[name] for name in sorted(touched)])
-        parts.append(_write_folder(old.join(changed.select(*keys), keys, "left_anti").select(old.columns), path))
-    return _commit(spark, path, [*parts, fresh])
+        parts.append(_write_folder(old.join(gone, keys, "left_anti").select(old.columns), path))
+    return parts
+
+
+def replace_keys(path: str, gone: DataFrame, rows: DataFrame) -> int:
+    """Take out all stored rows with a key in ``gone`` (key columns only) and add ``rows``, in one new version."""
+    spark = rows.sparkSession
+    fresh = _write_folder(rows, path)
+    return _commit(spark, path, [*_parts_without(spark, path, read_current(spark, path), gone), fresh])
+
+
+def _digest(df: DataFrame) -> tuple:
+    """Row count and sums of two hashes of the rows: equal for equal contents in any order."""
+    sums = [F.sum(F.xxhash64(F.lit(seed), *df.columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(df.agg(F.count("*"), *sums).first())
+
+
+def replace_if_changed(df: DataFrame, path: str) -> int:
+    """As replace_table, but equal contents keep the committed version."""
+    spark = df.sparkSession
+    folder = _write_folder(df, path)
+    if current_version(spark, path):
+        stored = read_current(spark, path)
+        if stored.schema.simpleString() == df.schema.simpleString() and _digest(stored) == _digest(spark.read.schema(df.schema).parquet(folder)):
+            fs, p = _fs(spark, folder)
+            fs.delete(p, True)  # written just above and part of no version
+            return current_version(spark, path)
+    return _commit(spark, path, [folder])
 
 
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame:

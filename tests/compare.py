@@ -22,6 +22,7 @@ TABLE_NAMES = [
     "schedule",
     "materials",
     "attendances",
+    "teaching_days",
 ]
 
 

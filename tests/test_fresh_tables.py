@@ -5,13 +5,17 @@ import shutil
 import pytest
 
 from rollcall import jobs
+from rollcall.schemas import TABLES
 from tests.compare import diff
 
 REPORTS = ["low_attendance_report", "course_audience_actual", "text_search_top_n", "attendance_sessions", "group_hours_report"]
 
 
 def copy(source, target):
-    shutil.copytree(source, target, dirs_exist_ok=True)
+    """The contents only: the source may be read-only, and is copied over an earlier copy."""
+    target.mkdir(exist_ok=True)
+    for table in TABLES:
+        shutil.copyfile(f"{source}/{table}.parquet", target / f"{table}.parquet")
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -97,12 +97,12 @@ def test_the_only_cross_product_is_the_requested_grid(spark, root):
 
 
 def test_indexed_search_reads_only_the_term_postings(spark, root):
-    from rollcall.plans import reports
+    from rollcall.plans import reports, text_index
     from rollcall.sources import storage
     from rollcall.sources.tables import Tables
 
     folder = storage.job_folder(spark, "test-plan-index")
-    jobs.write_text_index(Tables(spark, root).materials, folder)
+    text_index.build_index(Tables(spark, root).materials, folder)
     t = Tables(spark, root, index=folder)
     selected = reports.matching_sessions_in_period(t)
     assert sorted(selected.collect()) == sorted(reports.matching_sessions_in_period(Tables(spark, root)).collect())

@@ -199,12 +199,12 @@ def test_absence_streaks(spark):
 
 
 def test_reports_read_a_stored_text_index(spark):
-    from rollcall import jobs
+    from rollcall.plans import text_index
     from rollcall.sources import storage
 
     t = table_set(spark)
     folder = storage.job_folder(spark, "test-index")
-    jobs.write_text_index(t.materials, folder)
+    text_index.build_index(t.materials, folder)
     index = (storage.read_current(spark, f"{folder}/postings"), storage.read_current(spark, f"{folder}/documents"))
     indexed = t.replace(text_index=index)
     assert reports.low_attendance_report(indexed).collect() == reports.low_attendance_report(t).collect()
