@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import aggregates, filters, graph, joins, marks, nested, sampling, search
-from rollcall.plans import contacts, database, insights, reports, text_index
+from rollcall.plans import contacts, database, forecast, insights, reports, text_index
 from rollcall.sources import exports
 from rollcall.schemas import (
     DEFAULT_END,
@@ -388,6 +388,29 @@ def contact_tracing(spark: SparkSession, root: str) -> DataFrame:
     return contacts.contact_tracing(_t(spark, root))
 
 
+def timetable_clashes(spark: SparkSession, root: str) -> DataFrame:
+    return insights.timetable_clashes(_t(spark, root))
+
+
+def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return insights.ignored_corrections(_t(spark, root))
+
+
+def topic_attendance(spark: SparkSession, root: str) -> DataFrame:
+    return insights.topic_attendance(_searched(spark, root))
+
+
+def attendance_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Store the forecast, and beside it how it compares with the later marks; return the forecast."""
+    from rollcall.sources import storage
+
+    t, folder = _t(spark, root), storage.job_folder(spark, "forecast")
+    storage.replace_table(forecast.attendance_forecast(t), f"{folder}/forecast")
+    stored = storage.read_current(spark, f"{folder}/forecast")
+    storage.replace_table(forecast.forecast_quality(t, stored), f"{folder}/quality")
+    return stored
+
+
 def group_namesakes(spark: SparkSession, root: str) -> DataFrame:
     return insights.group_namesakes(_t(spark, root))
 

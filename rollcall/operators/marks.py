@@ -31,7 +31,8 @@ def mark_order(recorded_at: str = "recorded_at", presence: str = "presence") ->
     return F.unix_micros(F.col(recorded_at)) * 4 + presence_rank(presence)
 
 
-def _presence_of(key: Column) -> Column:
+def presence_of(key: Column) -> Column:
+    """The presence that a mark's sort key holds."""
     r = F.pmod(key, F.lit(4))
     return F.when(r == 0, F.lit(True)).when(r == 1, F.lit(False)).otherwise(F.lit(None).cast("boolean"))
 
@@ -42,7 +43,7 @@ def earliest_marks(attendances: DataFrame) -> DataFrame:
         attendances.select(*PAIR, mark_order().alias("_k"))
         .groupBy(*PAIR)
         .agg(F.min("_k").alias("_k"))
-        .select(*PAIR, _presence_of(F.col("_k")).alias("presence"))
+        .select(*PAIR, presence_of(F.col("_k")).alias("presence"))
     )
 
 
@@ -62,7 +63,7 @@ def earliest_marks_dated(attendances: DataFrame) -> DataFrame:
     best = per_key.groupBy(*PAIR).agg(F.min("_k").alias("_k"), F.min_by("_d", "_k").alias("_d"))
     return best.select(
         *PAIR,
-        _presence_of(F.col("_k")).alias("presence"),
+        presence_of(F.col("_k")).alias("presence"),
         F.when(F.col("_d") == _NO_DATE, F.lit(None).cast("date"))
         .otherwise(F.date_from_unix_date(F.col("_d").cast("int")))
         .alias("date"),
@@ -76,7 +77,7 @@ def earliest_rows(attendances: DataFrame) -> DataFrame:
     best = dated.groupBy(*PAIR).agg(F.min("_k").alias("_k"), F.min_by("_d", "_k").alias("_d"))
     return best.select(
         *PAIR,
-        _presence_of(F.col("_k")).alias("presence"),
+        presence_of(F.col("_k")).alias("presence"),
         F.when(F.col("_d") != _NO_DATE, F.date_from_unix_date(F.col("_d").cast("int"))).alias("date"),
         F.timestamp_micros(F.shiftright("_k", 2)).alias("recorded_at"),
     )

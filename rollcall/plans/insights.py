@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.expressions import attendance_percent
-from rollcall.operators import aggregates, joins, nested
-from rollcall.operators.marks import PAIR, present_pairs
+from rollcall.operators import aggregates, joins, nested, search
+from rollcall.operators.marks import PAIR, known_marks, mark_order, presence_of, present_pairs
 
 QUANTILE_ACCURACY = 10000
 
@@ -407,3 +407,56 @@ def classes_without_materials(t) -> DataFrame:
     return bare.join(
         t.courses.select("course_id", F.col("title").alias("course_title")), "course_id", "left"
     ).select("class_id", "course_id", "course_title", "title", "type", "date")
+
+
+def timetable_clashes(t) -> DataFrame:
+    """group_id, date, sessions, slots of the days on which a group has more sessions than the day can hold.
+
+    Sessions are counted per specialty and day, which all its groups share. A
+    day listed several times holds the largest number given; days that are not
+    listed, or only with null slots, have no clashes.
+    """
+    days = t.teaching_days.groupBy("date").agg(F.max("slots").alias("slots"))
+    sessions = joins.session_courses(t.schedule, t.classes, t.courses)
+    daily = sessions.groupBy("spec_id", F.col("start_time").alias("date")).agg(F.count("*").alias("sessions"))
+    clashes = daily.join(days, "date").where("sessions > slots")
+    return clashes.join(t.study_groups.select("group_id", "spec_id"), "spec_id").select("group_id", "date", "sessions", "slots")
+
+
+def ignored_corrections(t) -> DataFrame:
+    """student_id, schedule_id, presence_kept, presence_last, corrected_at of pairs whose last mark differs from the kept first.
+
+    Both marks come from one pass over the raw marks. The last one is the
+    latest that says whether the student was there; a first mark without
+    presence differs from it either way.
+    """
+    last = F.when(F.col("presence").isNotNull(), F.unix_micros("recorded_at") * 2 + F.col("presence").cast("int"))
+    pairs = t.attendances.select(*PAIR, mark_order().alias("first"), last.alias("last")).groupBy(*PAIR).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    told = pairs.select(
+        *PAIR,
+        presence_of(F.col("first")).alias("presence_kept"),
+        (F.pmod("last", F.lit(2)) == 1).alias("presence_last"),
+        F.timestamp_micros(F.shiftright("last", 1)).alias("corrected_at"),
+    )
+    changed = told.where(F.col("presence_last").isNotNull() & ~F.col("presence_last").eqNullSafe(F.col("presence_kept")))
+    return known_marks(changed, t.students, t.schedule)
+
+
+def topic_attendance(t) -> DataFrame:
+    """token, sessions, planned, attended, attendance_percent over the sessions whose class has a material with the token.
+
+    Sessions are summed up per class first, so a word meets one row for each
+    class that has it, and the sums per word start in the tasks that hold
+    these rows. No students or sessions are paired with words.
+    """
+    members = joins.student_groups(t.students, t.study_groups).groupBy("spec_id").agg(F.count("*").alias("members"))
+    held = joins.session_courses(t.schedule, t.classes, t.courses).groupBy("class_id", "spec_id").agg(F.count("*").alias("sessions"))
+    came = _present_expected(t, ["class_id"]).groupBy("class_id").agg(F.count("*").alias("attended"))
+    classes = held.join(members, "spec_id").join(came, "class_id", "left").select(
+        "class_id", "sessions", (F.col("sessions") * F.col("members")).alias("planned"), F.coalesce("attended", F.lit(0)).alias("attended")
+    )
+    index = getattr(t, "text_index", None)
+    postings = index[0] if index else search.text_index(t.materials)
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("sessions", "planned", "attended")]
+    words = postings.select("token", "class_id").distinct().join(classes, "class_id").groupBy("token").agg(*sums)
+    return words.withColumn("attendance_percent", F.lit(100.0) * F.col("attended") / F.col("planned"))

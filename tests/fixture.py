@@ -64,6 +64,7 @@ def seed_rows() -> dict[str, list[tuple]]:
         ]
         docs.append((u, f"University {u}", insts))
     rows["org_documents"] = docs
+    rows["teaching_days"] = [(n, d(DATES[n]), 3) for n in rng]
     return rows
 
 
