@@ -2,25 +2,30 @@
 
 Every page is one record. Pages with the same payload share it: the first is a
 response, the others are revisits that refer to it and keep only their HTTP
-headers, so their payload's size and digest stay known. Records are laid out
-by archive, and their offsets follow from their lengths. A reader takes the
-index rows it wants, sorts them by place and joins neighbouring ranges into one
-read, so a few records cost a few short reads and all records one pass.
+headers, so their payload's size and digest stay known. Each task writes its
+pages into archives of its own, compressed record by record, and notes where
+every record lies. A reader takes the index rows it wants, sorts them by place
+and joins neighbouring ranges into one read, so a few records cost a few short
+reads and all records one pass.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.tables import RunTables
-from rollcall.sources.storage import job_folder
+from rollcall.llm.tables import RunTables, slices, utf8
+from rollcall.sources.storage import _fs, job_folder
 
-ARCHIVE_BYTES = 32 << 20
+ARCHIVE_BYTES = 256 << 20  # an archive ends with the record that reaches this size
+COMPRESSION = 3
+GZIP = 31  # zlib's window size for gzip members
 LEAST_SHARED = 100  # smaller payloads are stored every time
 CRLF = "\r\n"
 LONGEST_READ = 8 << 20
@@ -69,37 +74,58 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
     )
 
 
+def _opened(path: str):
+    """The file system of a path as Hadoop writes it, and the path there."""
+    from pyarrow import fs
+
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(path if rest.startswith("//") else f"{scheme}://{rest}")
+
+
 def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Write ``pages`` (page_id, url, html) as WARC files and return their index.
+    """Write ``pages`` (page_id, url, html) as compressed WARC files and return their index.
 
     One index row per record: page_id, url, digest, record_type, refers_to,
     file, offset, length. Null texts and addresses count as empty. A page
     without an id is always stored whole, as are equal rows of the page that
-    others refer to.
+    others refer to. A task that is run again writes new archives; the index
+    names only those of the runs that counted.
     """
     spark = pages.sparkSession
-    folder = job_folder(spark, "warc")
-    total = pages.agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 700)).first()[0] or 0
-    archives = int(total // archive_bytes) + 1
-    length = F.octet_length("head").cast("long") + F.octet_length("body")
-    archive = F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)).cast("int")
-    order = Window.partitionBy("archive").orderBy("page_id", "url", "digest")
-    records = _records(pages, date).withColumn("archive", archive)
-    # The records' separator is part of the file, not of a record.
-    offset = F.coalesce(F.sum(F.col("length") + 4).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    (
-        records.repartition(min(archives, 4096), "archive").sortWithinPartitions("archive", "page_id", "url", "digest")
-        .select("archive", F.concat("head", "body").alias("value"))
-        .write.partitionBy("archive").option("lineSep", CRLF * 2).text(f"{folder}/archives")
-    )
-    places = (
-        records.withColumn("length", length).drop("head", "body").withColumn("offset", offset)
-    )
-    places.write.parquet(f"{folder}/places")
-    files = spark.read.format("binaryFile").load(f"{folder}/archives").select(
-        F.regexp_extract("path", r"/archive=(\d+)/", 1).cast("int").alias("archive"), F.col("path").alias("file")
-    )
-    return spark.read.parquet(f"{folder}/places").join(files, "archive").drop("archive")
+    fs, path = _fs(spark, f"{job_folder(spark, 'warc')}/archives")
+    fs.mkdirs(path)
+    folder = str(fs.makeQualified(path).toString())
+    id_type = pages.schema["page_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, file = None, ""
+        try:
+            for batch in slices(batches, "body"):
+                places = []
+                for head, body in zip(utf8(batch.column("head")), utf8(batch.column("body"))):
+                    if out is None:
+                        file = f"{folder}/{uuid.uuid4().hex}.warc.gz"
+                        system, name = _opened(file)
+                        out = system.open_output_stream(name, compression=None)
+                    member = zlib.compressobj(COMPRESSION, wbits=GZIP)
+                    record = member.compress(head + body + 2 * CRLF.encode()) + member.flush()
+                    places.append((file, out.tell(), len(record)))
+                    out.write(record)
+                    if out.tell() >= archive_bytes:
+                        out.close()
+                        out = None
+                files, offsets, lengths = zip(*places) if places else ((), (), ())
+                kept = [batch.column(c) for c in ("page_id", "url", "digest", "record_type", "refers_to")]
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, pa.array(files, pa.string()), pa.array(offsets, pa.int64()), pa.array(lengths, pa.int64())],
+                    ["page_id", "url", "digest", "record_type", "refers_to", "file", "offset", "length"],
+                )
+        finally:
+            if out is not None:
+                out.close()
+
+    schema = f"page_id {id_type}, url string, digest string, record_type string, refers_to {id_type}, file string, offset long, length long"
+    return RunTables("warc").write(_records(pages, date).mapInArrow(run, schema))
 
 
 def _ranges(rows: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
@@ -111,9 +137,9 @@ def _ranges(rows: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
             start = i
 
 
-def _parsed(record: bytes) -> tuple[str, int, str]:
+def _parsed(member: bytes) -> tuple[str, int, str]:
     """Type, payload size and payload digest of one record; a stored payload is measured, a shared one looked up in the headers."""
-    head, _, block = record.partition(b"\r\n\r\n")
+    head, _, block = zlib.decompress(member, GZIP).removesuffix(2 * CRLF.encode()).partition(b"\r\n\r\n")
     http, _, payload = block.partition(b"\r\n\r\n")
     fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
     kind = fields[b"WARC-Type"].decode()
@@ -137,15 +163,12 @@ def read_archives(index: DataFrame) -> DataFrame:
     id_type = index.schema["page_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
         for batch in batches:
             rows = list(zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "length"))))
             found = []
             for first, last in _ranges(rows):
                 file, start, _ = rows[first]
-                scheme, _, rest = file.partition(":")
-                system, path = fs.FileSystem.from_uri(f"{scheme}://{rest}" if not rest.startswith("//") else file)
+                system, path = _opened(file)
                 with system.open_input_file(path) as f:
                     data = f.read_at(sum(rows[last - 1][1:]) - start, start)
                 found += [_parsed(data[o - start : o - start + n]) for _, o, n in rows[first:last]]

@@ -209,6 +209,15 @@ def test_archives_round_trip(spark):
     assert found == sorted(want, key=str)
 
 
+def test_selected_records_are_read_through_the_index(spark):
+    rows = [(i, f"http://a/{i}", f"<p>{words(40, i % 150)}</p>") for i in range(200)]
+    index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), archive_bytes=20_000)
+    assert index.select("file").distinct().count() > 3
+    found = {r.page_id: r for r in warc.read_archives(index.where("page_id IN (3, 77, 153)")).collect()}
+    assert {i: r.payload_digest for i, r in found.items()} == {i: hashlib.sha256(rows[i][2].encode()).hexdigest() for i in (3, 77, 153)}
+    assert (found[153].record_type, found[153].refers_to, found[153].payload_bytes) == ("revisit", 3, len(rows[3][2]))
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     r = np.random.default_rng(4)
     x = r.standard_normal((1500, 16)).astype(np.float32)
