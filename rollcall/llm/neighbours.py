@@ -68,7 +68,7 @@ class _Frame:
 
     def __init__(self, nodes: DataFrame):
         rows = nodes.orderBy(F.xxhash64("id")).limit(SAMPLE).collect()
-        x = np.array([r.v for r in rows], np.float64).reshape(len(rows), -1)
+        x = np.array([r.v for r in rows], np.float64) if rows else np.empty((0, 1))
         self.ids = np.array([r.id for r in rows], np.int64)
         self.middle = x.mean(axis=0) if len(rows) else 0.0
         self.scale = max(float(np.abs(x - self.middle).max(initial=0)), 1e-300)

@@ -12,6 +12,7 @@ pieces of each length and looks their places up.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,7 @@ from rollcall.llm.tables import RunTables, slices, utf8
 
 CAPACITY = 2048
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_BLANKS = re.compile(r"\s{1000}")
 _encoders: dict[bytes, object] = {}
 
 
@@ -36,6 +38,15 @@ def _encoder(ranks: bytes):
     return _encoders[ranks]
 
 
+def _ids(encoder, text: str) -> list[int]:
+    """The token ids of a text. One with a long run of blanks is split here, as the encoder's own search gives up on such runs."""
+    if not _LONG_BLANKS.search(text):
+        return encoder.encode_ordinary(text)
+    import regex
+
+    return [i for part in regex.findall(SPLIT_PATTERN, text) for i in encoder._encode_single_piece(part)]
+
+
 def cut_documents(documents: DataFrame, rank_file: str, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
     """Token pieces of every text: doc_id, piece, start, length, ids (little-endian 32-bit ids).
 
@@ -53,7 +64,7 @@ def cut_documents(documents: DataFrame, rank_file: str, end_id: int = 0, capacit
         for batch in slices(batches, "text"):
             rows, pieces, starts, lengths, ids = [], [], [], [], []
             for row, text in enumerate(utf8(batch.column("text"))):
-                tokens = np.array([*encoder.encode_ordinary((text or b"").decode("utf-8", "replace")), end_id], "<u4")
+                tokens = np.array([*_ids(encoder, (text or b"").decode("utf-8", "replace")), end_id], "<u4")
                 first = len(tokens) % capacity or capacity
                 edges = [0, *range(min(first, len(tokens)), len(tokens) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:])):

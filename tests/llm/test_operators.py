@@ -151,6 +151,18 @@ def test_packed_pieces_are_the_tokenizers_ids(documents, rows):
         assert after[1] == (before[1] + before[2] if before[0] == after[0] else 0)
 
 
+def test_a_million_blanks_are_packed(spark):
+    import os
+
+    from tokenizers import Tokenizer
+
+    text = "some" + " " * 1_000_000 + "words\n" + "\t" * 3000
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = b"".join(r.ids for r in packing.cut_documents(documents, queries.tokenizer_file()).orderBy("piece").collect())
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_secrets_and_their_formats(spark):
     r = random.Random(9)
     key = lambda start: start + "".join(r.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))
@@ -233,6 +245,20 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 150 and {r.query_id for r in found} == set(range(0, 1500, 100))
 
 
+def test_neighbours_of_doubles_far_from_zero(spark):
+    r = np.random.default_rng(14)
+    x = 1e6 + r.standard_normal((700, 12))
+    vectors = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(x)], "id long, v array<double>, near string").drop("near")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("id % 50 = 0")).collect()
+    hits = 0
+    for q in range(0, 700, 50):
+        dist = np.sqrt(((x - x[q]) ** 2).sum(1))
+        own = {f.vec_id: f.score for f in found if f.query_id == q}
+        assert len(own) == 10 and all(dist[i] == pytest.approx(s) for i, s in own.items())
+        hits += len({i for i in np.argsort(dist)[1:11]} & own.keys())
+    assert hits >= 0.95 * 140
+
+
 def test_neighbours_in_many_small_clusters(spark):
     r = np.random.default_rng(5)
     centres = np.repeat(r.standard_normal((600, 16)) * 10, 30, axis=0)  # more than a vector has links
@@ -260,4 +286,5 @@ def test_empty_tables(empty, spark):
     assert language_model.score_texts(flagged, language_model.fit(flagged, 1 << 20)).count() == 0
     vectors = spark.createDataFrame([], "id long, v array<float>")
     assert neighbours.nearest_neighbours(vectors, vectors).count() == 0
+    assert neighbours.nearest_neighbours(vectors, spark.createDataFrame([(1, [1.0, 2.0])], vectors.schema)).count() == 0
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
