@@ -75,7 +75,8 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
 
     ``copies`` says how often the mix takes the document, 0 to MOST_COPIES.
     Rows with the same id are drawn together; a null source is a source of
-    its own; columns of the added names are replaced. An empty table stays empty.
+    its own; columns of the added names are replaced, all others may have any
+    name. An empty table stays empty.
     """
     added = ("size", "source_size", "target", "copies")
     tables = RunTables("mixing")
@@ -111,11 +112,11 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     plan = tables.write(
         facts.join(cuts, F.col("s").eqNullSafe(F.col("source")), "left").drop("source").withColumn("cut", F.coalesce("cut", F.lit(-1.0)))
     )
-    kept = documents.drop(*added)
-    marked = kept.withColumn("size", word_count(F.col("text"))).join(plan.withColumnRenamed("s", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    extra = _rank(F.col("doc_id"), F.col("size"), F.col("rest") / F.greatest("source_size", F.lit(1)), F.col("mean"), seed) <= F.col("cut")
+    whole = documents.drop(*added).select(F.struct("*").alias("document"))
+    marked = whole.withColumn("size", word_count(F.col("document.text"))).join(plan, F.col("document.source").eqNullSafe(F.col("s")))
+    extra = _rank(F.col("document.doc_id"), F.col("size"), F.col("rest") / F.greatest("source_size", F.lit(1)), F.col("mean"), seed) <= F.col("cut")
     return marked.select(
-        *[kept[c] for c in kept.columns],
+        "document.*",
         "size",
         "source_size",
         "target",

@@ -30,6 +30,8 @@ KINDS = (
 FORMAT = "format"  # kind of the spans that only the automata find
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")  # as short as the shortest known credential
 MAX_EXAMPLES = 3_000  # of each kind
+MAX_LENGTH = 256  # of an example; comparing the states of longer ones takes minutes
+MIN_EXAMPLES = 20  # fewer do not tell a format
 PLACEHOLDER = "[secret]"
 
 Span = tuple[int, int, int, str, str]  # start, place of the kind, end, kind, the credential itself
@@ -69,12 +71,17 @@ def all_spans(text: str, formats: Formats) -> list[Span]:
     return sorted(spans + more)
 
 
-def learn_formats(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> Formats:
-    """Automata from at most ``max_examples`` distinct credentials of each kind that the patterns find in ``documents``."""
+def learn_formats(documents: DataFrame, max_examples: int = MAX_EXAMPLES, max_length: int = MAX_LENGTH) -> Formats:
+    """Automata of the credentials that the patterns find in ``documents``.
+
+    Each kind learns from at most ``max_examples`` distinct credentials, always
+    whole ones: those of over ``max_length`` characters are no examples. A kind
+    with fewer than MIN_EXAMPLES gets no automaton: only the fixed patterns find it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = {(s[3], s[4][:256]) for t in utf8(batch.column("text")) if t for s in known_spans(t.decode("utf-8", "replace"))}
+            found = {(s[3], s[4]) for t in utf8(batch.column("text")) if t for s in known_spans(t.decode("utf-8", "replace")) if len(s[4]) <= max_length}
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()), pa.array([v for _, v in found], pa.string())], ["kind", "value"])
 
     texts = documents.select(F.col("text").cast("string").alias("text"))
@@ -82,7 +89,7 @@ def learn_formats(documents: DataFrame, max_examples: int = MAX_EXAMPLES) -> For
     automata = {}
     for kind in sorted(k[0] for k in KINDS):
         values = [r["value"] for r in bounded_sample(found.where(F.col("kind") == kind), max_examples, "value").collect()]
-        if len(values) >= 20:
+        if len(values) >= MIN_EXAMPLES:
             automaton = infer(values[::2])  # the other half sets the bar
             automata[kind] = automaton, float(np.quantile([automaton.score(v) for v in values[1::2]], 0.05))
     return Formats(automata)

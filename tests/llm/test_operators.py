@@ -45,6 +45,20 @@ def test_repetition_counts():
     assert repetition.measure(None)[5] and repetition.measure(b"the same again " * 50)[5]
 
 
+def test_repetition_counts_equal_brute_force(rows):
+    blanks = " \t\n\v\f\r"
+    for text in [r[1] or "" for r in rows] + ["a b\n\na b\n a b\n#é $|\n", "x " * 7, "x " * 8, "x " * 9, "one\u00a0word \x1c two"]:
+        found = "".join(" " if c in blanks else c for c in text).split(" ")
+        found = [w for w in found if w]
+        windows = [tuple(found[i : i + 8]) for i in range(len(found) - 7)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)} if len(found) < 1000 else set()
+        lines = [line for line in text.split("\n") if line.strip(blanks)]
+        n, chars, symbols, copies, again, failed, *_ = repetition.measure(text.encode())
+        assert (n, chars, again) == (len(found), sum(map(len, found)), len(repeated))
+        assert (symbols, copies) == (sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)))
+        assert failed == (n < 20 or 100 * again > 30 * n)
+
+
 def test_near_duplicates_equal_brute_force(documents, rows):
     sets = {r[0]: set(shingle_set((r[1] or "").encode()).tolist()) for r in rows if r[0] is not None}
     group = {i: i for i in sets}
@@ -117,6 +131,26 @@ def test_mix_reaches_targets(spark, empty):
         assert all(0 <= r.copies <= 3 for r in own)
 
 
+def test_small_sources_stop_at_three_copies_and_the_rest_is_shared_again(spark):
+    sizes = {"a": 4000, "b": 30, "c": 50, "d": 9000, "e": 700, "f": 0, None: 100}
+    want, weights = {}, {s: i % 3 + 1 for i, s in enumerate(sizes)}
+    left, total = dict(weights), float(sum(sizes.values()))
+    while left:
+        share = total / sum(left.values())
+        full = [s for s in left if share * left[s] > 3 * sizes[s]]
+        for s in full or list(left):
+            want[s] = 3.0 * sizes[s] if full else share * left[s]
+            total -= want[s] if full else 0
+            del left[s]
+    rows = [(1000 * k + i, words(min(10, n - 10 * i), i), s, "x", "x", "x") for k, (s, n) in enumerate(sizes.items()) for i in range(max(1, -(-n // 10)))]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, rest string, mean string, cut string")).collect()
+    assert len(found) == len(rows) and all(r.rest == r.mean == r.cut == "x" and 0 <= r.copies <= 3 for r in found)
+    for source, target in want.items():
+        own = [r for r in found if r.source == source]
+        assert own[0].target == pytest.approx(target)
+        assert sum(r.size * r.copies for r in own) == pytest.approx(target, abs=20)
+
+
 def test_packing_follows_best_fit_decreasing():
     lengths = random.Random(8).choices(range(1, 65), k=700)
     left = []
@@ -198,6 +232,45 @@ def test_short_secrets_and_those_around_known_patterns_are_masked_whole(spark):
         assert [secrets.without_secrets(f"see {made_up()} here", formats) for _ in range(20)].count("see [secret] here") >= 15
 
 
+def test_fixed_patterns_equal_a_search_by_hand():
+    r = random.Random(21)
+    made_up = lambda: "".join(r.choices(["AKIA", "A", "Z9", "0123456789abcdef", "a1", "f", "g", " ", "-", "é", "token=", "SECRET: '", "api_key\" : "], k=60))
+    stop = lambda text, at, chars: next((i for i in range(at, len(text)) if text[i] not in chars), len(text))
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    value = upper + upper.lower() + "+/_.=-"
+    for text in [made_up() for _ in range(300)]:
+        want, at = {"assign": [], "access": [], "hex": []}, {"assign": 0, "access": 0, "hex": 0}
+        for i in range(len(text)):
+            if i >= at["hex"] and text[i] in "0123456789abcdef":
+                at["hex"] = stop(text, i, "0123456789abcdef")
+                want["hex"] += [(i, at["hex"])] * (at["hex"] - i >= 16)
+            if i >= at["access"] and text.startswith("AKIA", i) and text[i + 4 : i + 5] in list(upper):
+                at["access"] = stop(text, i + 4, upper)
+                want["access"] += [(i, at["access"])] * (at["access"] - i >= 18)
+            name = next((n for n in ("token", "secret", "api_key") if text[i:].lower().startswith(n)), None)
+            if i >= at["assign"] and name:
+                j = i + len(name)
+                j = stop(text, j + (text[j : j + 1] in ("'", '"')), " ")
+                if text[j : j + 1] in ("=", ":"):
+                    j = stop(text, j + 1, " ")
+                    j += text[j : j + 1] in ("'", '"')
+                    end = stop(text, j, value)
+                    if end > j:
+                        at["assign"] = end
+                        want["assign"] += [(i, end)] * (end - j >= 12)
+        found = secrets.known_spans(text)
+        assert {k: [(s[0], s[2]) for s in found if s[3] == k] for k in want} == want
+
+
+def test_formats_are_learned_from_whole_credentials(spark):
+    r = random.Random(22)
+    made_up = lambda n: "".join(r.choices("ghijkl", k=n)) + "".join(r.choices("0123456789", k=n))
+    documents = spark.createDataFrame([(i, f"password={made_up(30)} token={made_up(500)}") for i in range(60)], "doc_id long, text string")
+    formats = secrets.learn_formats(documents)
+    assert formats.fits(made_up(30)) and not formats.fits(made_up(30)[:30] + "g" * 29 + "1")
+    assert "assign" not in secrets.learn_formats(documents, max_length=50).automata
+
+
 def test_automaton_prefers_its_format():
     automaton = automata.infer([f"{i:04d}-ab" for i in range(300)])
     assert automaton.score("9876-ba") > automaton.score("ab-9876") + 1
