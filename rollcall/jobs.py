@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import aggregates, filters, graph, joins, marks, nested, sampling, search
-from rollcall.plans import contacts, database, forecast, insights, reports, text_index
+from rollcall.plans import contacts, database, forecast, insights, reports, text_index, timetable
 from rollcall.sources import exports
 from rollcall.schemas import (
     DEFAULT_END,
@@ -400,6 +400,18 @@ def topic_attendance(spark: SparkSession, root: str) -> DataFrame:
     return insights.topic_attendance(_searched(spark, root))
 
 
+def course_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    return insights.course_search_terms(_searched(spark, root))
+
+
+def catch_up_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return timetable.catch_up_sessions(_t(spark, root))
+
+
+def timetable_repair(spark: SparkSession, root: str) -> DataFrame:
+    return timetable.timetable_repair(_t(spark, root))
+
+
 def attendance_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Store the forecast, and beside it how it compares with the later marks; return the forecast."""
     from rollcall.sources import storage

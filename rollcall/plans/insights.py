@@ -460,3 +460,22 @@ def topic_attendance(t) -> DataFrame:
     sums = [F.sum(c).cast("bigint").alias(c) for c in ("sessions", "planned", "attended")]
     words = postings.select("token", "class_id").distinct().join(classes, "class_id").groupBy("token").agg(*sums)
     return words.withColumn("attendance_percent", F.lit(100.0) * F.col("attended") / F.col("planned"))
+
+
+def course_search_terms(t, k: int = 10) -> DataFrame:
+    """course_id, token, found, hits, score of the ``k`` words that find each course's materials best.
+
+    The score weighs how many of the course's materials a search for the word
+    finds (``found``) against all that it finds (``hits``): twice the first
+    over the sum of the second and the number of the course's materials.
+    """
+    index = getattr(t, "text_index", None)
+    postings = (index[0] if index else search.text_index(t.materials)).select("token", "material_id", "class_id").distinct()
+    hits = postings.groupBy("token").agg(F.count_distinct("material_id").alias("hits"))
+    owners = t.classes.select("class_id", "course_id").join(t.courses.select("course_id"), "course_id")
+    own = postings.join(owners, "class_id")
+    sizes = own.select("course_id", "material_id").distinct().groupBy("course_id").agg(F.count("*").alias("materials"))
+    found = own.groupBy("course_id", "token").agg(F.count_distinct("material_id").alias("found"))
+    scored = found.join(hits, "token").join(sizes, "course_id").withColumn("score", 2 * F.col("found") / (F.col("hits") + F.col("materials")))
+    best = Window.partitionBy("course_id").orderBy(F.desc("score"), F.desc("found"), "token")
+    return scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).select("course_id", "token", "found", "hits", "score")
