@@ -16,6 +16,8 @@ neighbours in the array.
 from __future__ import annotations
 
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +30,9 @@ from rollcall.llm.tables import RunTables, slices, utf8
 from rollcall.llm.words import mixed
 
 LENGTH = 200
-FILTER_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20  # text in a block
+GROUP_BYTES = 32 << 20  # text around anchors that one task compares at once
+CROWDED = 50_000  # different surroundings, from which on an anchor is dealt to many tasks
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -115,88 +119,59 @@ def _contents(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(text[s:e]) for s, e in zip(starts.tolist(), ends.tolist())), np.uint64, len(starts))
 
 
-def _marked(texts: DataFrame, filter_bytes: int, length: int) -> np.ndarray:
-    """Two bits for each slot that anchors fall into: it has several pieces; they differ.
+def _blocks(documents: DataFrame, length: int) -> DataFrame:
+    """The texts that can hold repeats, packed into compressed blocks: each different one of a block once, with its times."""
 
-    The table of slots has a fixed size. Anchors that share a slot by chance
-    only cause comparisons that find nothing.
-    """
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = 1 << max(8, (4 * tasks - 1).bit_length())
-    slots = 4 * filter_bytes // parts
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            times = Counter(t for t in utf8(batch.column("text")) if t and len(t) >= length)
+            if times:
+                columns = [uuid.uuid4().bytes], [pa.compress(b"".join(times), "zstd", asbytes=True)], [list(map(len, times))], [list(times.values())]
+                kinds = pa.binary(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "texts", "lengths", "times"])
 
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = [(np.empty(0, np.uint64),) * 2]
-            for text in utf8(batch.column("text")):
-                hashes, _, starts, ends = pieces(text or b"", length)
-                found.append((hashes, _contents(text or b"", starts, ends)))
-            hashes, contents = (np.concatenate(c) for c in zip(*found))
-            order = np.argsort(hashes)
-            hashes, contents = hashes[order], contents[order].astype(np.uint32)
-            cuts = np.append(np.searchsorted(hashes, np.arange(parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())), len(hashes))
-            pairs = np.column_stack([contents, (hashes % np.uint64(slots)).astype(np.uint32)])
-            rows = [(p, pairs[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["part", "pairs"])
-
-    def judged(table: pa.Table) -> pa.Table:
-        pairs, times = np.unique(np.frombuffer(b"".join(table.column("pairs").to_pylist()), "<u8"), return_counts=True)
-        slot = (pairs >> np.uint64(32)).astype(np.int64)
-        bits = np.stack([np.bincount(slot, times, slots) > 1, np.bincount(slot, minlength=slots) > 1])
-        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-    bits = np.zeros((parts, 2, slots // 8), np.uint8)
-    for row in texts.mapInArrow(seen, "part int, pairs binary").groupBy("part").applyInArrow(judged, "part int, bits binary").collect():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8).reshape(2, -1)
-    return bits
-
-
-def _marks(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes % np.uint64(8 * bits.shape[2])).astype(np.int64)
-    part = (hashes >> np.uint64(65 - len(bits).bit_length())).astype(np.int64)
-    return (bits[part, :, slot >> 3] >> (slot & 7).astype(np.uint8)[:, None] & 1).astype(bool).T
-
-
-def repeated_spans(documents: DataFrame, length: int = LENGTH, filter_bytes: int = FILTER_BYTES) -> DataFrame:
-    """(print, spans): for each distinct text with repeats, the byte ranges [start, end) that repeated strings cover.
+    texts = documents.select(F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(packed, "block binary, texts binary, lengths array<int>, times array<int>")
 
-    ``print`` is the 128-bit xxh3 digest of the text's bytes. Documents with
-    equal texts have equal spans. Where all pieces of an anchor are alike,
-    they are repeats as they are; only the others' texts are compared.
+
+def _unpacked(block: dict) -> Iterator[tuple[bytes, int]]:
+    """Each text of a block with its times."""
+    joined, at = pa.decompress(block["texts"], sum(block["lengths"]), "zstd", asbytes=True), 0
+    for size, times in zip(block["lengths"], block["times"]):
+        yield joined[at : at + size], times
+        at += size
+
+
+def _repeated_anchors(blocks: DataFrame, tables: RunTables, length: int) -> DataFrame:
+    """(block, anchor, differ): the anchors that have several pieces anywhere, and whether these differ, for each block that has them.
+
+    Only hashes travel. A block sends at most two rows for an anchor, its
+    smallest and its largest content, so no anchor gathers a row per document.
     """
-    texts = documents.select(F.col("text").cast("string").alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(_marked(texts, filter_bytes, length))
 
-    def to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            rows: dict[tuple[int, int], list] = {}
-            for text in utf8(batch.column("text")):
-                hashes, anchors, starts, ends = pieces(text or b"", length)
-                keep = _marks(shared.value, hashes)[1]
-                contents = _contents(text or b"", starts[keep], ends[keep]).view(np.int64)
-                for h, c, a, s, e in zip(*(x.tolist() for x in (hashes[keep].view(np.int64), contents, anchors[keep], starts[keep], ends[keep]))):
-                    rows.setdefault((h, c), [a - s, text[s:e], 0])[2] += 1
-            anchors, contents = zip(*rows) if rows else ((), ())
-            columns = zip(*rows.values()) if rows else [()] * 3
-            kinds = (pa.int32(), pa.binary(), pa.int64())
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            found = []
+            for text, times in _unpacked(block):
+                hashes, _, starts, ends = pieces(text, length)
+                found += [np.stack([hashes, _contents(text, starts, ends)])] * min(times, 2)
+            hashes, contents = np.concatenate(found, axis=1)
+            order = np.lexsort((contents, hashes))
+            hashes, contents = hashes[order], contents[order]
+            new = hashes[1:] != hashes[:-1]
+            ends = np.r_[True, new] | np.r_[new, True]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int64()), pa.array(contents, pa.int64()), *[pa.array(c, k) for c, k in zip(columns, kinds)]], ["anchor", "content", "at", "bytes", "times"]
+                [pa.array([block["block"]] * int(ends.sum()), pa.binary()), pa.array(hashes[ends].view(np.int64)), pa.array(contents[ends].view(np.int64))],
+                ["block", "anchor", "content"],
             )
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ranges that are repeats for certain, without an anchor, and places of the pieces that are compared."""
-        for batch in slices(batches, "text"):
-            rows = []
-            for text in set(utf8(batch.column("text"))) - {None}:
-                hashes, _, starts, ends = pieces(text, length)
-                several, differ = _marks(shared.value, hashes)
-                name, alike = xxhash.xxh3_128_digest(text), several & ~differ
-                run = np.flatnonzero(alike & ~np.r_[False, alike[:-1]]), np.flatnonzero(alike & ~np.r_[alike[1:], False])
-                rows += [(name, s, e, None, None) for s, e in zip(starts[run[0]].tolist(), ends[run[1]].tolist())]
-                contents = _contents(text, starts[differ], ends[differ]).view(np.int64)
-                rows += [(name, s, e, h, c) for s, e, h, c in zip(starts[differ].tolist(), ends[differ].tolist(), hashes[differ].view(np.int64).tolist(), contents.tolist())]
-            columns, kinds = zip(*rows) if rows else [()] * 5, (pa.binary(), *[pa.int64()] * 4)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["print", "start", "end", "anchor", "content"])
+    anchors = tables.write(blocks.mapInArrow(seen, "block binary, anchor long, content long"))
+    several = anchors.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1")
+    return anchors.select("block", "anchor").join(several.select("anchor", "differ"), "anchor")
+
+
+def _compared(found: DataFrame, length: int) -> DataFrame:
+    """(anchor, content, low, high): which part of each piece is a repeat, from suffix arrays of whole anchors."""
 
     def compared(table: pa.Table) -> pa.Table:
         pieces_of: dict[int, dict[int, list]] = {}
@@ -213,14 +188,76 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, filter_bytes: int
                     rows.append((anchor, content, at - left, at + right))
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)], ["anchor", "content", "low", "high"])
 
-    tables, tasks = RunTables("repeats"), 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeats = tables.write(
-        texts.mapInArrow(to_compare, "anchor long, content long, at int, bytes binary, times long")
-        .withColumn("part", F.pmod("anchor", F.lit(tasks))).groupBy("part").applyInArrow(compared, "anchor long, content long, low long, high long")
-    )
-    places = tables.write(texts.mapInArrow(placed, "print binary, start long, end long, anchor long, content long"))
+    size = found.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    parts = max(int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES + 1)
+    return found.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(parts))).groupBy("part").applyInArrow(compared, "anchor long, content long, low long, high long")
+
+
+def _counted(found: DataFrame, length: int) -> DataFrame:
+    """The same as ``_compared`` for anchors with very many surroundings, which no single task could hold.
+
+    Every string of ``length`` bytes in their pieces is counted by its hash, in as many tasks as it takes.
+    """
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "bytes", 1 << 18):
+            hashes = [_string_hashes(np.frombuffer(t, np.uint8), length) for t in batch.column("bytes").to_pylist()]
+            rows = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+            columns = [batch.column(c).take(pa.array(rows)) for c in ("anchor", "content", "times")]
+            starts = np.concatenate([np.arange(len(h)) for h in hashes])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(starts), pa.array(np.concatenate(hashes).view(np.int64))], ["anchor", "content", "times", "start", "string"])
+
+    different = found.groupBy("anchor", "content").agg(F.first("bytes").alias("bytes"), F.sum("times").alias("times"))
+    all_strings = different.mapInArrow(strings, "anchor long, content long, times long, start long, string long")
+    repeated = all_strings.groupBy("anchor", "string").agg(F.sum("times").alias("n")).where("n > 1").select("anchor", "string")
+    return all_strings.join(repeated, ["anchor", "string"]).groupBy("anchor", "content").agg(F.min("start").alias("low"), (F.max("start") + length).alias("high"))
+
+
+def repeated_spans(documents: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
+    """(print, spans): for each distinct text with repeats, the byte ranges [start, end) that repeated strings cover.
+
+    ``print`` is the 128-bit xxh3 digest of the text's bytes. Documents with
+    equal texts have equal spans. Where all pieces of an anchor are alike,
+    they are repeats as they are; only the others' texts are compared, in one
+    task for each anchor, or in many if it has over ``crowded`` surroundings.
+    """
+    tables = RunTables("repeats")
+    blocks = tables.write(_blocks(documents, length))
+
+    def placed(left: pa.Table, right: pa.Table) -> pa.Table:
+        """Ranges that are repeats for certain, without an anchor, and pieces to compare, whose text stands in one row of the block."""
+        anchors, first = np.unique(right.column("anchor").to_numpy().view(np.uint64), return_index=True)
+        differing, rows, texts_of = right.column("differ").to_numpy()[first].astype(bool), [], {}
+        for text, times in (t for block in left.to_pylist() if len(anchors) for t in _unpacked(block)):
+            hashes, places, starts, ends = pieces(text, length)
+            at = np.minimum(np.searchsorted(anchors, hashes), len(anchors) - 1)
+            several = anchors[at] == hashes
+            differ, alike = several & differing[at], several & ~differing[at]
+            name = xxhash.xxh3_128_digest(text)
+            run = np.flatnonzero(alike & ~np.r_[False, alike[:-1]]), np.flatnonzero(alike & ~np.r_[alike[1:], False])
+            rows += [[name, s, e, *[None] * 5] for s, e in zip(starts[run[0]].tolist(), ends[run[1]].tolist())]
+            starts, ends = starts[differ], ends[differ]
+            contents = _contents(text, starts, ends).view(np.int64)
+            for s, e, h, c, a in zip(*(x.tolist() for x in (starts, ends, hashes[differ].view(np.int64), contents, places[differ]))):
+                row = [name, s, e, h, c, None, None, None]
+                if (h, c) not in texts_of:
+                    row[5:], texts_of[h, c] = [a - s, text[s:e], 0], row
+                texts_of[h, c][7] += times
+                rows.append(row)
+        kinds = pa.binary(), *[pa.int64()] * 4, pa.int32(), pa.binary(), pa.int64()
+        names = ["print", "start", "end", "anchor", "content", "at", "bytes", "times"]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 8, kinds)], names)
+
+    marked = _repeated_anchors(blocks, tables, length)
+    places = tables.write(blocks.groupBy("block").cogroup(marked.groupBy("block")).applyInArrow(
+        placed, "print binary, start long, end long, anchor long, content long, at int, bytes binary, times long"
+    ))
+    tables.drop(blocks)
+    surroundings = places.where("bytes is not null").select("anchor", "content", "at", "bytes", "times")
+    large = tables.write(surroundings.groupBy("anchor").count().where(F.col("count") > crowded).select("anchor"))
+    repeats = tables.write(_compared(surroundings.join(large, "anchor", "left_anti"), length).union(_counted(surroundings.join(large, "anchor"), length)))
     found = places.where("anchor is null").select("print", "start", "end").union(
-        places.join(repeats, ["anchor", "content"]).select("print", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
+        places.select("print", "start", "anchor", "content").join(repeats, ["anchor", "content"]).select("print", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
     )
     return found.groupBy("print").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -238,14 +275,14 @@ def without_repeats(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, i
     return b"".join(kept) + text[at:], runs
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) for every row of ``documents`` (doc_id, text).
 
     A byte goes when a string of ``length`` bytes that covers it starts
     anywhere else too; strings never cross documents. A null text is empty.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    spans = repeated_spans(documents, length)
+    spans = repeated_spans(documents, length, crowded)
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -84,8 +84,9 @@ def test_repeated_text_equals_brute_force(documents, rows):
             if seen[text[i : i + 200]] > 1:
                 gone[i : i + 200] = True
         want[row[0], int(gone.sum()), bytes(np.frombuffer(text, np.uint8)[~gone])] += 1
-    found = repeats.remove_repeats(documents).collect()
-    assert Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in found) == want
+    for crowded in (repeats.CROWDED, 1):  # compare the texts around an anchor in one task, or in many
+        found = repeats.remove_repeats(documents, crowded=crowded).collect()
+        assert Counter((r.doc_id, r.n_removed, bytes(r.kept)) for r in found) == want
 
 
 def test_word_scores_are_exact(documents, rows):
