@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import aggregates, filters, graph, joins, marks, nested, sampling, search
-from rollcall.plans import contacts, database, forecast, insights, reports, text_index, timetable
+from rollcall.plans import contacts, database, erasure, forecast, insights, reports, text_index, timetable
 from rollcall.sources import exports
 from rollcall.schemas import (
     DEFAULT_END,
@@ -471,6 +471,14 @@ def database_load(spark: SparkSession, root: str) -> DataFrame:
     return database.load_database(_t(spark, root), storage.job_folder(spark, "database"))
 
 
+def student_erasure(spark: SparkSession, root: str, student_ids: DataFrame | None = None) -> DataFrame:
+    """Erase students, by default all of groups of 2019, from new stores of personal data; return the rows erased from each."""
+    t = _t(spark, root)
+    if student_ids is None:
+        student_ids = erasure.students_of_year(t.students, t.study_groups, 2019)
+    return erasure.StudentStores(t).erase(student_ids)
+
+
 def attendance_load(spark: SparkSession, root: str) -> DataFrame:
     """Load raw marks into the keyed attendance table; unknown ids go to a quarantine table."""
     from rollcall.sources import storage

@@ -199,6 +199,27 @@ def replace_keys(path: str, gone: DataFrame, rows: DataFrame) -> int:
     return _commit(spark, path, [*_parts_without(spark, path, read_current(spark, path), gone), fresh])
 
 
+def remove_keys(path: str, gone: DataFrame) -> int:
+    """Take out all stored rows with a key in ``gone`` (key columns only); without any, the version stays as it is."""
+    spark = gone.sparkSession
+    parts = _parts_without(spark, path, read_current(spark, path), gone)
+    if set(parts) == set(_data_files(spark, path)):
+        return current_version(spark, path)
+    return _commit(spark, path, parts)
+
+
+def superseded_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files under path that are no part of its committed version, from earlier versions or stopped writes."""
+    fs, p = _fs(spark, path)
+    current, found = {f[f.rindex("_data-"):] for f in _data_files(spark, path)}, []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        file = str(files.next().getPath().toString())
+        if file.endswith(".parquet") and file[file.index("/_data-") + 1:] not in current:
+            found.append(file)
+    return found
+
+
 def _digest(df: DataFrame) -> tuple:
     """Row count and sums of two hashes of the rows: equal for equal contents in any order."""
     sums = [F.sum(F.xxhash64(F.lit(seed), *df.columns).cast("decimal(38,0)")) for seed in (1, 2)]
