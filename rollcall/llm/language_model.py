@@ -28,7 +28,8 @@ from rollcall.llm.words import mixed, word_hashes
 LEVEL_BASE = 1.3
 PROBES = 3  # bits per stored level
 GROUP_TOKENS = 2_000_000
-SEGMENT_TEXT = 32 << 20  # bytes of text for each segment, so that a segment's size does not follow the corpus
+SEGMENT_TEXT = 8 << 20  # bytes of text for each segment, so that a segment's size does not follow the corpus
+PLACED_KEYS = 1 << 18  # keys whose bits a task works out at once: each takes many times its own size
 SHARES = np.array([0, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9])  # of the two-word estimate
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))  # no word is empty
 
@@ -91,20 +92,23 @@ def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
 def stored_bits(keys: np.ndarray, levels: np.ndarray, least_bytes: int = 0) -> np.ndarray:
     """A segment, at most half full, that holds every key at each level up to its own."""
     bits = np.zeros(8 * max(least_bytes, int(np.ceil(levels.sum() * PROBES / 0.69 / 8))), bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        bits[_places(keys[levels >= level], level, len(bits))] = True
+    for start in range(0, len(keys), PLACED_KEYS):
+        some, up_to = keys[start : start + PLACED_KEYS], levels[start : start + PLACED_KEYS]
+        for level in range(1, int(up_to.max()) + 1):
+            bits[_places(some[up_to >= level], level, len(bits))] = True
     return np.packbits(bits, bitorder="little")
 
 
 def stored_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The highest level up to which every level of a key is stored, 0 for an unknown run."""
-    found, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys) if len(bits) else 0)
-    level = 1
-    while len(alive):
-        places = _places(keys[alive], level, 8 * len(bits))
-        alive = alive[np.all(bits[places >> 3] >> (places & 7).astype(np.uint8) & 1, axis=1)]
-        found[alive] = level
-        level += 1
+    found = np.zeros(len(keys), np.uint8)
+    for start in range(0, len(keys) if len(bits) else 0, PLACED_KEYS):
+        alive, level = np.arange(start, min(start + PLACED_KEYS, len(keys))), 1
+        while len(alive):
+            places = _places(keys[alive], level, 8 * len(bits))
+            alive = alive[np.all(bits[places >> 3] >> (places & 7).astype(np.uint8) & 1, axis=1)]
+            found[alive] = level
+            level += 1
     return found
 
 
@@ -130,7 +134,7 @@ def fit(training: DataFrame, filter_bytes: int = 0) -> NgramFilter:
         return pa.table({"segment": table.column("segment")[:1], "bits": pa.array([bits], pa.binary())})
 
     counted = training.select("text").mapInArrow(runs, "segment int, keys binary, counts binary")
-    return NgramFilter(segments, RunTables("language_model").write(counted.groupBy("segment").applyInArrow(filled, "segment int, bits binary")))
+    return NgramFilter(segments, RunTables("language_model").write(counted.groupBy("segment").applyInArrow(filled, "segment int, bits binary"), large_rows=True))
 
 
 def _joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
@@ -230,7 +234,7 @@ def score_texts(documents: DataFrame, model: NgramFilter) -> DataFrame:
             "levels": pa.array(cut(levels, "runs", 4), pa.binary()), "all_tokens": once(total.sum()), "all_words": once((total > 0).sum()),
         })
 
-    groups = tables.write(documents.select("doc_id", "text", "training").mapInArrow(grouped, "part long, ids binary, training binary, lengths binary, words binary, tokens binary"))
+    groups = tables.write(documents.select("doc_id", "text", "training").mapInArrow(grouped, "part long, ids binary, training binary, lengths binary, words binary, tokens binary"), large_rows=True)
     questions = groups.mapInArrow(asked, "segment int, part long, words binary, times binary, runs binary")
     answers = tables.write(questions.groupBy("segment").cogroup(model.bits.groupBy("segment")).applyInArrow(
         answered, "part long, segment int, counts binary, levels binary, all_tokens long, all_words long"
@@ -250,7 +254,7 @@ def score_texts(documents: DataFrame, model: NgramFilter) -> DataFrame:
 
     levelled = tables.write(groups.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         counted, "ids binary, training binary, lengths binary, known binary, base binary, word_levels binary, pair_levels binary"
-    ))
+    ), large_rows=True)
     tables.drop(groups)
     tables.drop(answers)
     weights = _weights(levelled, size)

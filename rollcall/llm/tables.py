@@ -23,10 +23,15 @@ class RunTables:
         self.label = label
         self._paths: dict[int, str] = {}
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, large_rows: bool = False) -> DataFrame:
+        """``df`` stored and read back. ``large_rows``, of megabytes each, are written and read one at a time.
+
+        Parquet otherwise holds at least a hundred rows before it looks at their size.
+        """
         spark = df.sparkSession
         path = job_folder(spark, self.label)
-        df.write.parquet(path)
+        writer = df.write.option("parquet.block.row.count.limit", 1) if large_rows else df.write
+        writer.parquet(path)
         out = spark.read.schema(df.schema).parquet(path)
         self._paths[id(out)] = path
         out._run_table = path  # keeps the id in use as long as the path is known

@@ -152,6 +152,29 @@ def test_small_sources_stop_at_three_copies_and_the_rest_is_shared_again(spark):
         assert sum(r.size * r.copies for r in own) == pytest.approx(target, abs=20)
 
 
+def test_counts_of_many_runs_are_stored_and_read_in_little_memory():
+    import tracemalloc
+
+    keys, levels = np.arange(2_000_000, dtype="u4") * np.uint32(2654435761), np.ones(2_000_000, np.int64)
+    tracemalloc.start()
+    bits = language_model.stored_bits(keys, levels)
+    found = language_model.stored_levels(bits, keys)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.min() >= 1 and peak < 100e6
+
+
+def test_groups_of_documents_are_read_one_at_a_time(spark, monkeypatch):
+    import pyarrow.parquet as pq
+
+    monkeypatch.setattr(language_model, "GROUP_TOKENS", 50)
+    documents = spark.createDataFrame([(i, words(100, i), True) for i in range(40)], "doc_id long, text string, training boolean").coalesce(1)
+    scored = language_model.score_texts(documents, language_model.fit(documents))
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in scored.inputFiles()]
+    assert sum(f.num_rows for f in files) == 40 and all(f.row_group(i).num_rows == 1 for f in files for i in range(f.num_row_groups))
+    assert scored.count() == 40
+
+
 def test_packing_follows_best_fit_decreasing():
     lengths = random.Random(8).choices(range(1, 65), k=700)
     left = []
