@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in stages.
 
 Each stage takes the documents that the one before it has written and returns
-those that go on, with the same columns, whatever these are called; the last returns where every token
-piece lies in the training sequences. Intermediate tables lie in the cluster's
+those that go on, with the same columns, whatever these are called; the last returns the training
+sequences: the token ids of every piece and where it lies. Intermediate tables lie in the cluster's
 shared checkpoint folder, so a lost executor never costs more than one stage.
 """
 
@@ -56,7 +56,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each token piece of each document lies in the training sequences."""
+    """The training sequences: every token piece of each document with its ids, sequence and offset."""
     return packing.packed_documents(docs, queries.tokenizer_file())
 
 

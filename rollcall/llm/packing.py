@@ -167,7 +167,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     moves = place_lengths(counts, capacity)
     earlier = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.select("length", "salt", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    order = Window.partitionBy("length", "salt").orderBy(*[c for c in pieces.columns if c not in ("length", "ids")])
+    order = Window.partitionBy("length", "salt").orderBy(*[c for c in pieces.columns if c != "length"])
     numbered = (
         pieces.withColumn("salt", salt)
         .withColumn("_number", F.row_number().over(order) - 1)
@@ -175,25 +175,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         .select(*pieces.columns, (F.col("_number") + F.col("first")).alias("_number"))
     )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, numbers = batch.column("length").to_numpy(), batch.column("_number").to_numpy()
-            sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-            for length in np.unique(lengths):
-                here, table = lengths == length, moves[int(length)]
-                row = table[np.searchsorted(table[:, 0], numbers[here], side="right") - 1]
-                sequence[here] = row[:, 1] + numbers[here] - row[:, 0]
-                offset[here] = row[:, 2]
-            kept = batch.select([n for n in batch.schema.names if n != "_number"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(sequence), pa.array(offset)], [*kept.schema.names, "sequence_id", "offset"])
-
-    from pyspark.sql import types as T
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
+        lengths, numbers = lengths.to_numpy(), numbers.to_numpy()
+        sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+        for length in np.unique(lengths):
+            here, table = lengths == length, moves[int(length)]
+            row = table[np.searchsorted(table[:, 0], numbers[here], side="right") - 1]
+            sequence[here] = row[:, 1] + numbers[here] - row[:, 0]
+            offset[here] = row[:, 2]
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
-    schema = T.StructType(pieces.schema.fields + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return numbered.mapInArrow(run, schema)
+    return numbered.withColumn("_place", place("length", "_number")).select(*pieces.columns, "_place.*")
 
 
 def packed_documents(documents: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """Where each token piece of each document goes, with a checksum of its ids in place of the ids."""
+    """The token pieces of all documents with their ids, a checksum of these, and the sequence and offset where each piece goes.
+
+    The pieces of a sequence in order of ``offset`` are its token ids without a gap.
+    """
     pieces = cut_documents(documents, rank_file, capacity=capacity)
-    return pack(RunTables("packing").write(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), capacity)
+    return pack(RunTables("packing").write(pieces.withColumn("ids_crc32", F.crc32("ids"))), capacity)
