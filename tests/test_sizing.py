@@ -3,7 +3,9 @@
 import pytest
 
 from rollcall import jobs
+from rollcall.plans import database
 from rollcall.sources import storage
+from rollcall.sources.tables import Tables
 
 USUAL = 8  # shuffle partitions of the test session
 
@@ -24,3 +26,9 @@ def files(spark, path):
 
 def test_keyed_attendance_is_loaded_by_many_tasks(spark, root):
     assert len(jobs.attendance_load(spark, root).inputFiles()) > 2 * USUAL
+
+
+def test_database_is_loaded_by_many_tasks(spark, root):
+    folder = storage.job_folder(spark, "test-database")
+    database.load_database(Tables(spark, root), folder)
+    assert files(spark, f"{folder}/attendances") > 2 * USUAL
