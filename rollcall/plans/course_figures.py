@@ -31,7 +31,7 @@ def store_figures(t, folder: str) -> None:
     spark = t.students.sparkSession
     storage.replace_table(earliest_rows(t.attendances), f"{folder}/{MARKS}")
     stored = storage.read_current(spark, f"{folder}/{MARKS}")
-    storage.replace_table(course_figures(t.replace(attendances=stored)), f"{folder}/{FIGURES}")
+    storage.replace_table(course_figures(t.replace(attendances=stored.repartition(*PAIR))), f"{folder}/{FIGURES}")
 
 
 def apply_marks(t, batch: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +49,9 @@ def apply_marks(t, batch: DataFrame, folder: str) -> DataFrame:
 
     # Each pair of the batch once, so that a crowded session brings one row per student.
     sessions = joins.session_courses(t.schedule, t.classes, t.courses).select("schedule_id", "course_id")
-    touched = checkpointed(batch.select(*PAIR).distinct().select("schedule_id").distinct().join(sessions, "schedule_id").select("course_id").distinct())
+    touched = checkpointed(batch.select(*PAIR).repartition(*PAIR).distinct().select("schedule_id").distinct().join(sessions, "schedule_id").select("course_id").distinct())
     now = storage.read_current(spark, f"{folder}/{MARKS}")
-    recount = course_figures(t.replace(attendances=now, courses=t.courses.join(touched, "course_id", "left_semi").select(t.courses.columns)))
+    recount = course_figures(t.replace(attendances=now.repartition(*PAIR), courses=t.courses.join(touched, "course_id", "left_semi").select(t.courses.columns)))
     storage.upsert_rows(f"{folder}/{FIGURES}", recount.select(before.columns), ["course_id"])
 
     after = storage.read_current(spark, f"{folder}/{FIGURES}").select("course_id", "planned", F.col("attended").alias("attended_after"))

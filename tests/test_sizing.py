@@ -3,7 +3,8 @@
 import pytest
 
 from rollcall import jobs
-from rollcall.plans import database
+from rollcall.plans import course_figures, database
+from rollcall.plans.tableset import TableSet
 from rollcall.sources import storage
 from rollcall.sources.tables import Tables
 
@@ -32,3 +33,10 @@ def test_database_is_loaded_by_many_tasks(spark, root):
     folder = storage.job_folder(spark, "test-database")
     database.load_database(Tables(spark, root), folder)
     assert files(spark, f"{folder}/attendances") > 2 * USUAL
+
+
+def test_course_figures_are_stored_by_many_tasks(spark, root):
+    folder, t = storage.job_folder(spark, "test-figures"), Tables(spark, root)
+    names = ("students", "study_groups", "schedule", "classes", "courses", "attendances")
+    course_figures.store_figures(TableSet(**{n: getattr(t, n) for n in names}), folder)
+    assert files(spark, f"{folder}/marks") > 2 * USUAL
