@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.expressions import attendance_percent
 from rollcall.operators import aggregates, joins, nested, search
 from rollcall.operators.marks import PAIR, known_marks, mark_order, presence_of, present_pairs
+from rollcall.sources.storage import shuffle_tasks
 
 QUANTILE_ACCURACY = 10000
 
@@ -189,7 +190,8 @@ def attendance_quality_summary(t, late_days: int = 8) -> DataFrame:
     """
     a = t.attendances
     # Equal rows are counted once; pairs and students are then counted from those counts.
-    rows = a.groupBy(*a.columns).agg(F.count("*").alias("_n"))
+    # Marks are dealt out by pair before that: counting first where they are read would hold whole files in memory.
+    rows = a.repartition(shuffle_tasks(a), *PAIR).groupBy(*a.columns).agg(F.count("*").alias("_n"))
     per_pair = rows.groupBy(*PAIR).agg(
         F.sum("_n").alias("marks"),
         F.sum(F.col("_n") - 1).alias("copies"),

@@ -40,3 +40,9 @@ def test_course_figures_are_stored_by_many_tasks(spark, root):
     names = ("students", "study_groups", "schedule", "classes", "courses", "attendances")
     course_figures.store_figures(TableSet(**{n: getattr(t, n) for n in names}), folder)
     assert files(spark, f"{folder}/marks") > 2 * USUAL
+
+
+def test_quality_summary_counts_in_many_tasks(spark, root):
+    plan = jobs.attendance_quality_summary(spark, root)._jdf.queryExecution().toString()
+    tasks = storage.shuffle_tasks(Tables(spark, root).attendances)
+    assert tasks > 2 * USUAL and f", {tasks})" in plan
