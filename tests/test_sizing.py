@@ -3,8 +3,10 @@
 import pytest
 
 from rollcall import jobs
+from rollcall.operators import loads
 from rollcall.plans import course_figures, database
 from rollcall.plans.tableset import TableSet
+from rollcall.schemas import TABLES
 from rollcall.sources import storage
 from rollcall.sources.tables import Tables
 
@@ -46,3 +48,11 @@ def test_quality_summary_counts_in_many_tasks(spark, root):
     plan = jobs.attendance_quality_summary(spark, root)._jdf.queryExecution().toString()
     tasks = storage.shuffle_tasks(Tables(spark, root).attendances)
     assert tasks > 2 * USUAL and f", {tasks})" in plan
+
+
+@pytest.mark.parametrize("load", [loads.load_absent_marks])
+def test_marks_are_merged_by_many_tasks(spark, root, load):
+    path, marks = storage.job_folder(spark, "test-merge"), Tables(spark, root).attendances
+    storage.replace_table(spark.createDataFrame([], TABLES["attendances"]).select("student_id", "schedule_id", "presence", "date"), path)
+    load(path, marks)
+    assert files(spark, path) > 2 * USUAL
