@@ -84,7 +84,7 @@ def load_absent_marks(path: str, batch: DataFrame) -> None:
 
 def load_latest_marks(path: str, batch: DataFrame) -> None:
     """upsert_marks on the stored table at path; a rerun with the same batch changes nothing."""
-    last = first_per_key(batch, PAIR, latest_first())
+    last = first_per_key(batch.repartition(*PAIR), PAIR, latest_first())
     storage.upsert_rows(path, last.select(*PAIR, "presence", "date"), PAIR)
 
 

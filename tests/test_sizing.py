@@ -50,7 +50,7 @@ def test_quality_summary_counts_in_many_tasks(spark, root):
     assert tasks > 2 * USUAL and f", {tasks})" in plan
 
 
-@pytest.mark.parametrize("load", [loads.load_absent_marks])
+@pytest.mark.parametrize("load", [loads.load_absent_marks, loads.load_latest_marks])
 def test_marks_are_merged_by_many_tasks(spark, root, load):
     path, marks = storage.job_folder(spark, "test-merge"), Tables(spark, root).attendances
     storage.replace_table(spark.createDataFrame([], TABLES["attendances"]).select("student_id", "schedule_id", "presence", "date"), path)
