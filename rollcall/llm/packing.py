@@ -157,7 +157,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (doc_id, piece, length, ...) with sequence_id and offset; existing columns of these names are replaced.
 
     Lengths are 1 to ``capacity``. Equal rows each get a place of their own.
-    ``pieces`` is read twice and should be a stored table.
+    ``pieces`` is read twice and should be a stored table. Its binary columns
+    count by their hash in the order of pieces, so they are dealt out only for
+    a caller who returns them.
     """
     pieces = pieces.drop("sequence_id", "offset")
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -167,9 +169,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     moves = place_lengths(counts, capacity)
     earlier = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.select("length", "salt", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    order = Window.partitionBy("length", "salt").orderBy(*[c for c in pieces.columns if c != "length"])
+    binary = [name for name, kind in pieces.dtypes if kind == "binary"]
+    order = Window.partitionBy("length", "salt").orderBy(*[c for c in pieces.columns if c not in ("length", *binary)], "_content")
     numbered = (
         pieces.withColumn("salt", salt)
+        .withColumn("_content", F.xxhash64(F.lit(0), *binary))
         .withColumn("_number", F.row_number().over(order) - 1)
         .join(starts, ["length", "salt"])
         .select(*pieces.columns, (F.col("_number") + F.col("first")).alias("_number"))

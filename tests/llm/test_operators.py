@@ -209,6 +209,14 @@ def test_packed_pieces_are_the_tokenizers_ids(documents, rows):
         assert after[1] == (before[1] + before[2] if before[0] == after[0] else 0)
 
 
+def test_token_ids_are_dealt_out_only_for_those_who_want_them(documents):
+    packed = packing.packed_documents(documents, queries.tokenizer_file())
+    for wanted, places in ((True, packed), (False, packed.drop("ids"))):
+        plan = places._jdf.queryExecution().optimizedPlan().toString()
+        dealt = next(line for line in plan.splitlines() if " AS _content#" in line)
+        assert ("ids#" in dealt.partition("pmod(")[0]) == wanted
+
+
 def test_a_million_blanks_are_packed(spark):
     import os
 
