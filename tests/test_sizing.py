@@ -1,6 +1,7 @@
 """Loads deal their rows out to as many tasks as the size of their input asks for."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall import jobs
 from rollcall.operators import loads
@@ -56,3 +57,8 @@ def test_marks_are_merged_by_many_tasks(spark, root, load):
     storage.replace_table(spark.createDataFrame([], TABLES["attendances"]).select("student_id", "schedule_id", "presence", "date"), path)
     load(path, marks)
     assert files(spark, path) > 2 * USUAL
+
+
+def test_group_hours_multiply_in_many_tasks(spark, data_dir):
+    rows = jobs.group_hours_all(spark, f"{data_dir}/sf0.01")
+    assert rows.select(F.spark_partition_id().alias("task")).distinct().count() >= USUAL
