@@ -59,6 +59,23 @@ def test_marks_are_merged_by_many_tasks(spark, root, load):
     assert files(spark, path) > 2 * USUAL
 
 
+@pytest.fixture
+def many_partitions(spark, data_dir, monkeypatch):
+    """A session with more shuffle partitions than the tables ask for, which Spark puts together up to 20 kB."""
+    monkeypatch.setattr(storage, "SHUFFLED_BYTES", 20_000)
+    spark.conf.set("spark.sql.shuffle.partitions", 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1kb")
+    yield f"{data_dir}/sf0.01"
+    spark.conf.set("spark.sql.shuffle.partitions", USUAL)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+
+
+def test_database_load_keeps_tasks_small_with_many_partitions(spark, many_partitions):
+    folder = storage.job_folder(spark, "test-database")
+    database.load_database(Tables(spark, many_partitions), folder)
+    assert files(spark, f"{folder}/attendances") > USUAL
+
+
 def test_group_hours_multiply_in_many_tasks(spark, data_dir):
     rows = jobs.group_hours_all(spark, f"{data_dir}/sf0.01")
     assert rows.select(F.spark_partition_id().alias("task")).distinct().count() >= USUAL
