@@ -76,6 +76,13 @@ def test_database_load_keeps_tasks_small_with_many_partitions(spark, many_partit
     assert files(spark, f"{folder}/attendances") > USUAL
 
 
+def test_merged_marks_keep_tasks_small_with_many_partitions(spark, many_partitions):
+    path, marks = storage.job_folder(spark, "test-merge"), Tables(spark, many_partitions).attendances
+    storage.replace_table(spark.createDataFrame([], TABLES["attendances"]).select("student_id", "schedule_id", "presence", "date"), path)
+    loads.load_absent_marks(path, marks)
+    assert files(spark, path) > USUAL
+
+
 def test_group_hours_multiply_in_many_tasks(spark, data_dir):
     rows = jobs.group_hours_all(spark, f"{data_dir}/sf0.01")
     assert rows.select(F.spark_partition_id().alias("task")).distinct().count() >= USUAL
