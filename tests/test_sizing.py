@@ -83,6 +83,22 @@ def test_merged_marks_keep_tasks_small_with_many_partitions(spark, many_partitio
     assert files(spark, path) > USUAL
 
 
+@pytest.mark.parametrize("session_bytes, most", [("128MB", 40_000), ("10000b", 10_000)])
+def test_marks_are_read_in_small_pieces(spark, monkeypatch, session_bytes, most):
+    monkeypatch.setattr(storage, "READ_BYTES", 40_000)
+    path, setting = storage.job_folder(spark, "test-reads"), "spark.sql.files.maxPartitionBytes"
+    storage.replace_table(spark.range(100_000).coalesce(1), path)
+    rows = storage.read_current(spark, path)
+    size = sum(size for folder in storage.current_folders(spark, path) for _, size, _ in storage.list_files(spark, folder))
+    spark.conf.set(setting, session_bytes)
+    try:
+        with storage.sized_shuffles(rows):
+            assert rows.rdd.getNumPartitions() == -(-size // most) > 2
+        assert spark.conf.get(setting) == session_bytes
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_group_hours_multiply_in_many_tasks(spark, data_dir):
     rows = jobs.group_hours_all(spark, f"{data_dir}/sf0.01")
     assert rows.select(F.spark_partition_id().alias("task")).distinct().count() >= USUAL
