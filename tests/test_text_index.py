@@ -37,6 +37,25 @@ def test_an_updated_index_equals_a_new_one(spark):
     assert versions(spark, folder) == before
 
 
+def test_each_text_is_split_into_tokens_once(spark):
+    rows = [(1, "t", "Common one one", 1), (1, "t", "Common one one", 1), (1, "t", "Common one one", 2), (2, "t", None, 1), (3, "t", "", 1), (4, "t", "...", 1), (5, "t", "common", None)]
+    postings = search.text_index(spark.createDataFrame(rows, TABLES["materials"]))
+    assert postings._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    found = {tuple(r) for r in postings.collect()}  # a material that comes twice counts twice
+    assert found == {("common", 1, 1, 2, 3), ("one", 1, 1, 4, 3), ("common", 1, 2, 1, 3), ("one", 1, 2, 2, 3), ("common", 5, None, 1, 1)}
+
+
+def test_texts_are_dealt_out_once_to_as_many_tasks_as_their_length_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(text_index, "TASK_CHARACTERS", 40)
+    rows = [(n // 2, "t", f"common word{n % 3} common", n % 4) for n in range(40)] + [(50, "t", None, 1)]
+    postings = text_index._postings(spark.createDataFrame(rows, TABLES["materials"]))
+    assert postings._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert 10 < postings.rdd.getNumPartitions() <= 21
+    assert sum(r.tf for r in postings.collect()) == 120  # also of the materials that come twice
+    nothing = text_index._postings(spark.createDataFrame(rows[-1:], TABLES["materials"]))
+    assert nothing.isEmpty()
+
+
 def test_searches_follow_the_materials_without_reading_their_texts(spark, data_dir, tmp_path):
     folder = tmp_path / "tables"
     folder.mkdir()
