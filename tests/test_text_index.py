@@ -4,10 +4,11 @@ import shutil
 
 from rollcall import jobs
 from rollcall.operators import search
-from rollcall.plans import text_index
+from rollcall.plans import insights, text_index
 from rollcall.schemas import TABLES
 from rollcall.sources import storage
 from tests.compare import diff
+from tests.fixture import table_set
 
 
 def state(spark, folder):
@@ -70,3 +71,20 @@ def test_searches_follow_the_materials_without_reading_their_texts(spark, data_d
     found = jobs.text_search_top_n(spark, str(folder))
     assert {r.material_id for r in found.collect()} == {r.material_id for r in first} | {10**9}
     assert "materials.parquet" not in found._jdf.queryExecution().toString()
+
+
+def test_search_terms_of_courses_with_odd_materials(spark):
+    texts = [(1, "t", "alpha beta beta", 1), (1, "t", "alpha beta beta", 1), (1, "t", "alpha gamma", 2), (2, "t", "alpha", 1), (3, "t", "beta delta", None), (4, "t", "alpha", 99), (5, "t", None, 1), (6, "t", "...", 1), (7, "t", "Delta", 3)]
+    t, folder = table_set(spark, materials=texts), storage.job_folder(spark, "test-index")
+    text_index.build_index(t.materials, folder)
+    t.text_index = text_index.read_index(spark, folder)
+    course_of = {c.class_id: c.course_id for c in t.classes.collect()}
+    held = {(word, n, c) for n, _, text, c in texts for word in (text or "").lower().replace(".", "").split()}
+    own = {(course_of[c], word, n) for word, n, c in held if c in course_of}
+    expected = set()
+    for course, word in {x[:2] for x in own}:
+        found, hits = len({n for c, w, n in own if (c, w) == (course, word)}), len({n for w, n, _ in held if w == word})
+        expected.add((course, word, found, hits, 2 * found / (hits + len({n for c, _, n in own if c == course}))))
+    terms = insights.course_search_terms(t)
+    assert terms._jdf.queryExecution().executedPlan().toString().count("ReadSchema: struct<token") == 2  # a course's materials are counted without words
+    assert {tuple(r) for r in terms.collect()} == expected and len(expected) > 3
