course_attendance_refresh: compare a batch with the stored marks once

Symptom: Keeping the figures of the courses up to date read 41,258,393 rows for a table of 4,678,851 marks, and shuffled 840 MB.
Evidence: Each batch was joined with all stored marks to find the new and earlier ones, and these were joined with all stored marks again to drop equal ones, of which there are none. Counting then shuffled all stored marks, though only those that say present count.
Fix: Tell the stored table that all rows differ, so that it skips the second comparison; marks without a time are told apart in the first. Keep only present marks before they are dealt out for counting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1312 -> 1265 s, shuffle 9.87 -> 7.22 GB, spill 0.00 -> 0.00 GB, read 6.60 -> 5.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6593 -> 5178 s, shuffle 68.94 -> 51.77 GB, spill 0.05 -> 0.05 GB, read 41.44 -> 32.16 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1152 -> 1043 s, shuffle 7.40 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 275 -> 275 MB.

@@ -19,6 +19,7 @@ from rollcall.plans import insights
 from rollcall.sources import storage
 
 MARKS, FIGURES = "marks", "figures"
+UNDATED = 2**63 - 1  # stands for the order of a mark without a time, which comes after all others
 
 
 def course_figures(t) -> DataFrame:
@@ -26,12 +27,17 @@ def course_figures(t) -> DataFrame:
     return insights.attendance_rate_by_course(t).select("course_id", "planned", "attended")
 
 
+def _present(stored: DataFrame) -> DataFrame:
+    """The stored first marks that say present, the only ones that figures count, dealt out by pair."""
+    return stored.where("presence").repartition(*PAIR)
+
+
 def store_figures(t, folder: str) -> None:
     """Store the first marks of ``t`` and the figures of all courses under ``folder``."""
     spark = t.students.sparkSession
     storage.replace_table(earliest_rows(t.attendances), f"{folder}/{MARKS}")
     stored = storage.read_current(spark, f"{folder}/{MARKS}")
-    storage.replace_table(course_figures(t.replace(attendances=stored.repartition(*PAIR))), f"{folder}/{FIGURES}")
+    storage.replace_table(course_figures(t.replace(attendances=_present(stored))), f"{folder}/{FIGURES}")
 
 
 def apply_marks(t, batch: DataFrame, folder: str) -> DataFrame:
@@ -43,15 +49,16 @@ def apply_marks(t, batch: DataFrame, folder: str) -> DataFrame:
     spark = batch.sparkSession
     before = storage.read_current(spark, f"{folder}/{FIGURES}")
     stored = storage.read_current(spark, f"{folder}/{MARKS}")
-    known = stored.select(*PAIR, mark_order().alias("_known"))
-    first = earliest_rows(batch).join(known, PAIR, "left").where(F.col("_known").isNull() | (mark_order() < F.col("_known")))
-    storage.upsert_rows(f"{folder}/{MARKS}", first.select(stored.columns), PAIR)
+    order = F.coalesce(mark_order(), F.lit(UNDATED))
+    known = stored.select(*PAIR, order.alias("_known"))
+    first = earliest_rows(batch).join(known, PAIR, "left").where(F.col("_known").isNull() | (order < F.col("_known")))
+    storage.upsert_rows(f"{folder}/{MARKS}", first.select(stored.columns), PAIR, all_differ=True)
 
     # Each pair of the batch once, so that a crowded session brings one row per student.
     sessions = joins.session_courses(t.schedule, t.classes, t.courses).select("schedule_id", "course_id")
     touched = checkpointed(batch.select(*PAIR).repartition(*PAIR).distinct().select("schedule_id").distinct().join(sessions, "schedule_id").select("course_id").distinct())
     now = storage.read_current(spark, f"{folder}/{MARKS}")
-    recount = course_figures(t.replace(attendances=now.repartition(*PAIR), courses=t.courses.join(touched, "course_id", "left_semi").select(t.courses.columns)))
+    recount = course_figures(t.replace(attendances=_present(now), courses=t.courses.join(touched, "course_id", "left_semi").select(t.courses.columns)))
     storage.upsert_rows(f"{folder}/{FIGURES}", recount.select(before.columns), ["course_id"])
 
     after = storage.read_current(spark, f"{folder}/{FIGURES}").select("course_id", "planned", F.col("attended").alias("attended_after"))

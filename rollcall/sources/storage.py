@@ -197,19 +197,22 @@ def insert_rows(path: str, rows: DataFrame) -> int:
     return _commit(spark, path, current_folders(spark, path) + [folder])
 
 
-def upsert_rows(path: str, rows: DataFrame, keys: list[str]) -> int:
+def upsert_rows(path: str, rows: DataFrame, keys: list[str], all_differ: bool = False) -> int:
     """Put rows, unique by keys, in place of the stored rows with these keys; returns the version.
 
-    Rows already stored as they are change nothing. Only data files holding a
-    key that changes are written anew; the new version lists all others as
-    they are.
+    Rows already stored as they are change nothing; with ``all_differ`` there
+    are none, and the stored rows are not read to look for them. Only data files
+    holding a key that changes are written anew; the new version lists all
+    others as they are.
     """
     spark = rows.sparkSession
     stored = read_current(spark, path)
-    known = stored.select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns if c not in keys]
-    at_key = [F.col(k) == F.col(f"_{k}") for k in keys]
-    fresh = _write_folder(rows.join(known, [*at_key, *same], "left_anti"), path)
+    if not all_differ:
+        known = stored.select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns if c not in keys]
+        at_key = [F.col(k) == F.col(f"_{k}") for k in keys]
+        rows = rows.join(known, [*at_key, *same], "left_anti")
+    fresh = _write_folder(rows, path)
     changed = spark.read.schema(rows.schema).parquet(fresh)
     if changed.isEmpty():
         return current_version(spark, path)

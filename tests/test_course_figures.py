@@ -30,6 +30,22 @@ def test_batches_leave_the_figures_of_a_full_recount(spark):
     assert [storage.current_version(spark, f"{folder}/{name}") for name in ("marks", "figures")] == versions
 
 
+def test_a_batch_meets_the_stored_marks_once_also_those_without_a_time(spark, monkeypatch):
+    timed = lambda rows: spark.createDataFrame([(s, c, p, None, day and ts(f"{day}T10:00:00")) for s, c, p, day in rows], TABLES["attendances"])
+    t, folder, plans = table_set(spark), storage.job_folder(spark, "test-figures"), []
+    before = t.replace(attendances=timed([(1, 1, False, None), (2, 1, True, None), (3, 1, False, "2023-09-01")]))
+    course_figures.store_figures(before, folder)
+    write = storage._write_folder
+    monkeypatch.setattr(storage, "_write_folder", lambda df, path, **o: plans.append((path, df._jdf.queryExecution().optimizedPlan().toString())) or write(df, path, **o))
+    batch = timed([(1, 1, True, "2024-01-01"), (2, 1, False, None), (3, 1, True, None)])  # only the first has a time, which its stored mark lacks
+    assert [tuple(r) for r in course_figures.apply_marks(t, batch, folder).collect()] == [(1, 3, 0, 1)]
+    assert next(plan for path, plan in plans if path.endswith("/marks")).count("Relation [") == 1
+    stored = {(r.student_id, r.presence) for r in storage.read_current(spark, f"{folder}/marks").collect()}
+    assert stored == {(1, True), (2, None), (3, False)}
+    version = storage.current_version(spark, f"{folder}/marks")
+    assert course_figures.apply_marks(t, batch, folder).count() == 0 and storage.current_version(spark, f"{folder}/marks") == version
+
+
 def test_corrections_that_stand(spark):
     rows = [
         (1, 1, False, "2023-09-01"), (1, 1, True, "2023-09-02"),  # corrected
